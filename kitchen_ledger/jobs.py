@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchen_ledger.plans import reports
+from kitchen_ledger.plans import payments, reports
+from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset
 
 
@@ -33,3 +34,46 @@ def class_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_certified_learners(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_certified_learners(load_dataset(spark, folder))
+
+
+# Payment log -----------------------------------------------------------------
+
+
+def dedupe_payment_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the log to one row per event and publish it as a table."""
+    ds = load_dataset(spark, folder, ["payment_log"])
+    out = publish_tables(spark, "dedupe_payment_log", {"payment_log": payments.distinct_events(ds["payment_log"])})
+    return read_published(spark, out, "payment_log")
+
+
+def current_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the log to an empty payment table and publish the result.
+
+    The result depends only on the log, so a rerun on the same log
+    publishes the same rows.
+    """
+    ds = load_dataset(spark, folder, ["payment_log"])
+    out = publish_tables(spark, "current_payments", {"payments": payments.current_payments(ds)})
+    return read_published(spark, out, "payments")
+
+
+def refresh_member_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Recount paid members of touched courses; publish the new courses table."""
+    ds = load_dataset(spark, folder, ["payment_log", "enrolments", "courses", "studios"])
+    outcomes, courses = payments.refresh_member_counts(ds)
+    out = publish_tables(spark, "refresh_member_counts", {"courses": courses, "outcomes": outcomes})
+    return read_published(spark, out, "outcomes")
+
+
+def unpaid_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.unpaid_registrations(load_dataset(spark, folder, ["enrolments", "payment_log"]))
+
+
+def learner_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.learner_spend(
+        load_dataset(spark, folder, ["enrolments", "payment_log", "courses"])
+    )
+
+
+def payment_log_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_log_anomalies(load_dataset(spark, folder, ["payment_log"]))
