@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchen_ledger.plans import payments, reports
+from kitchen_ledger.plans import payments, quality, reports
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset
 
@@ -77,3 +77,45 @@ def learner_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_log_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_log_anomalies(load_dataset(spark, folder, ["payment_log"]))
+
+
+# Validation ------------------------------------------------------------------
+
+
+def rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rule_violations(load_dataset(spark, folder))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(load_dataset(spark, folder))
+
+
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_rows(load_dataset(spark, folder))
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish clean rows of every table and a quarantine table of the rest."""
+    ds = load_dataset(spark, folder)
+    reasons = quality.bad_row_reasons(ds)
+    tables = dict(quality.split_clean(ds, reasons))
+    tables["quarantine"] = reasons
+    out = publish_tables(spark, "quarantine_bad_rows", tables)
+    return read_published(spark, out, "quarantine")
+
+
+def reload_school_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate all tables; publish them together only when no row is bad.
+
+    The counts are one small result per table; the decision to publish is
+    taken on them, and nothing is written when any table has a bad row.
+    """
+    ds = load_dataset(spark, folder)
+    counts = quality.rejected_counts(ds, quality.bad_row_reasons(ds)).collect()
+    ok = all(r.rows_rejected == 0 for r in counts)
+    if ok:
+        publish_tables(spark, "reload_school_dataset", ds)
+    rows = [(r.table_name, r.rows_read, r.rows_rejected, ok) for r in counts]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_read bigint, rows_rejected bigint, published boolean"
+    )
