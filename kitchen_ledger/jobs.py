@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchen_ledger.plans import payments, quality, reports
+from kitchen_ledger.plans import allocation, payments, quality, reports, stock
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset
 
@@ -119,3 +119,75 @@ def reload_school_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_rejected bigint, published boolean"
     )
+
+
+# Stock -----------------------------------------------------------------------
+
+
+def merge_stock_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert all receipts into opening stock and publish the stock table."""
+    ds = load_dataset(spark, folder, ["equipment_moves"])
+    out = publish_tables(spark, "merge_stock_receipts", {"stock": stock.merge_stock_receipts(ds)})
+    return read_published(spark, out, "stock")
+
+
+def fulfil_equipment_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fulfil pending orders; publish new stock and remaining orders together."""
+    ds = load_dataset(spark, folder, ["equipment_moves", "equipment_needs", "lessons", "courses", "studios"])
+    outcomes, new_stock, pending = stock.fulfil_orders(ds)
+    out = publish_tables(
+        spark,
+        "fulfil_equipment_orders",
+        {"outcomes": outcomes, "stock": new_stock, "pending_orders": pending},
+    )
+    return read_published(spark, out, "outcomes")
+
+
+# Allocation ------------------------------------------------------------------
+
+_ALLOCATION_TABLES = ["courses", "studios", "equipment_moves", "equipment_needs"]
+
+
+def eligible_studios(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.eligible_studios(load_dataset(spark, folder, _ALLOCATION_TABLES))
+
+
+def score_studios(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.score_studios(load_dataset(spark, folder, _ALLOCATION_TABLES))
+
+
+def assign_studio_single(spark: SparkSession, folder: str) -> DataFrame:
+    """Place one course; publish courses and studios with the booking."""
+    outcome, courses, studios = allocation.assign_studio_single(
+        load_dataset(spark, folder, _ALLOCATION_TABLES)
+    )
+    out = publish_tables(
+        spark, "assign_studio_single", {"outcome": outcome, "courses": courses, "studios": studios}
+    )
+    return read_published(spark, out, "outcome")
+
+
+def assign_studios(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every unplaced course; publish courses and studios together."""
+    outcome, courses, studios = allocation.assign_studios(
+        spark, load_dataset(spark, folder, _ALLOCATION_TABLES)
+    )
+    out = publish_tables(
+        spark, "assign_studios", {"outcome": outcome, "courses": courses, "studios": studios}
+    )
+    return read_published(spark, out, "outcome")
+
+
+def staffing_load(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.staffing_load(load_dataset(spark, folder, ["instructors"]))
+
+
+def distribute_instructors(spark: SparkSession, folder: str) -> DataFrame:
+    """New assignments; publish instructors with timetable and skills updated."""
+    new_pairs, instructors = allocation.distribute_instructors(
+        load_dataset(spark, folder, ["instructors"])
+    )
+    out = publish_tables(
+        spark, "distribute_instructors", {"new_pairs": new_pairs, "instructors": instructors}
+    )
+    return read_published(spark, out, "new_pairs")
