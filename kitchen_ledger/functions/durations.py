@@ -13,7 +13,7 @@ conversions to seconds exist:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The units a duration may carry, in lower case.
@@ -31,15 +31,13 @@ def normalized_duration_text(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
 
 
-def parse_duration(text: Column) -> Column:
-    """``struct<parsed, months:int, days:int, seconds:bigint>`` of a duration.
-
-    Unparseable text gives ``parsed = false`` and null parts.
-    """
-    norm = normalized_duration_text(text)
-    matched = norm.rlike(_PATTERN)
-    n = F.when(matched, F.regexp_extract(norm, _PATTERN, 1)).try_cast("bigint")
+def _parts(norm: Column) -> tuple[Column, Column]:
+    n = F.when(norm.rlike(_PATTERN), F.regexp_extract(norm, _PATTERN, 1)).try_cast("bigint")
     unit = F.regexp_extract(norm, _PATTERN, 2)
+    return n, unit
+
+
+def _assemble(n: Column, unit: Column) -> Column:
     zero = F.lit(0).cast("bigint")
     months = (
         F.when(unit == "mons", n)
@@ -59,7 +57,7 @@ def parse_duration(text: Column) -> Column:
         .otherwise(zero)
     )
     parsed = F.coalesce(
-        matched & n.isNotNull() & months.isNotNull() & days.isNotNull() & seconds.isNotNull(),
+        n.isNotNull() & months.isNotNull() & days.isNotNull() & seconds.isNotNull(),
         F.lit(False),
     )
     return F.struct(
@@ -70,6 +68,30 @@ def parse_duration(text: Column) -> Column:
     )
 
 
+def parse_duration(text: Column) -> Column:
+    """``struct<parsed, months:int, days:int, seconds:bigint>`` of a duration.
+
+    Unparseable text gives ``parsed = false`` and null parts.  As one
+    expression it repeats the text clean-up for every part; on a DataFrame
+    prefer :func:`with_duration`, which evaluates each step once.
+    """
+    n, unit = _parts(normalized_duration_text(text))
+    return _assemble(n, unit)
+
+
+def with_duration(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """``df`` with ``out`` holding the parsed struct of ``text_col``.
+
+    The clean-up, the split into number and unit, and the assembly are
+    separate projections, so each regular expression runs once per row.
+    """
+    norm, num, unit = f"__{out}_norm", f"__{out}_n", f"__{out}_unit"
+    df = df.withColumn(norm, normalized_duration_text(F.col(text_col)))
+    n, u = _parts(F.col(norm))
+    df = df.withColumn(num, n).withColumn(unit, u)
+    return df.withColumn(out, _assemble(F.col(num), F.col(unit))).drop(norm, num, unit)
+
+
 def epoch_seconds(d: Column) -> Column:
     """Seconds of a parsed duration with 365.25-day years; null if unparsed.
 

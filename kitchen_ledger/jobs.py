@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchen_ledger.plans import allocation, payments, quality, reports, stock
+from kitchen_ledger.plans import allocation, analytics, payments, quality, reports, stock
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset
 
@@ -191,3 +191,94 @@ def distribute_instructors(spark: SparkSession, folder: str) -> DataFrame:
         spark, "distribute_instructors", {"new_pairs": new_pairs, "instructors": instructors}
     )
     return read_published(spark, out, "new_pairs")
+
+
+# Analytics ------------------------------------------------------------------
+
+
+def duration_values(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.duration_values(load_dataset(spark, folder, ["course_types", "lessons", "ingredient_orders", "equipment_needs", "equipment_moves"]))
+
+
+def salary_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.salary_rates(load_dataset(spark, folder, ["lessons"]))
+
+
+def instructor_payroll_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.instructor_payroll_monthly(load_dataset(spark, folder, ["lessons"]))
+
+
+def skill_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.skill_coverage_gaps(load_dataset(spark, folder, ["course_types", "courses", "instructors"]))
+
+
+def lessons_outside_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.lessons_outside_skills(load_dataset(spark, folder, ["lessons", "courses", "instructors"]))
+
+
+def studio_lease_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.studio_lease_expiry(load_dataset(spark, folder, ["courses", "studios"]))
+
+
+def stock_value_by_studio(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.stock_value_by_studio(load_dataset(spark, folder, ["equipment_moves", "equipment_needs"]))
+
+
+def equipment_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.equipment_order_backlog(load_dataset(spark, folder, ["equipment_moves", "equipment_needs"]))
+
+
+def studio_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.studio_utilisation(load_dataset(spark, folder, ["studios", "courses"]))
+
+
+def course_type_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.course_type_popularity(load_dataset(spark, folder, ["course_types", "courses", "enrolments"]))
+
+
+def monthly_enrolment_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_enrolment_rollup(load_dataset(spark, folder, ["enrolments", "courses"]))
+
+
+def namesake_learners(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.namesake_learners(load_dataset(spark, folder, ["learners", "instructors"]))
+
+
+def certificates_without_enrolment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.certificates_without_enrolment(load_dataset(spark, folder, ["certificates", "enrolments"]))
+
+
+def course_type_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.course_type_affinity(load_dataset(spark, folder, ["enrolments", "courses"]))
+
+
+def learner_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.learner_identity_clusters(load_dataset(spark, folder, ["learners"]))
+
+
+def ingredient_spend_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ingredient_spend_by_product(load_dataset(spark, folder, ["ingredient_orders"]))
+
+
+def top_products_per_class(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_per_class(load_dataset(spark, folder, ["ingredient_orders"]))
+
+
+def course_lesson_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.course_lesson_gaps(load_dataset(spark, folder, ["lessons"]))
+
+
+def instructor_double_booking(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.instructor_double_booking(load_dataset(spark, folder, ["lessons"]))
+
+
+def approx_distinct_learners_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_learners_by_type(load_dataset(spark, folder, ["enrolments", "courses"]))
+
+
+def approx_lesson_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_lesson_duration_quantiles(load_dataset(spark, folder, ["lessons"]))
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.heavy_hitter_products(load_dataset(spark, folder, ["ingredient_orders"]))

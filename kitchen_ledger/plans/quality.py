@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kitchen_ledger.functions.durations import compare_seconds, parse_duration
+from kitchen_ledger.functions.durations import compare_seconds, with_duration
 from kitchen_ledger.schema import (
     DURATION_RULES,
     ENUM_RULES,
@@ -50,7 +50,7 @@ def _checks(table: str) -> list[tuple[str, Column]]:
             checks.append((f"{col}:range", F.col(col) < F.lit(bound)))
     for t, col, least in DURATION_RULES:
         if t == table:
-            d = parse_duration(F.col(col))
+            d = F.col(f"__dur_{col}")
             broken = ~d["parsed"] | (compare_seconds(d) < F.lit(least))
             checks.append((f"{col}:duration", F.when(F.col(col).isNotNull(), broken)))
     for t, col, longest in LENGTH_RULES:
@@ -67,6 +67,9 @@ def _checks(table: str) -> list[tuple[str, Column]]:
 
 def table_violations(df: DataFrame, table: str) -> DataFrame:
     """``(table_name, row_key, rule)`` for every rule a row of ``df`` breaks."""
+    for t, col, _ in DURATION_RULES:
+        if t == table:
+            df = with_duration(df, col, f"__dur_{col}")
     checks = _checks(table)
     if not checks:
         return df.sparkSession.createDataFrame([], "table_name string, row_key string, rule string")

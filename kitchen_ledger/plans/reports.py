@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchen_ledger.functions.durations import duration_epoch_seconds
+from kitchen_ledger.functions.durations import epoch_seconds, with_duration
 
 Dataset = dict[str, DataFrame]
 
@@ -80,15 +80,18 @@ def lesson_costs(ds: Dataset) -> DataFrame:
         * F.col("rent_sum")
         + F.col("p").cast(big) * F.col("delivery_sum"),
     ).otherwise(F.lit(0).cast("decimal(38,2)"))
-    secs = duration_epoch_seconds(F.col("class_duration"))
+    secs = epoch_seconds(F.col("dur"))
     pay_scaled = F.coalesce(F.col("salary_rate") * secs.cast("decimal(20,0)"), F.lit(0))
     k = F.greatest(F.coalesce(F.col("k"), F.lit(0)), F.lit(1)).cast(big)
     cost_scaled = k * (pay_scaled + equip * _SCALE) + F.coalesce(
         F.col("products"), F.lit(0)
     ) * _SCALE
     return (
-        ds["lessons"]
-        .select("class_id", "course_id", "salary_rate", "class_duration")
+        with_duration(
+            ds["lessons"].select("class_id", "course_id", "salary_rate", "class_duration"),
+            "class_duration",
+            "dur",
+        )
         .join(products, "class_id", "left")
         .join(needs, "class_id", "left")
         .join(orders, "class_id", "left")
