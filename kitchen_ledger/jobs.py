@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchen_ledger.plans import allocation, analytics, payments, quality, reports, stock
+from kitchen_ledger.plans import allocation, analytics, changes, payments, quality, reports, stock
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset
 
@@ -282,3 +282,77 @@ def approx_lesson_duration_quantiles(spark: SparkSession, folder: str) -> DataFr
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.heavy_hitter_products(load_dataset(spark, folder, ["ingredient_orders"]))
+
+
+# Changes ---------------------------------------------------------------------
+
+
+def append_studios(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Append studio ``rows`` (no ``place_id``; ``source_place_id`` orders them).
+
+    Publishes the studios table with the appended rows and returns the
+    appended rows.
+    """
+    ds = load_dataset(spark, folder, ["studios"])
+    appended, after = changes.append_rows(ds, "studios", rows, ["source_place_id"])
+    out = publish_tables(
+        spark,
+        "append_studios",
+        {
+            "appended": appended.select(
+                "place_id", "source_place_id", "capacity", "rent_price", "rental_end_date", "status"
+            ),
+            "studios": after,
+        },
+    )
+    return read_published(spark, out, "appended")
+
+
+def delete_studios(spark: SparkSession, folder: str, requested: DataFrame) -> DataFrame:
+    """Delete the ``requested`` studios as one request, unless any is referenced."""
+    ds = load_dataset(spark, folder, ["studios", "courses", "equipment_moves"])
+    outcomes, after = changes.delete_with_restrict(
+        ds["studios"],
+        "place_id",
+        requested,
+        {
+            "courses": ds["courses"].select("place_id"),
+            "equipment_moves": ds["equipment_moves"].select("place_id"),
+        },
+    )
+    out = publish_tables(spark, "delete_studios", {"outcomes": outcomes, "studios": after})
+    return read_published(spark, out, "outcomes")
+
+
+def delete_instructors(spark: SparkSession, folder: str, requested: DataFrame) -> DataFrame:
+    """Delete the ``requested`` instructors, each on its own."""
+    ds = load_dataset(spark, folder, ["instructors", "lessons"])
+    outcomes, after, orphaned = changes.delete_instructors(ds, requested)
+    out = publish_tables(
+        spark,
+        "delete_instructors",
+        {"outcomes": outcomes, "instructors": after, "orphaned_timetable": orphaned},
+    )
+    return read_published(spark, out, "outcomes")
+
+
+def rekey_courses(spark: SparkSession, folder: str, mapping: DataFrame) -> DataFrame:
+    """Re-key courses by ``mapping(old, new)``; publish the four tables together."""
+    ds = load_dataset(spark, folder, ["courses", "lessons", "enrolments", "certificates"])
+    counts, tables = changes.rekey_courses(ds, mapping)
+    out = publish_tables(spark, "rekey_courses", {"counts": counts, **tables})
+    return read_published(spark, out, "counts")
+
+
+def incremental_course_profit(
+    spark: SparkSession, folder: str, stored: DataFrame, new_orders: DataFrame
+) -> DataFrame:
+    """Upsert recomputed profits of courses touched by ``new_orders``.
+
+    ``folder`` holds the tables with the new orders included.  The updated
+    profit table is published and returned.
+    """
+    ds = load_dataset(spark, folder)
+    table = reports.incremental_course_profit(ds, stored, new_orders)
+    out = publish_tables(spark, "incremental_course_profit", {"course_profit": table})
+    return read_published(spark, out, "course_profit")

@@ -229,3 +229,30 @@ def top_certified_learners(ds: Dataset) -> DataFrame:
         .join(learners.select("client_id", "surname", "name", "middle_name"), "client_id")
         .select("client_id", "surname", "name", "middle_name", "finished_course_amount")
     )
+
+
+def incremental_course_profit(ds: Dataset, stored: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """Bring a stored course-profit table up to date after new orders.
+
+    ``ds`` holds the tables as they are now, new orders included;
+    ``new_orders`` are the ingredient orders that arrived since ``stored``
+    was computed.  Only the courses of their lessons are recomputed (from
+    those courses' lessons alone) and upserted; every other stored row is
+    kept as it is, including the ``(null, 0)`` row.
+    """
+    touched = (
+        new_orders.select("class_id")
+        .distinct()
+        .join(ds["lessons"].select("class_id", "course_id"), "class_id")
+        .select("course_id")
+        .distinct()
+    )
+    lessons = ds["lessons"].join(touched, "course_id", "left_semi")
+    narrowed = dict(ds, lessons=lessons)
+    courses = ds["courses"].join(touched, "course_id", "left_semi")
+    narrowed["courses"] = courses
+    fresh = course_profit_from_costs(narrowed, course_costs_of(lesson_costs(narrowed))).where(
+        F.col("course_id").isNotNull()
+    )
+    kept = stored.join(touched, "course_id", "left_anti")
+    return kept.unionByName(fresh)
