@@ -10,10 +10,13 @@ outcome rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kitchen_ledger.plans import allocation, analytics, changes, payments, quality, reports, stock
+from kitchen_ledger.session import new_run_folder
+from kitchen_ledger.sources import csv_io
 from kitchen_ledger.sources.publish import publish_tables, read_published
-from kitchen_ledger.sources.tables import load_dataset
+from kitchen_ledger.sources.tables import load_dataset, table_path
 
 
 def equipment_shortfall(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,3 +359,47 @@ def incremental_course_profit(
     table = reports.incremental_course_profit(ds, stored, new_orders)
     out = publish_tables(spark, "incremental_course_profit", {"course_profit": table})
     return read_published(spark, out, "course_profit")
+
+
+# Delimited files -------------------------------------------------------------
+
+
+def export_school_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every table as a CSV folder under a fresh run folder."""
+    ds = load_dataset(spark, folder)
+    out = new_run_folder(spark, "export_school_csv")
+    rows = []
+    for name, df in ds.items():
+        csv_io.export_csv(df, f"{out}/{name}", name)
+        rows.append((name, spark.read.parquet(table_path(folder, name)).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+
+
+def _row_count(frame: DataFrame):
+    """The row count of ``frame`` as a scalar-subquery column."""
+    return frame.select(F.count(F.lit(1))).scalar()
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every table, load it back by position and compare.
+
+    Untypable rows are kept in a ``rejects`` folder beside the export.
+    """
+    ds = load_dataset(spark, folder)
+    out = new_run_folder(spark, "csv_round_trip")
+    frames = []
+    for name, df in ds.items():
+        csv_io.export_csv(df, f"{out}/{name}", name)
+        back, rejects = csv_io.ingest_csv(spark, f"{out}/{name}", name)
+        rejects.write.parquet(f"{out}/rejects/{name}")
+        diff = csv_io.multiset_difference(df, back)
+        frames.append(
+            spark.range(1).select(
+                F.lit(name).alias("table_name"),
+                _row_count(df).alias("rows_in"),
+                _row_count(back).alias("rows_back"),
+                _row_count(spark.read.parquet(f"{out}/rejects/{name}")).alias("rows_rejected"),
+                _row_count(diff).alias("mismatched"),
+            )
+        )
+    return csv_io.union_all(frames)
