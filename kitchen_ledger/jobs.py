@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchen_ledger.plans import allocation, analytics, changes, payments, quality, reports, stock
+from kitchen_ledger.plans import (
+    allocation,
+    analytics,
+    changes,
+    models,
+    payments,
+    quality,
+    reports,
+    stock,
+)
 from kitchen_ledger.session import new_run_folder
 from kitchen_ledger.sources import csv_io
 from kitchen_ledger.sources.publish import publish_tables, read_published
@@ -403,3 +412,16 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     return csv_io.union_all(frames)
+
+
+# Models ----------------------------------------------------------------------
+
+
+def predict_course_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_course_fill(load_dataset(spark, folder, ["courses", "studios"]))
+
+
+def certificate_completion_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.certificate_completion_model(
+        load_dataset(spark, folder, ["enrolments", "certificates", "courses"])
+    )
