@@ -26,6 +26,9 @@ from kitchen_ledger.session import new_run_folder
 from kitchen_ledger.sources import csv_io
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset, table_path
+from kitchen_ledger.streaming import counts as stream_counts
+from kitchen_ledger.streaming import payments as stream_payments
+from kitchen_ledger.streaming import stock as stream_stock
 
 
 def equipment_shortfall(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,3 +428,45 @@ def certificate_completion_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.certificate_completion_model(
         load_dataset(spark, folder, ["enrolments", "certificates", "courses"])
     )
+
+
+# Streams -----------------------------------------------------------------------
+
+
+def stream_current_payments(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_current_payments")
+    return stream_payments.stream_current_payments(spark, table_path(folder, "payment_log"), work)
+
+
+def stream_member_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_member_counts")
+    ds = load_dataset(spark, folder, ["enrolments", "courses", "studios"])
+    return stream_payments.stream_member_counts(spark, table_path(folder, "payment_log"), ds, work)
+
+
+def stream_payment_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_payment_anomalies")
+    return stream_payments.stream_payment_anomalies(spark, table_path(folder, "payment_log"), work)
+
+
+def stream_daily_payments(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_daily_payments")
+    return stream_payments.stream_daily_payments(spark, table_path(folder, "payment_log"), work)
+
+
+def stream_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_stock_levels")
+    moves = load_dataset(spark, folder, ["equipment_moves"])["equipment_moves"]
+    return stream_stock.stream_stock_levels(spark, table_path(folder, "equipment_moves"), moves, work)
+
+
+def stream_enrolment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_enrolment_counts")
+    return stream_counts.stream_enrolment_counts(spark, table_path(folder, "enrolments"), work)
+
+
+def stream_ingredient_spend_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_ingredient_spend_hourly")
+    return stream_counts.stream_ingredient_spend_hourly(
+        spark, table_path(folder, "ingredient_orders"), work
+    )
