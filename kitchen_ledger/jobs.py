@@ -19,6 +19,7 @@ from kitchen_ledger.plans import (
     models,
     payments,
     quality,
+    refresh,
     reports,
     stock,
 )
@@ -470,3 +471,29 @@ def stream_ingredient_spend_hourly(spark: SparkSession, folder: str) -> DataFram
     return stream_counts.stream_ingredient_spend_hourly(
         spark, table_path(folder, "ingredient_orders"), work
     )
+
+
+# Nightly ---------------------------------------------------------------------
+
+
+def nightly_school_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the nightly refresh, publish every output together, and list them.
+
+    Returns ``(table_name, rows)`` for each published table.
+    """
+    staging = new_run_folder(spark, "nightly_school_refresh_staging")
+
+    def stage(step: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        for name, df in tables.items():
+            df.write.parquet(f"{staging}/{step}/{name}")
+        return {name: spark.read.parquet(f"{staging}/{step}/{name}") for name in tables}
+
+    outputs = refresh.nightly_refresh(spark, load_dataset(spark, folder), stage)
+    out = publish_tables(spark, "nightly_school_refresh", outputs)
+    counts = [
+        read_published(spark, out, name).select(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")
+        )
+        for name in outputs
+    ]
+    return csv_io.union_all(counts)
