@@ -1,17 +1,25 @@
 """Streaming jobs over the payment change log.
 
-A first query keeps one state per payment document.  It takes the log in
-``seq`` order, drops rows whose ``seq`` is not above the document's last
-one (replays), and writes one *document event* per stored row to a file
-sink: whether it was a replay, whether the document was live before it, and
-the change it made to the number of live documents (+1, 0 or -1).  The
-downstream jobs read those events as a stream:
+State lives in Spark's built-in state store.  A grouped aggregation keeps,
+per payment document, the list of its log rows (a document has only a
+handful).  Each micro-batch therefore sees, for every document it touched,
+the document's whole history, and derives its events with ordinary
+DataFrame operations: which rows are replays (a repeated ``seq``), whether
+the document was live before each event, and the change each event made to
+the number of live documents (+1, 0 or -1).  The jobs then apply those
+events in ``seq`` order:
 
 * current payments: upserts and deletes of the payment table;
-* member counts: per-course state of paid and published members;
-* anomalies: per-registration state of live documents, plus the running
-  greatest ``logged_at``;
-* daily counts: a watermarked daily window.
+* member counts: per-course paid and published members;
+* anomalies: per-registration live documents, plus the running greatest
+  ``logged_at``;
+
+keeping their own small per-key state in keyed change logs
+(:mod:`kitchen_ledger.streaming.sinks`).  Events already applied (``seq``
+not above the key's last one) are skipped, so re-deriving a document's
+older events is harmless.  Order-dependent running values use the bucketed
+scans of :mod:`kitchen_ledger.operators.scan`, so a hot course or
+registration is spread over many tasks.
 
 The log must arrive in ``seq`` order across micro-batches, as a partition of
 an ordered log does; inside a batch rows are sorted.
@@ -19,93 +27,89 @@ an ordered log does; inside a batch rows are sorted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kitchen_ledger.operators.scan import running, seq_bucket
-from kitchen_ledger.streaming.sinks import change_writer, read_latest, write_changes
+from kitchen_ledger.schema import SCHEMAS
+from kitchen_ledger.streaming.sinks import read_latest, write_changes
 from kitchen_ledger.streaming.sources import read_stream, run_to_end
 
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("payment_document_id", T.LongType()),
-        T.StructField("registration_id", T.LongType()),
-        T.StructField("logged_at", T.TimestampNTZType()),
-        T.StructField("replay", T.BooleanType()),
-        T.StructField("live_before", T.BooleanType()),
-        T.StructField("delta", T.IntegerType()),
-        T.StructField("doc_registration", T.LongType()),
-        T.StructField("inserted_seq", T.LongType()),
-    ]
-)
-_DOC_STATE = "last_seq long, live boolean, registration long, inserted long"
-
-
-def document_step(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Apply one document's new log rows, in ``seq`` order, to its state."""
-    if state.exists:
-        last_seq, live, reg, inserted = state.get
-    else:
-        last_seq, live, reg, inserted = -(1 << 62), False, None, None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.seq <= last_seq:
-            out.append((r.seq, r.op, r.payment_document_id, r.registration_id, r.logged_at,
-                        True, None, 0, reg, inserted))
-            continue
-        before = live
-        delta = 0
-        if r.op == "INSERT" and not live:
-            live, reg, inserted, delta = True, r.registration_id, r.seq, 1
-        elif r.op == "DELETE" and live:
-            live, delta = False, -1
-        doc_reg = reg if reg is not None else r.registration_id
-        out.append((r.seq, r.op, r.payment_document_id, r.registration_id, r.logged_at,
-                    False, before, delta, doc_reg, inserted if live else None))
-        last_seq = r.seq
-    state.update((last_seq, live, reg, inserted))
-    yield pd.DataFrame(out, columns=EVENT_SCHEMA.fieldNames())
-
-
-def document_events(
-    spark: SparkSession, log_path: str, work: str, max_files: int | None = None
-) -> str:
-    """Run the per-document query to the end of the input; return the events folder."""
+DOC = "payment_document_id"
+
+
+def _history_stream(spark: SparkSession, log_path: str, max_files: int | None) -> DataFrame:
+    """Per document, all its log rows so far (update mode)."""
     log = read_stream(spark, log_path, "payment_log", max_files)
-    events = log.groupBy("payment_document_id").applyInPandasWithState(
-        document_step, EVENT_SCHEMA, _DOC_STATE, "append", GroupStateTimeout.NoTimeout
+    return log.groupBy(DOC).agg(
+        F.collect_list(F.struct("seq", "op", "registration_id", "logged_at")).alias("rows")
+    )
+
+
+def document_events(histories: DataFrame) -> DataFrame:
+    """Events of the given documents' histories, one per distinct ``seq``.
+
+    Columns: ``seq, op, payment_document_id, registration_id, logged_at,
+    copies, live_before, delta, doc_registration, inserted_seq`` where
+    ``inserted_seq`` is the INSERT that made the document live (null when
+    it is not live after the event).
+    """
+    rows = histories.select(DOC, F.explode("rows").alias("r")).select(DOC, "r.*")
+    events = rows.groupBy(DOC, "seq").agg(
+        F.first("op").alias("op"),
+        F.first("registration_id").alias("registration_id"),
+        F.first("logged_at").alias("logged_at"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    w = Window.partitionBy(DOC).orderBy("seq")
+    live_before = F.coalesce(F.lag("op").over(w) == "INSERT", F.lit(False))
+    events = events.withColumn("live_before", live_before).withColumn(
+        "prev_registration", F.lag("registration_id").over(w)
+    )
+    makes_live = (F.col("op") == "INSERT") & ~F.col("live_before")
+    delta = F.when(makes_live, 1).when((F.col("op") == "DELETE") & F.col("live_before"), -1).otherwise(0)
+    events = events.withColumn("delta", delta.cast("int")).withColumn(
+        "made_live", F.max(F.when(makes_live, F.col("seq"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    out = f"{work}/document_events"
+    live_after = (F.col("op") == "INSERT")
+    return events.select(
+        "seq",
+        "op",
+        DOC,
+        "registration_id",
+        "logged_at",
+        "copies",
+        "live_before",
+        "delta",
+        F.when((F.col("op") == "DELETE") & F.col("live_before"), F.col("prev_registration"))
+        .otherwise(F.col("registration_id"))
+        .alias("doc_registration"),
+        F.when(live_after, F.col("made_live")).alias("inserted_seq"),
+    )
+
+
+def _run(histories: DataFrame, handler, checkpoint: str) -> None:
     q = (
-        events.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{work}/checkpoints/document_events")
+        histories.writeStream.outputMode("update")
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(q)
-    return out
 
 
-def _events_stream(spark: SparkSession, events: str) -> DataFrame:
-    return spark.readStream.schema(EVENT_SCHEMA).parquet(events)
+def _state_of(spark: SparkSession, root: str, keys: list[str], schema: T.StructType, touched: DataFrame) -> DataFrame:
+    """Latest state rows of the touched keys."""
+    return read_latest(spark, root, keys, schema).join(touched, keys, "left_semi")
 
 
 # Current payments --------------------------------------------------------------
 
 PAYMENT_SCHEMA = T.StructType(
     [
-        T.StructField("payment_document_id", T.LongType()),
+        T.StructField(DOC, T.LongType()),
         T.StructField("registration_id", T.LongType()),
         T.StructField("inserted_seq", T.LongType()),
     ]
@@ -115,11 +119,11 @@ PAYMENT_SCHEMA = T.StructType(
 def _payment_changes(root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = (
-            batch.where(~F.col("replay"))
-            .groupBy("payment_document_id")
+            document_events(batch)
+            .groupBy(DOC)
             .agg(F.max_by(F.struct("doc_registration", "inserted_seq"), "seq").alias("s"))
             .select(
-                "payment_document_id",
+                DOC,
                 F.col("s.doc_registration").alias("registration_id"),
                 F.col("s.inserted_seq").alias("inserted_seq"),
                 F.col("s.inserted_seq").isNull().alias("_deleted"),
@@ -134,17 +138,9 @@ def stream_current_payments(
     spark: SparkSession, log_path: str, work: str, max_files: int | None = None
 ) -> DataFrame:
     """The live payment table maintained from the streamed log."""
-    events = document_events(spark, log_path, work, max_files)
     root = f"{work}/payments"
-    q = (
-        _events_stream(spark, events)
-        .writeStream.foreachBatch(_payment_changes(root))
-        .option("checkpointLocation", f"{work}/checkpoints/payments")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return read_latest(spark, root, ["payment_document_id"], PAYMENT_SCHEMA)
+    _run(_history_stream(spark, log_path, max_files), _payment_changes(root), f"{work}/checkpoints/payments")
+    return read_latest(spark, root, [DOC], PAYMENT_SCHEMA)
 
 
 # Member counts -----------------------------------------------------------------
@@ -157,32 +153,50 @@ COUNT_SCHEMA = T.StructType(
         T.StructField("last_seq", T.LongType()),
     ]
 )
-_COURSE_STATE = "paid long, published long, last_seq long"
-
-
-def course_step(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Apply a course's payment changes, in ``seq`` order, with the capacity rule."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    first = rows.iloc[0]
-    if state.exists:
-        paid, published, last_seq = state.get
-    else:
-        paid, published, last_seq = 0, int(first.number_of_members), -(1 << 62)
-    no_studio = pd.isna(first.place_id)
-    has_studio = bool(first.studio_exists) if not pd.isna(first.studio_exists) else False
-    for r in rows.itertuples(index=False):
-        if r.seq <= last_seq:
-            continue
-        last_seq = r.seq
-        if r.delta == 0:
-            continue
-        paid += int(r.delta)
-        if no_studio or (has_studio and paid <= int(r.capacity)):
-            published = paid
-    state.update((paid, published, last_seq))
-    yield pd.DataFrame([(key[0], paid, published, last_seq)], columns=COUNT_SCHEMA.fieldNames())
+
+
+def _member_changes(root: str, ds: dict[str, DataFrame]):
+    regs = ds["enrolments"].select(F.col("registration_id").alias("doc_registration"), "course_id")
+    courses = ds["courses"].select("course_id", "place_id", "number_of_members")
+    studios = ds["studios"].select("place_id", "capacity", F.lit(True).alias("studio_exists"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = document_events(batch).join(regs, "doc_registration").join(courses, "course_id")
+        touched = events.select("course_id").distinct()
+        state = _state_of(spark, root, ["course_id"], COUNT_SCHEMA, touched)
+        fresh = (
+            events.join(state, "course_id", "left")
+            .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+            .join(studios, "place_id", "left")
+            .withColumn("paid0", F.coalesce(F.col("paid_count"), F.lit(0)))
+            .withColumn("published0", F.coalesce(F.col("members"), F.col("number_of_members").cast("bigint")))
+        )
+        fresh = running(fresh, ["course_id"], ["seq"], seq_bucket(F.col("seq")), {"run": ("sum", "delta")})
+        paid_now = F.col("paid0") + F.col("run")
+        fits = F.col("place_id").isNull() | (
+            F.col("studio_exists").isNotNull() & (paid_now <= F.col("capacity"))
+        )
+        out = (
+            fresh.withColumn("paid_now", paid_now)
+            .withColumn("counts", (F.col("delta") != 0) & fits)
+            .groupBy("course_id")
+            .agg(
+                F.max_by("paid_now", "seq").alias("paid_count"),
+                F.max_by(F.when(F.col("counts"), F.col("paid_now")), F.when(F.col("counts"), F.col("seq"))).alias("last_fit"),
+                F.first("published0").alias("published0"),
+                F.max("seq").alias("last_seq"),
+            )
+            .select(
+                "course_id",
+                F.col("paid_count").cast("bigint").alias("paid_count"),
+                F.coalesce(F.col("last_fit"), F.col("published0")).cast("bigint").alias("members"),
+                "last_seq",
+            )
+        )
+        write_changes(out, root, batch_id)
+
+    return apply
 
 
 def stream_member_counts(
@@ -194,102 +208,82 @@ def stream_member_counts(
 ) -> DataFrame:
     """Course member counts kept current one payment change at a time.
 
-    ``ds`` supplies the static enrolments, courses and studios.
+    After each change of a course's paid count the published count follows
+    it when the course has no studio or the studio holds it; otherwise the
+    published count stays.  ``ds`` supplies the static enrolments, courses
+    and studios.
     """
-    events = document_events(spark, log_path, work, max_files)
-    regs = ds["enrolments"].select(
-        F.col("registration_id").alias("doc_registration"), "course_id"
-    )
-    courses = ds["courses"].select("course_id", "place_id", "number_of_members")
-    studios = ds["studios"].select("place_id", "capacity", F.lit(True).alias("studio_exists"))
-    changes = (
-        _events_stream(spark, events)
-        .where(~F.col("replay"))
-        .join(regs, "doc_registration")
-        .join(courses, "course_id")
-        .join(studios, "place_id", "left")
-        .select("course_id", "seq", "delta", "place_id", "number_of_members", "capacity", "studio_exists")
-    )
-    counts = changes.groupBy("course_id").applyInPandasWithState(
-        course_step, COUNT_SCHEMA, _COURSE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
     root = f"{work}/member_counts"
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(change_writer(root))
-        .option("checkpointLocation", f"{work}/checkpoints/member_counts")
-        .trigger(availableNow=True)
-        .start()
+    _run(
+        _history_stream(spark, log_path, max_files),
+        _member_changes(root, ds),
+        f"{work}/checkpoints/member_counts",
     )
-    run_to_end(q)
     return read_latest(spark, root, ["course_id"], COUNT_SCHEMA)
 
 
 # Anomalies -----------------------------------------------------------------------
 
-FLAG_SCHEMA = T.StructType(
+ANOMALY_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("anomaly", T.StringType())]
+)
+_REG_SCHEMA = T.StructType(
     [
-        T.StructField("seq", T.LongType()),
-        T.StructField("logged_at", T.TimestampNTZType()),
-        T.StructField("unknown_delete", T.BooleanType()),
-        T.StructField("second_document", T.BooleanType()),
-        T.StructField("duplicate_insert", T.BooleanType()),
+        T.StructField("doc_registration", T.LongType()),
+        T.StructField("live_docs", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
     ]
 )
-_REG_STATE = "live_docs long, last_seq long"
-
-
-def registration_step(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Flag a registration's payment changes against its live documents."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    live_docs, last_seq = state.get if state.exists else (0, -(1 << 62))
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.seq <= last_seq:
-            continue
-        last_seq = r.seq
-        before = bool(r.live_before)
-        others = live_docs - (1 if before else 0)
-        out.append((r.seq, r.logged_at, r.op == "DELETE" and not before,
-                    r.op == "INSERT" and others > 0, r.op == "INSERT" and before))
-        live_docs += int(r.delta)
-    state.update((live_docs, last_seq))
-    yield pd.DataFrame(out, columns=FLAG_SCHEMA.fieldNames())
-
-
-ANOMALY_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("anomaly", T.StringType())]
+_CLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("clock", T.IntegerType()),
+        T.StructField("latest", T.TimestampNTZType()),
+        T.StructField("last_seq", T.LongType()),
+    ]
 )
 
 
-def _anomaly_changes(root: str, clock_root: str):
+def _anomaly_changes(root: str, reg_root: str, clock_root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clock = read_latest(spark, clock_root, ["clock"], T.StructType(
-            [T.StructField("clock", T.IntegerType()), T.StructField("latest", T.TimestampNTZType())]
-        ))
-        carried = clock.select(F.max("latest")).first()[0]
-        flagged = running(
-            batch, [], ["seq"], seq_bucket(F.col("seq")), {"earlier": ("max", "logged_at")},
-            inclusive=False,
-        )
-        earlier = F.greatest(F.col("earlier"), F.lit(carried).cast("timestamp_ntz")) if carried else F.col("earlier")
+        clock = read_latest(spark, clock_root, ["clock"], _CLOCK_SCHEMA).first()
+        carried, clock_seq = (clock.latest, clock.last_seq) if clock else (None, None)
+        events = document_events(batch)
+        if clock_seq is not None:
+            events = events.where(F.col("seq") > F.lit(clock_seq))
+        touched = events.select("doc_registration").distinct()
+        state = _state_of(spark, reg_root, ["doc_registration"], _REG_SCHEMA, touched)
+        ev = events.join(state.withColumnRenamed("last_seq", "reg_seq"), "doc_registration", "left")
+        bucket = seq_bucket(F.col("seq"))
+        ev = running(ev, ["doc_registration"], ["seq"], bucket, {"before": ("sum", "delta")}, inclusive=False)
+        ev = running(ev, [], ["seq"], bucket, {"earlier": ("max", "logged_at")}, inclusive=False)
+        live = F.coalesce(F.col("live_docs"), F.lit(0)) + F.coalesce(F.col("before"), F.lit(0))
+        others = live - F.when(F.col("live_before"), 1).otherwise(0)
+        earlier = F.col("earlier")
+        if carried is not None:
+            earlier = F.greatest(earlier, F.lit(carried).cast("timestamp_ntz"))
         checks = [
             ("late", F.coalesce(F.col("logged_at") < earlier, F.lit(False))),
-            ("unknown_delete", F.col("unknown_delete")),
-            ("second_document", F.col("second_document")),
-            ("duplicate_insert", F.col("duplicate_insert")),
+            ("unknown_delete", (F.col("op") == "DELETE") & ~F.col("live_before")),
+            ("second_document", (F.col("op") == "INSERT") & (others > 0)),
+            ("duplicate_insert", (F.col("op") == "INSERT") & F.col("live_before")),
         ]
         names = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
-        write_changes(flagged.select("seq", F.explode(names).alias("anomaly")), root, batch_id)
-        newest = batch.agg(F.max("logged_at").alias("latest"))
-        latest = newest.select(
-            F.lit(0).alias("clock"),
-            (F.greatest(F.col("latest"), F.lit(carried).cast("timestamp_ntz")) if carried else F.col("latest")).alias("latest"),
+        ev = ev.persist()
+        write_changes(ev.select("seq", F.explode(names).alias("anomaly")), root, batch_id)
+        regs = ev.groupBy("doc_registration").agg(
+            (F.coalesce(F.first("live_docs"), F.lit(0)) + F.sum("delta")).cast("bigint").alias("live_docs"),
+            F.max("seq").alias("last_seq"),
         )
-        write_changes(latest, clock_root, batch_id)
+        write_changes(regs, reg_root, batch_id)
+        newest = ev.agg(F.max("logged_at").alias("latest"), F.max("seq").alias("last_seq"))
+        row = newest.first()
+        if row.last_seq is not None:
+            latest = max(x for x in (row.latest, carried) if x is not None)
+            write_changes(
+                spark.createDataFrame([(0, latest, row.last_seq)], _CLOCK_SCHEMA), clock_root, batch_id
+            )
+        ev.unpersist()
 
     return apply
 
@@ -298,25 +292,17 @@ def stream_payment_anomalies(
     spark: SparkSession, log_path: str, work: str, max_files: int | None = None
 ) -> DataFrame:
     """Anomalies flagged as the log streams in, with the copies of each seq."""
-    events = document_events(spark, log_path, work, max_files)
-    flags = (
-        _events_stream(spark, events)
-        .where(~F.col("replay"))
-        .groupBy("doc_registration")
-        .applyInPandasWithState(
-            registration_step, FLAG_SCHEMA, _REG_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    root, clock_root = f"{work}/anomalies", f"{work}/anomaly_clock"
-    q = (
-        flags.writeStream.foreachBatch(_anomaly_changes(root, clock_root))
-        .option("checkpointLocation", f"{work}/checkpoints/anomalies")
-        .trigger(availableNow=True)
-        .start()
+    root, reg_root, clock_root = f"{work}/anomalies", f"{work}/registrations", f"{work}/clock"
+    _run(
+        _history_stream(spark, log_path, max_files),
+        _anomaly_changes(root, reg_root, clock_root),
+        f"{work}/checkpoints/anomalies",
     )
-    run_to_end(q)
-    copies = spark.read.schema(EVENT_SCHEMA).parquet(events).groupBy("seq").agg(
-        F.count(F.lit(1)).alias("count")
+    copies = (
+        spark.read.schema(SCHEMAS["payment_log"])
+        .parquet(log_path)
+        .groupBy("seq")
+        .agg(F.count(F.lit(1)).alias("count"))
     )
     flagged = read_latest(spark, root, ["seq", "anomaly"], ANOMALY_SCHEMA)
     replays = copies.where(F.col("count") > 1).select("seq", F.lit("replay").alias("anomaly"))
@@ -350,22 +336,21 @@ def stream_daily_payments(
 ) -> DataFrame:
     """Inserts and deletes per calendar day of logging, emitted once final.
 
-    A day is final when the greatest ``logged_at`` seen passes its end by
-    72 hours; later rows for it would be dropped, and its state is released.
-    When ``close_input`` is set the job then appends an end-of-input marker
-    to its control feed, which moves the watermark past every open day so
-    they are emitted too.
+    Replays are dropped by ``seq`` within the watermark.  A day is final
+    when the greatest ``logged_at`` seen passes its end by 72 hours; later
+    rows for it are dropped and its state is released.  When
+    ``close_input`` is set the job then appends an end-of-input marker to
+    its control feed, which moves the watermark past every open day so they
+    are emitted too.
     """
-    events = document_events(spark, log_path, work, max_files)
+    log = read_stream(spark, log_path, "payment_log", max_files)
     control = f"{work}/control"
-    marker_schema = EVENT_SCHEMA
-    spark.createDataFrame([], marker_schema).write.mode("append").parquet(control)
+    spark.createDataFrame([], log.schema).write.mode("append").parquet(control)
     stream = (
-        _events_stream(spark, events)
-        .unionByName(spark.readStream.schema(marker_schema).parquet(control))
-        .where(~F.col("replay"))
+        log.unionByName(spark.readStream.schema(log.schema).parquet(control))
         .withColumn("event_time", _as_instant(F.col("logged_at")))
         .withWatermark("event_time", LATENESS)
+        .dropDuplicatesWithinWatermark(["seq"])
         .groupBy(F.window("event_time", "1 day"))
         .agg(
             F.count(F.when(F.col("op") == "INSERT", 1)).alias("inserts"),
@@ -395,7 +380,7 @@ def stream_daily_payments(
     run()
     if close_input:
         marker = spark.createDataFrame(
-            [(None, END_OF_INPUT_OP, None, None, None, False, None, 0, None, None)], marker_schema
+            [(-1, END_OF_INPUT_OP, None, None, None)], log.schema
         ).withColumn("logged_at", F.lit("9999-01-01 00:00:00").cast("timestamp_ntz"))
         marker.write.mode("append").parquet(control)
         run()

@@ -1,38 +1,23 @@
 """Studio stock kept current as equipment receipts stream in.
 
-State is one row per (equipment type, studio): the received total, the
-first receipt id and the last receipt id applied.  Receipts arrive in
-``move_id`` order, so a receipt whose id is not above the last one applied
-is a replay and is dropped.  After each batch the stock rows of every
-changed key are published: each opening row of the key with its amount
-plus the received total, or, for a key without opening stock, one row keyed
-by its first receipt.
+Replayed receipts (a repeated ``move_id``) are dropped by the state store's
+deduplication, and a grouped aggregation keeps per (equipment type,
+studio) the received total and the first receipt id.  After each batch the
+stock rows of every changed key are published: each opening row of the key
+with its amount plus the received total, or, for a key without opening
+stock, one row keyed by its first receipt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kitchen_ledger.plans.stock import KEY, opening_stock
 from kitchen_ledger.streaming.sinks import read_latest, write_changes
 from kitchen_ledger.streaming.sources import read_stream, run_to_end
 
-RECEIVED_SCHEMA = T.StructType(
-    [
-        T.StructField("equipment_type", T.LongType()),
-        T.StructField("place_id", T.LongType()),
-        T.StructField("received", T.LongType()),
-        T.StructField("first_id", T.LongType()),
-    ]
-)
-_STATE = "received long, first_id long, last_id long"
-
 STOCK_SCHEMA = T.StructType(
     [
         T.StructField("available_equipment_id", T.LongType()),
@@ -43,22 +28,6 @@ STOCK_SCHEMA = T.StructType(
 )
 
 
-def receipt_step(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add a key's new receipts, in ``move_id`` order, skipping replays."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("move_id", kind="stable")
-    received, first_id, last_id = state.get if state.exists else (0, None, -(1 << 62))
-    for r in rows.itertuples(index=False):
-        if r.move_id <= last_id:
-            continue
-        received += int(r.amount_of_equipment)
-        first_id = r.move_id if first_id is None else first_id
-        last_id = r.move_id
-    state.update((received, first_id, last_id))
-    yield pd.DataFrame([(key[0], key[1], received, first_id)], columns=RECEIVED_SCHEMA.fieldNames())
-
-
 def _publish(opening: DataFrame, root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         kept = opening.join(batch, KEY).select(
@@ -90,8 +59,13 @@ def stream_stock_levels(
     receipts = read_stream(spark, moves_path, "equipment_moves", max_files).where(
         F.col("move_kind") == "receipt"
     ).select(*KEY, "move_id", "amount_of_equipment")
-    received = receipts.groupBy(*KEY).applyInPandasWithState(
-        receipt_step, RECEIVED_SCHEMA, _STATE, "update", GroupStateTimeout.NoTimeout
+    received = (
+        receipts.dropDuplicates(["move_id"])
+        .groupBy(*KEY)
+        .agg(
+            F.sum("amount_of_equipment").cast("bigint").alias("received"),
+            F.min("move_id").alias("first_id"),
+        )
     )
     opening = opening_stock(moves)
     root = f"{work}/stock"
