@@ -79,7 +79,7 @@ def parse_duration(text: Column) -> Column:
     return _assemble(n, unit)
 
 
-def with_duration(df: DataFrame, text_col: str, out: str) -> DataFrame:
+def parse_texts(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """``df`` with ``out`` holding the parsed struct of ``text_col``.
 
     The clean-up, the split into number and unit, and the assembly are
@@ -92,6 +92,20 @@ def with_duration(df: DataFrame, text_col: str, out: str) -> DataFrame:
     return df.withColumn(out, _assemble(F.col(num), F.col(unit))).drop(norm, num, unit)
 
 
+def with_duration(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """``df`` with ``out`` holding the parsed struct of ``text_col``.
+
+    Duration texts repeat heavily, so each distinct text is parsed once and
+    the result is joined back on the text; the lookup table is as small as
+    the variety of texts and is broadcast when its size allows.  A null text
+    gives a null struct.
+    """
+    key = f"__{out}_text"
+    texts = df.select(F.col(text_col).alias(key)).where(F.col(key).isNotNull()).distinct()
+    parsed = parse_texts(texts, key, out)
+    return df.join(parsed, df[text_col] == parsed[key], "left").drop(key)
+
+
 def epoch_seconds(d: Column) -> Column:
     """Seconds of a parsed duration with 365.25-day years; null if unparsed.
 

@@ -40,25 +40,27 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     bucket: Column,
-    specs: dict[str, tuple[str, str]],
+    specs: dict[str, tuple],
     inclusive: bool = True,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order``.
 
-    ``specs`` maps an output column to ``(op, column)`` with ``op`` one of
-    ``sum``, ``min``, ``max``.  With ``inclusive=False`` a row's value covers
-    only rows before it (null for the first row of a key).
+    ``specs`` maps an output column to ``(op, column)`` or ``(op, column,
+    inclusive)`` with ``op`` one of ``sum``, ``min``, ``max``.  An inclusive
+    value covers the row itself; otherwise only rows before it (null for
+    the first row of a key).  ``inclusive`` is the default for specs that
+    do not say.
     """
     keys = list(keys)
-    end = Window.currentRow if inclusive else -1
-    w_local = (
-        Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    )
+    full = {out: (spec[0], spec[1], spec[2] if len(spec) > 2 else inclusive) for out, spec in specs.items()}
     local = df.withColumn(_B, bucket)
-    for out, (op, col) in specs.items():
-        local = local.withColumn(f"__l_{out}", _AGG[op](col).over(w_local))
+    part = Window.partitionBy(*keys, _B).orderBy(*order)
+    for out, (op, col, incl) in full.items():
+        frame = part.rowsBetween(Window.unboundedPreceding, Window.currentRow if incl else -1)
+        local = local.withColumn(f"__l_{out}", _AGG[op](col).over(frame))
+    columns = {(op, col) for op, col, _ in full.values()}
     totals = local.groupBy(*keys, _B).agg(
-        *[_AGG[op](col).alias(f"__t_{out}") for out, (op, col) in specs.items()]
+        *[_AGG[op](col).alias(f"__t_{op}_{col}") for op, col in columns]
     )
     w_prev = (
         Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,12 +70,14 @@ def running(
     carried = totals.select(
         *keys,
         _B,
-        *[_AGG[op](f"__t_{out}").over(w_prev).alias(f"__p_{out}") for out, (op, _) in specs.items()],
+        *[_AGG[op](f"__t_{op}_{col}").over(w_prev).alias(f"__p_{op}_{col}") for op, col in columns],
     )
     joined = local.join(carried, [*keys, _B], "left")
-    for out, (op, _) in specs.items():
-        joined = joined.withColumn(out, _combine(op, F.col(f"__l_{out}"), F.col(f"__p_{out}")))
-    return joined.drop(_B, *[f"__{p}_{out}" for out in specs for p in ("l", "p")])
+    for out, (op, col, _) in full.items():
+        joined = joined.withColumn(out, _combine(op, F.col(f"__l_{out}"), F.col(f"__p_{op}_{col}")))
+    return joined.drop(
+        _B, *[f"__l_{out}" for out in full], *[f"__p_{op}_{col}" for op, col in columns]
+    )
 
 
 def previous_row(

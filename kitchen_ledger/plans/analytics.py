@@ -14,7 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitchen_ledger.functions.durations import compare_seconds, epoch_seconds, with_duration
+from kitchen_ledger.functions.durations import (
+    compare_seconds,
+    epoch_seconds,
+    parse_texts,
+    with_duration,
+)
 from kitchen_ledger.functions.text import email_key, name_key, phone_key, strip_outer_space
 from kitchen_ledger.operators.components import min_label_components
 from kitchen_ledger.operators.intervals import overlapping_pairs
@@ -53,7 +58,7 @@ def duration_values(ds: Dataset) -> DataFrame:
     d = F.col("d")
     distinct = texts.where(F.col("duration_text").isNotNull()).distinct()
     return (
-        with_duration(distinct, "duration_text", "d")
+        parse_texts(distinct, "duration_text", "d")
         .select(
             "duration_text",
             d["parsed"].alias("parsed"),

@@ -121,10 +121,15 @@ def fulfil_orders(ds: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
         "room", F.when(F.col("eff") & F.col("n").isNotNull(), F.col("n") - F.col("s"))
     ).withColumn("eff_n", F.when(F.col("eff"), F.lit(1)).otherwise(F.lit(0)))
     seq_rows = running(
-        seq_rows, KEY, ["req_order"], bucket, {"m": ("min", "room"), "effs": ("sum", "eff_n")}
-    )
-    seq_rows = running(
-        seq_rows, KEY, ["req_order"], bucket, {"m_before": ("min", "room")}, inclusive=False
+        seq_rows,
+        KEY,
+        ["req_order"],
+        bucket,
+        {
+            "m": ("min", "room"),
+            "effs": ("sum", "eff_n"),
+            "m_before": ("min", "room", False),
+        },
     )
     a0, n, q, s = F.col("a0"), F.col("n"), F.col("q"), F.col("s")
     x0 = F.when(n.isNull() | (a0 <= n), a0).otherwise(n - F.col("q_first"))

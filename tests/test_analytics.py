@@ -54,8 +54,9 @@ def test_duration_examples(spark):
 
     texts = ["90 minutes", "2 weeks", "3 mons", "12 mons", "13 mons", " 1  HOURS ", "полтора часа"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.e for r in with_duration(df, "t", "d").select(epoch_seconds(F.col("d")).alias("e")).collect()]
-    assert got == [5400, 1209600, 7776000, 31557600, 34149600, 3600, None]
+    rows = with_duration(df, "t", "d").select("t", epoch_seconds(F.col("d")).alias("e")).collect()
+    got = {r.t: r.e for r in rows}
+    assert [got[t] for t in texts] == [5400, 1209600, 7776000, 31557600, 34149600, 3600, None]
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
