@@ -23,7 +23,7 @@ from kitchen_ledger.plans import (
     reports,
     stock,
 )
-from kitchen_ledger.session import new_run_folder
+from kitchen_ledger.session import checkpoint_root, new_run_folder
 from kitchen_ledger.sources import csv_io
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset, table_path
@@ -110,10 +110,20 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_rows(load_dataset(spark, folder))
 
 
+def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the checkpoint folder.
+
+    The bad-row reasons feed one anti-join per table; storing them keeps
+    every table's split from recomputing all the checks.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint()
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Publish clean rows of every table and a quarantine table of the rest."""
     ds = load_dataset(spark, folder)
-    reasons = quality.bad_row_reasons(ds)
+    reasons = _checkpointed(spark, quality.bad_row_reasons(ds))
     tables = dict(quality.split_clean(ds, reasons))
     tables["quarantine"] = reasons
     out = publish_tables(spark, "quarantine_bad_rows", tables)
@@ -127,7 +137,8 @@ def reload_school_dataset(spark: SparkSession, folder: str) -> DataFrame:
     taken on them, and nothing is written when any table has a bad row.
     """
     ds = load_dataset(spark, folder)
-    counts = quality.rejected_counts(ds, quality.bad_row_reasons(ds)).collect()
+    reasons = _checkpointed(spark, quality.bad_row_reasons(ds))
+    counts = quality.rejected_counts(ds, reasons).collect()
     ok = all(r.rows_rejected == 0 for r in counts)
     if ok:
         publish_tables(spark, "reload_school_dataset", ds)
