@@ -18,10 +18,11 @@ ENROLMENT_SCHEMA = T.StructType(
 )
 
 
-def _run_update(df: DataFrame, root: str, checkpoint: str) -> None:
+def _run_update(df: DataFrame, root: str, checkpoint: str, keys: list[str]) -> None:
+    schema = T.StructType([f for f in df.schema.fields])
     q = (
         df.writeStream.outputMode("update")
-        .foreachBatch(change_writer(root))
+        .foreachBatch(change_writer(root, keys, schema))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -43,6 +44,7 @@ def stream_enrolment_counts(
         rows.groupBy("course_id").agg(F.count(F.lit(1)).alias("enrolments")),
         f"{work}/enrolments",
         f"{work}/checkpoints/enrolments",
+        ["course_id"],
     )
     _run_update(
         rows.dropDuplicates(["course_id", "client_id"])
@@ -50,6 +52,7 @@ def stream_enrolment_counts(
         .agg(F.count(F.lit(1)).alias("learners")),
         f"{work}/learners",
         f"{work}/checkpoints/learners",
+        ["course_id"],
     )
     enrol = read_latest(spark, f"{work}/enrolments", ["course_id"], ENROLMENT_SCHEMA[:2])
     learners = read_latest(
@@ -90,5 +93,5 @@ def stream_ingredient_spend_hourly(
         .alias("spend"),
     )
     root = f"{work}/spend"
-    _run_update(hourly, root, f"{work}/checkpoints/spend")
+    _run_update(hourly, root, f"{work}/checkpoints/spend", ["window_start"])
     return read_latest(spark, root, ["window_start"], SPEND_SCHEMA)

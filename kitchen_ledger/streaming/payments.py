@@ -129,7 +129,7 @@ def _payment_changes(root: str):
                 F.col("s.inserted_seq").isNull().alias("_deleted"),
             )
         )
-        write_changes(last, root, batch_id)
+        write_changes(last, root, batch_id, [DOC], PAYMENT_SCHEMA)
 
     return apply
 
@@ -194,7 +194,7 @@ def _member_changes(root: str, ds: dict[str, DataFrame]):
                 "last_seq",
             )
         )
-        write_changes(out, root, batch_id)
+        write_changes(out, root, batch_id, ["course_id"], COUNT_SCHEMA)
 
     return apply
 
@@ -270,18 +270,24 @@ def _anomaly_changes(root: str, reg_root: str, clock_root: str):
         ]
         names = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
         ev = ev.persist()
-        write_changes(ev.select("seq", F.explode(names).alias("anomaly")), root, batch_id)
+        write_changes(
+            ev.select("seq", F.explode(names).alias("anomaly")), root, batch_id, ["seq", "anomaly"], ANOMALY_SCHEMA
+        )
         regs = ev.groupBy("doc_registration").agg(
             (F.coalesce(F.first("live_docs"), F.lit(0)) + F.sum("delta")).cast("bigint").alias("live_docs"),
             F.max("seq").alias("last_seq"),
         )
-        write_changes(regs, reg_root, batch_id)
+        write_changes(regs, reg_root, batch_id, ["doc_registration"], _REG_SCHEMA)
         newest = ev.agg(F.max("logged_at").alias("latest"), F.max("seq").alias("last_seq"))
         row = newest.first()
         if row.last_seq is not None:
             latest = max(x for x in (row.latest, carried) if x is not None)
             write_changes(
-                spark.createDataFrame([(0, latest, row.last_seq)], _CLOCK_SCHEMA), clock_root, batch_id
+                spark.createDataFrame([(0, latest, row.last_seq)], _CLOCK_SCHEMA),
+                clock_root,
+                batch_id,
+                ["clock"],
+                _CLOCK_SCHEMA,
             )
         ev.unpersist()
 

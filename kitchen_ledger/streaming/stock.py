@@ -40,7 +40,7 @@ def _publish(opening: DataFrame, root: str):
             *KEY,
             F.col("received").alias("amount_of_equipment"),
         )
-        write_changes(kept.unionByName(new), root, batch_id)
+        write_changes(kept.unionByName(new), root, batch_id, KEY, STOCK_SCHEMA)
 
     return apply
 
