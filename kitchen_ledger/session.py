@@ -41,3 +41,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder, unique to this run, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/kitchen_ledger/{job}-{uuid.uuid4().hex}"
+
+
+def input_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files under ``folder``, from the file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def tune_for_input(
+    spark: SparkSession, folder: str, partition_bytes: int = 256 * 1024 * 1024
+) -> dict[str, str]:
+    """Size scan splits and shuffles to the input under ``folder``.
+
+    Scan splits and adaptive shuffle partitions target ``partition_bytes``;
+    the initial shuffle partition count is the input size over that target
+    (at least the default parallelism), which adaptive execution then
+    coalesces or splits at run time.  Skew-join handling stays on.
+    Returns the settings applied.
+    """
+    size = input_bytes(spark, folder)
+    parts = max(spark.sparkContext.defaultParallelism, -(-size // partition_bytes))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
