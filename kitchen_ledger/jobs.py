@@ -508,3 +508,9 @@ def nightly_school_refresh(spark: SparkSession, folder: str) -> DataFrame:
         for name in outputs
     ]
     return csv_io.union_all(counts)
+
+
+def member_count_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.member_count_drift(
+        load_dataset(spark, folder, ["payment_log", "enrolments", "courses", "studios"])
+    )
