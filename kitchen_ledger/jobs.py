@@ -514,3 +514,7 @@ def member_count_drift(spark: SparkSession, folder: str) -> DataFrame:
     return payments.member_count_drift(
         load_dataset(spark, folder, ["payment_log", "enrolments", "courses", "studios"])
     )
+
+
+def studio_lesson_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.studio_lesson_clashes(load_dataset(spark, folder, ["lessons", "courses", "studios"]))

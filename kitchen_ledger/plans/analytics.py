@@ -476,19 +476,47 @@ def instructor_double_booking(ds: Dataset) -> DataFrame:
     whose duration does not parse are left out and touching ends do not
     overlap.
     """
+    lessons = _lesson_intervals(ds["lessons"], "personnel_id")
+    pairs = overlapping_pairs(lessons, "personnel_id", "class_id", "s", "e", base=3_600_000_000)
+    overlap = F.least("a_end", "b_end") - F.col("b_start")
+    return pairs.select(
+        "personnel_id",
+        F.least("a_class_id", "b_class_id").alias("class_id_a"),
+        F.greatest("a_class_id", "b_class_id").alias("class_id_b"),
+        F.floor(overlap / 1_000_000).cast("bigint").alias("overlap_seconds"),
+    )
+
+
+def _lesson_intervals(lessons: DataFrame, *extra: str) -> DataFrame:
     secs = epoch_seconds(F.col("dur"))
     # Capped at about 2,000 years so microsecond ends cannot overflow.
     capped = F.when(secs.isNotNull(), F.least(secs, F.lit(1 << 36)))
-    lessons = with_duration(ds["lessons"], "class_duration", "dur").select(
-        "personnel_id",
+    return with_duration(lessons, "class_duration", "dur").select(
+        *extra,
         "class_id",
         _micros(F.col("start_date_time")).alias("s"),
         (_micros(F.col("start_date_time")) + capped * 1_000_000).alias("e"),
     ).where(F.col("e").isNotNull())
-    pairs = overlapping_pairs(lessons, "personnel_id", "class_id", "s", "e", base=3_600_000_000)
+
+
+def studio_lesson_clashes(ds: Dataset) -> DataFrame:
+    """Pairs of lessons held in the same studio at overlapping times.
+
+    A lesson takes place in the studio of its course; lessons of courses
+    without an existing studio, or with an unparseable duration, are left
+    out.  Intervals are as in :func:`instructor_double_booking`.
+    """
+    placed = (
+        ds["lessons"]
+        .join(ds["courses"].select("course_id", "place_id"), "course_id")
+        .join(ds["studios"].select("place_id"), "place_id")
+    )
+    pairs = overlapping_pairs(
+        _lesson_intervals(placed, "place_id"), "place_id", "class_id", "s", "e", base=3_600_000_000
+    )
     overlap = F.least("a_end", "b_end") - F.col("b_start")
     return pairs.select(
-        "personnel_id",
+        "place_id",
         F.least("a_class_id", "b_class_id").alias("class_id_a"),
         F.greatest("a_class_id", "b_class_id").alias("class_id_b"),
         F.floor(overlap / 1_000_000).cast("bigint").alias("overlap_seconds"),

@@ -30,6 +30,7 @@ SQL_JOBS = [
     "top_products_per_class",
     "course_lesson_gaps",
     "instructor_double_booking",
+    "studio_lesson_clashes",
 ]
 
 
