@@ -168,7 +168,9 @@ def instructor_schedule(ds: Dataset) -> DataFrame:
     listed under every type the instructor is timetabled for, whichever
     course it belongs to.  Only instructors with a learner of exactly the
     same full name appear, once per such namesake.  Duplicate rows stay.
-    Sorted by course name in binary order.
+    Sorted by course name in binary order.  The other columns break ties
+    so the range-partitioned sort can split one busy course name over
+    several tasks.
     """
     names = ["surname", "name", "middle_name"]
     namesakes = ds["learners"].groupBy(*names).agg(F.count(F.lit(1)).alias("namesakes"))
@@ -184,7 +186,7 @@ def instructor_schedule(ds: Dataset) -> DataFrame:
         pairs.join(lessons, "personnel_id")
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("namesakes").cast("int"))))
         .select(*names, "course_name", "class_type", "start_date_time")
-        .orderBy("course_name")
+        .orderBy("course_name", "start_date_time", *names, "class_type")
     )
 
 
