@@ -119,3 +119,84 @@ def test_bulk_placement_equals_one_by_one(spark, rows):
     outcome, _, _ = allocation.assign_studios(spark, load_dataset(spark, folder))
     got = {r.course_id: r.place_id for r in outcome.collect()}
     assert got == assign_serial(folder)
+
+
+_text = st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=12
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.one_of(st.none(), _text), _text, _text), min_size=1, max_size=6))
+def test_csv_round_trip_of_any_text(spark, names):
+    # Made-up learners with arbitrary text in their name fields.
+    from kitchen_ledger.sources import csv_io
+
+    rows = [(i, a, b, c, "+70000000000", "x@y", i) for i, (a, b, c) in enumerate(names, 1)]
+    df = spark.createDataFrame(rows, SCHEMAS["learners"])
+    path = os.path.join(tempfile.mkdtemp(prefix="kl-csvp-"), "learners")
+    csv_io.export_csv(df, path, "learners")
+    back, rejects = csv_io.ingest_csv(spark, path, "learners")
+    assert rejects.count() == 0
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+@st.composite
+def staffing_school(draw):
+    n_types = draw(st.integers(1, 5))
+    inst = []
+    for p in range(1, draw(st.integers(1, 8)) + 1):
+        skills = draw(st.one_of(st.none(), st.lists(st.integers(1, n_types), max_size=4)))
+        assigned = draw(st.lists(st.integers(1, n_types), max_size=3))
+        inst.append((p, "1", str(p), "С", "И", "О", "Теория", skills, assigned))
+    return {"instructors": inst}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(staffing_school())
+def test_distribution_invariants_on_random_staff(spark, rows):
+    from collections import Counter
+
+    folder = write_school(rows)
+    ds = load_dataset(spark, folder, ["instructors"])
+    skills = {(r.personnel_id, r.type_id) for r in allocation.skill_pairs(ds["instructors"]).collect()}
+    timetable = [(r.personnel_id, r.type_id) for r in allocation.timetable_pairs(ds["instructors"]).collect()]
+    new, _ = allocation.distribute_instructors(ds)
+    new = [(r.personnel_id, r.type_id) for r in new.collect()]
+    assert len(new) == len(set(new)) and set(new) <= skills and not set(new) & set(timetable)
+    covered = {p for p, _ in timetable} | {p for p, _ in new}
+    assert {p for p, _ in skills} <= covered
+    load = Counter(t for _, t in timetable) + Counter(t for _, t in new)
+    top = max(load.values(), default=0)
+    assert all(load[t] == top for _, t in skills - set(new) - set(timetable))
+    m0 = max(Counter(t for _, t in timetable).values(), default=1)
+    if top > m0:
+        before = {p for p, _ in timetable}
+        assert any(load[t] == top and p not in before for p, t in new)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(fulfil_school(), st.lists(st.tuples(st.integers(1, 4), st.integers(1, 4), st.integers(-1, 9)), max_size=8))
+def test_receipt_merge_conserves_totals(spark, rows, receipts):
+    from collections import Counter
+
+    base = max([m[0] for m in rows["equipment_moves"]], default=0)
+    extra = [(base + i, "receipt", t, p, None, a, None, dt.datetime(2023, 1, 3)) for i, (t, p, a) in enumerate(receipts, 1)]
+    # the first receipt is replayed once; replays must not count
+    rows = dict(rows, equipment_moves=rows["equipment_moves"] + extra + extra[:1])
+    folder = write_school(rows)
+    merged = stock.merge_stock_receipts(load_dataset(spark, folder, ["equipment_moves"])).collect()
+    first = {}
+    for m in rows["equipment_moves"]:
+        if m[1] == "stock":
+            first.setdefault((m[2], m[3]), []).append(m[5])
+    got = Counter()
+    for r in merged:
+        got[(r.equipment_type, r.place_id)] += r.amount_of_equipment
+    want = Counter()
+    for key, amounts in first.items():
+        want[key] += sum(amounts) + len(amounts) * sum(a for t, p, a in receipts if (t, p) == key)
+    for t, p, a in receipts:
+        if (t, p) not in first:
+            want[(t, p)] += a
+    assert dict(got) == dict(want)
