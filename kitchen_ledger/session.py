@@ -18,23 +18,21 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir``.  Only on a local master, where every
-    process shares one disk, an unset value is replaced by a fresh
-    temporary folder; a cluster session without the setting is an error.
+    Reads ``spark.checkpoint.dir``, else the context's checkpoint folder.
+    Only on a local master, where every process shares one disk, an unset
+    value is replaced by a fresh temporary folder; a cluster session without
+    the setting is an error.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} must name a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="kitchen-ledger-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

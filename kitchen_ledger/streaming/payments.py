@@ -329,8 +329,13 @@ END_OF_INPUT_OP = "END"
 
 
 def _as_instant(ts):
-    """The wall-clock time read as UTC, as an event-time column."""
-    return F.timestamp_micros(F.unix_micros(ts.cast("timestamp")))
+    """The wall-clock time read as UTC, as an event-time column.
+
+    Independent of the session time zone, so day windows follow the
+    logged calendar days.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
 
 
 def stream_daily_payments(

@@ -28,7 +28,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kl-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kl-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
