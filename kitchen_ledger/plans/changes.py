@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kitchen_ledger.operators.ids import dense_rank_from
 from kitchen_ledger.schema import FREE, SCHEMAS, primary_key
@@ -162,3 +163,76 @@ def rekey_courses(ds: Dataset, mapping: DataFrame) -> tuple[DataFrame, dict[str,
             )
         )
     return reduce(lambda a, b: a.unionByName(b), counts), tables
+
+
+# References that become null when their parent row goes; every other
+# reference blocks the delete.  Skill lists are part of the instructor-skill
+# key, so they block too.
+SET_NULL_REFERENCES = {("instructors", "assigned_type_ids")}
+
+
+def delete_rows(ds: Dataset, table: str, requested: DataFrame) -> tuple[DataFrame, Dataset]:
+    """Delete ``requested`` keys of ``table`` as one statement.
+
+    Every declared reference to ``table`` either blocks (the default) or is
+    set to null (timetable assignments).  Lists stored inside the deleted
+    row itself (an instructor's skills and timetable) go with it; use
+    :func:`delete_instructors` for the rule that skills block.  One blocked key rejects the whole
+    request; nothing changes then.  Returns ``(outcomes, dataset_after)``
+    with ``outcomes(key, blockers, outcome)``.
+    """
+    from kitchen_ledger.schema import FOREIGN_KEYS
+
+    key = primary_key(table)
+    req = requested.select(key).distinct()
+    restrict: dict[str, DataFrame] = {}
+    nulling = []
+    for child, col, parent, parent_col in FOREIGN_KEYS:
+        if parent != table or child not in ds:
+            continue
+        is_list = isinstance(SCHEMAS[child][col].dataType, T.ArrayType)
+        if (child, col) in SET_NULL_REFERENCES:
+            nulling.append((child, col))
+            continue
+        refs = ds[child].select((F.explode(col) if is_list else F.col(col)).alias(key))
+        name = child if child not in restrict else f"{child}.{col}"
+        restrict[name] = refs if name not in restrict else restrict[name].unionByName(refs)
+    if restrict:
+        outcomes, parent_after = delete_with_restrict(ds[table], key, req, restrict)
+    else:
+        outcomes = req.select(key, F.array().cast("array<string>").alias("blockers"), F.lit("deleted").alias("outcome"))
+        parent_after = ds[table].join(req, key, "left_anti")
+    gone = outcomes.where(F.col("outcome") == "deleted").select(key)
+    after = dict(ds, **{table: parent_after})
+    for child, col in nulling:
+        after[child] = _null_list_elements(ds[child], col, gone.select(F.col(key).alias("__v")))
+    return outcomes, after
+
+
+def _null_list_elements(df: DataFrame, col: str, gone: DataFrame) -> DataFrame:
+    """``df`` with elements of list ``col`` found in ``gone(__v)`` set to null.
+
+    Lists are taken apart with their positions, matched against ``gone``
+    with a join and put back together per row, so no set of keys is
+    gathered in one place.
+    """
+    pk = df.columns[0]
+    parts = df.select(pk, F.posexplode(col).alias("__pos", "__v"))
+    marked = parts.join(gone.withColumn("__gone", F.lit(True)), "__v", "left")
+    rebuilt = marked.groupBy(pk).agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct("__pos", F.when(F.col("__gone").isNull(), F.col("__v")).alias("__value"))
+            )
+        ).alias("__parts")
+    )
+    return (
+        df.join(rebuilt, pk, "left")
+        .withColumn(
+            col,
+            F.when(F.col("__parts").isNull(), F.col(col)).otherwise(
+                F.transform("__parts", lambda x: x["__value"])
+            ),
+        )
+        .select(*df.columns)
+    )

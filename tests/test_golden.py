@@ -198,3 +198,33 @@ def test_rekey_course_one(spark):
     got = {r.table_name: r.rows_changed for r in counts.collect()}
     assert got == {"courses": 1, "lessons": 2, "enrolments": 4, "certificates": 4}
     assert sorted(r.course_id for r in tables["lessons"].collect()) == [3, 10, 10]
+
+
+def test_generic_delete_rules(spark):
+    ds = dataset(spark)
+
+    def req(name, *ids):
+        return spark.createDataFrame([(i,) for i in ids], f"{name} long")
+
+    out, after = changes.delete_rows(ds, "studios", req("place_id", 1))
+    assert _set(out, "place_id", "outcome") == [(1, "blocked")] and after["studios"].count() == 5
+    out, after = changes.delete_rows(ds, "studios", req("place_id", 4, 5))
+    assert _set(out, "place_id", "outcome") == [(4, "rejected"), (5, "blocked")]
+    out, after = changes.delete_rows(ds, "studios", req("place_id", 4))
+    assert _set(out, "place_id", "outcome") == [(4, "deleted")] and after["studios"].count() == 4
+    out, _ = changes.delete_rows(ds, "instructors", req("personnel_id", 1))
+    assert [(tuple(r.blockers), r.outcome) for r in out.collect()] == [(("lessons",), "blocked")]
+    out, after = changes.delete_rows(ds, "instructors", req("personnel_id", 3))
+    assert _set(out, "personnel_id", "outcome") == [(3, "deleted")] and after["instructors"].count() == 2
+
+
+def test_deleting_a_course_type_empties_its_timetable_slots(spark):
+    rows = golden_rows()
+    rows["courses"] = [c for c in rows["courses"] if c[1] != 2]
+    rows["lessons"] = [l for l in rows["lessons"] if l[1] != 3]
+    rows["instructors"] = [r[:7] + ([1],) + r[8:] for r in rows["instructors"]]
+    ds = dataset(spark, rows)
+    req = spark.createDataFrame([(2,)], "type_id long")
+    out, after = changes.delete_rows(ds, "course_types", req)
+    assert _set(out, "type_id", "outcome") == [(2, "deleted")]
+    assert {r.personnel_id: r.assigned_type_ids for r in after["instructors"].collect()} == {1: [1], 2: [None], 3: []}
