@@ -236,3 +236,64 @@ def _null_list_elements(df: DataFrame, col: str, gone: DataFrame) -> DataFrame:
         )
         .select(*df.columns)
     )
+
+
+def _map_list_elements(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
+    """``df`` with elements of list ``col`` replaced through ``mapping(old, new)``."""
+    pk = df.columns[0]
+    parts = df.select(pk, F.posexplode(col).alias("__pos", "__v"))
+    mapped = parts.join(mapping.withColumnRenamed("old", "__v"), "__v", "left")
+    rebuilt = mapped.groupBy(pk).agg(
+        F.array_sort(
+            F.collect_list(F.struct("__pos", F.coalesce(F.col("new"), F.col("__v")).alias("__value")))
+        ).alias("__parts")
+    )
+    return (
+        df.join(rebuilt, pk, "left")
+        .withColumn(
+            col,
+            F.when(F.col("__parts").isNull(), F.col(col)).otherwise(
+                F.transform("__parts", lambda x: x["__value"])
+            ),
+        )
+        .select(*df.columns)
+    )
+
+
+def rekey(ds: Dataset, table: str, mapping: DataFrame) -> tuple[DataFrame, Dataset]:
+    """Change keys of ``table`` by ``mapping(old, new)``, cascading to every reference.
+
+    Only keys present in ``table`` change.  Returns ``(counts, dataset_after)``
+    with ``rows_changed`` per (table, column), lists counting rows with a
+    changed element.
+    """
+    from kitchen_ledger.schema import FOREIGN_KEYS
+
+    key = primary_key(table)
+    valid = mapping.join(ds[table].select(F.col(key).alias("old")), "old", "left_semi").select("old", "new")
+    targets = [(table, key)] + [
+        (child, col) for child, col, parent, _ in FOREIGN_KEYS if parent == table and child in ds
+    ]
+    after = dict(ds)
+    counts = []
+    for child, col in targets:
+        df = after[child]
+        if isinstance(SCHEMAS[child][col].dataType, T.ArrayType):
+            new_df = _map_list_elements(df, col, valid)
+            changed = (
+                df.select(df.columns[0], F.explode(col).alias("old"))
+                .join(valid, "old", "left_semi")
+                .select(df.columns[0])
+                .distinct()
+            )
+        else:
+            joined = df.join(valid, df[col] == valid["old"], "left")
+            new_df = joined.withColumn(col, F.coalesce(F.col("new"), F.col(col))).select(*df.columns)
+            changed = joined.where(F.col("new").isNotNull())
+        after[child] = new_df
+        counts.append(
+            changed.agg(F.count(F.lit(1)).alias("rows_changed")).select(
+                F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "rows_changed"
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), counts), after

@@ -228,3 +228,26 @@ def test_deleting_a_course_type_empties_its_timetable_slots(spark):
     out, after = changes.delete_rows(ds, "course_types", req)
     assert _set(out, "type_id", "outcome") == [(2, "deleted")]
     assert {r.personnel_id: r.assigned_type_ids for r in after["instructors"].collect()} == {1: [1], 2: [None], 3: []}
+
+
+def test_generic_rekey_of_course_types_reaches_lists(spark):
+    ds = dataset(spark)
+    mapping = spark.createDataFrame([(1, 100), (9, 900)], "old long, new long")
+    counts, after = changes.rekey(ds, "course_types", mapping)
+    got = {(r.table_name, r.column_name): r.rows_changed for r in counts.collect()}
+    assert got == {
+        ("course_types", "type_id"): 1,
+        ("courses", "type_id"): 1,
+        ("instructors", "skill_type_ids"): 3,
+        ("instructors", "assigned_type_ids"): 1,
+    }
+    inst = {r.personnel_id: (r.skill_type_ids, r.assigned_type_ids) for r in after["instructors"].collect()}
+    assert inst == {1: ([100], [100]), 2: ([100, 2], [2]), 3: ([100, 2, 3], [])}
+
+
+def test_generic_rekey_of_courses_matches_the_course_job(spark):
+    ds = dataset(spark)
+    mapping = spark.createDataFrame([(1, 10)], "old long, new long")
+    counts, _ = changes.rekey(ds, "courses", mapping)
+    got = {r.table_name: r.rows_changed for r in counts.collect()}
+    assert got == {"courses": 1, "lessons": 2, "enrolments": 4, "certificates": 4}
