@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitchen_ledger.operators.ids import dense_rank_from
-from kitchen_ledger.schema import FREE, SCHEMAS, primary_key
+from kitchen_ledger.schema import FOREIGN_KEYS, FREE, SCHEMAS, primary_key
 
 Dataset = dict[str, DataFrame]
 
@@ -181,8 +181,6 @@ def delete_rows(ds: Dataset, table: str, requested: DataFrame) -> tuple[DataFram
     request; nothing changes then.  Returns ``(outcomes, dataset_after)``
     with ``outcomes(key, blockers, outcome)``.
     """
-    from kitchen_ledger.schema import FOREIGN_KEYS
-
     key = primary_key(table)
     req = requested.select(key).distinct()
     restrict: dict[str, DataFrame] = {}
@@ -267,8 +265,6 @@ def rekey(ds: Dataset, table: str, mapping: DataFrame) -> tuple[DataFrame, Datas
     with ``rows_changed`` per (table, column), lists counting rows with a
     changed element.
     """
-    from kitchen_ledger.schema import FOREIGN_KEYS
-
     key = primary_key(table)
     valid = mapping.join(ds[table].select(F.col(key).alias("old")), "old", "left_semi").select("old", "new")
     targets = [(table, key)] + [
