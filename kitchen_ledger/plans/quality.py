@@ -42,7 +42,7 @@ def row_key(table: str) -> Column:
     return F.col(primary_key(table)).cast("string")
 
 
-def _checks(table: str) -> list[tuple[str, Column]]:
+def _rule_checks(table: str) -> list[tuple[str, Column]]:
     """``(rule, broken)`` pairs for one table; a null ``broken`` passes."""
     checks: list[tuple[str, Column]] = []
     for t, col, bound in RANGE_RULES:
@@ -70,7 +70,7 @@ def table_violations(df: DataFrame, table: str) -> DataFrame:
     for t, col, _ in DURATION_RULES:
         if t == table:
             df = with_duration(df, col, f"__dur_{col}")
-    checks = _checks(table)
+    checks = _rule_checks(table)
     if not checks:
         return df.sparkSession.createDataFrame([], "table_name string, row_key string, rule string")
     failed = F.array_compact(
@@ -83,7 +83,7 @@ def table_violations(df: DataFrame, table: str) -> DataFrame:
 
 def rule_violations(ds: Dataset) -> DataFrame:
     """Every distinct ``(table_name, row_key, rule)`` broken in the dataset."""
-    frames = [table_violations(ds[t], t) for t in TABLE_NAMES if t in ds and _checks(t)]
+    frames = [table_violations(ds[t], t) for t in TABLE_NAMES if t in ds and _rule_checks(t)]
     return _union_all(frames).distinct()
 
 
