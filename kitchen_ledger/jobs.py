@@ -23,7 +23,7 @@ from kitchen_ledger.plans import (
     reports,
     stock,
 )
-from kitchen_ledger.session import checkpoint_root, new_run_folder
+from kitchen_ledger.session import checkpointed, new_run_folder
 from kitchen_ledger.sources import csv_io
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset, table_path
@@ -116,8 +116,7 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     The bad-row reasons feed one anti-join per table; storing them keeps
     every table's split from recomputing all the checks.
     """
-    checkpoint_root(spark)
-    return df.checkpoint()
+    return checkpointed(df)
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:

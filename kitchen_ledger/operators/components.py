@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchen_ledger.session import checkpoint_root
+from kitchen_ledger.session import checkpointed
 
 
 def min_label_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -23,9 +23,8 @@ def min_label_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     ``label`` is the smallest record id of the record's component.  Raises
     when ``max_rounds`` pass without reaching the fixed point.
     """
-    checkpoint_root(links.sparkSession)
-    links = links.select("record", "key").distinct().checkpoint()
-    labels = links.select("record").distinct().withColumn("label", F.col("record")).checkpoint()
+    links = checkpointed(links.select("record", "key").distinct())
+    labels = checkpointed(links.select("record").distinct().withColumn("label", F.col("record")))
     for _ in range(max_rounds):
         key_label = links.join(labels, "record").groupBy("key").agg(F.min("label").alias("kl"))
         new = (
@@ -34,8 +33,8 @@ def min_label_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
             .agg(F.min("kl").alias("kl"))
             .join(labels, "record")
             .select("record", F.least("label", "kl").alias("label"))
-            .checkpoint()
         )
+        new = checkpointed(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "record").where(
             F.col("label") != F.col("old")
         )

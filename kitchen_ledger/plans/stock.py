@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchen_ledger.operators.scan import running, seq_bucket
-from kitchen_ledger.session import checkpoint_root
+from kitchen_ledger.session import checkpointed
 
 Dataset = dict[str, DataFrame]
 
@@ -98,7 +98,6 @@ def fulfil_orders(ds: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
     matched = orders.groupBy("equipment_type", "class_id", "place_id").agg(
         F.sum("amount_of_equipment").cast("bigint").alias("q")
     )
-    checkpoint_root(moves.sparkSession)
     # Three outputs are derived from the judged requests; checkpointing them
     # once keeps each output from recomputing the whole plan.
     req = (
@@ -106,7 +105,8 @@ def fulfil_orders(ds: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
         .join(need, "equipment_type", "left")
         .join(first_stock, KEY, "left")
         .join(matched, ["equipment_type", "class_id", "place_id"], "left")
-    ).checkpoint()
+    )
+    req = checkpointed(req)
     placed = F.col("place_id").isNotNull()
     has_stock = F.col("a0").isNotNull()
     eff = placed & has_stock & F.col("q").isNotNull()
@@ -145,10 +145,8 @@ def fulfil_orders(ds: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
         .otherwise(s_before + F.least(x0, F.col("m_before")))
     )
     x_after = F.when(n.isNull(), a0 + s).otherwise(s + F.least(x0, F.col("m")))
-    seq_rows = (
-        seq_rows.withColumn("x_before", x_before)
-        .withColumn("x_after", F.when(F.col("eff"), x_after))
-        .checkpoint()
+    seq_rows = checkpointed(
+        seq_rows.withColumn("x_before", x_before).withColumn("x_after", F.when(F.col("eff"), x_after))
     )
     outcome = (
         F.when(~F.col("eff"), F.lit("no_orders"))

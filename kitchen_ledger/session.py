@@ -73,3 +73,17 @@ def tune_for_input(
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings
+
+
+def checkpointed(df):
+    """``df`` written under the checkpoint folder, with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so computing and
+    saving them take one pass instead of two.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
