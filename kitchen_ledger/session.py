@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -75,6 +75,17 @@ def tune_for_input(
     return settings
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared checkpoint root and read back.
+
+    Cuts the lineage like a checkpoint, but later reads prune columns and push
+    filters down, and the rows survive the loss of any executor.
+    """
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def checkpointed(df):
     """``df`` written under the checkpoint folder, with its lineage cut.
 

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kitchen_ledger.operators.components import min_label_components
 from kitchen_ledger.operators.ids import dense_rank_from
 from kitchen_ledger.operators.intervals import overlapping_pairs
 from kitchen_ledger.operators.scan import previous_row, running, seq_bucket
@@ -65,3 +66,24 @@ def test_dense_keys_are_consecutive_in_order(spark):
     df = spark.createDataFrame([(i * 7 % 101,) for i in range(101)], "x long").repartition(5)
     got = dense_rank_from(df, ["x"], "id", F.lit(1000)).collect()
     assert sorted((r.x, r.id) for r in got) == [(x, 1001 + x) for x in range(101)]
+
+
+def test_numbers_stay_consecutive_over_many_rows_with_a_payload(spark):
+    n = 2_000_000
+    df = spark.range(n).select(
+        (F.xxhash64("id") % 1000).alias("x"), F.concat(F.lit("payload "), F.sha2(F.col("id").cast("string"), 256)).alias("p")
+    )
+    got = dense_rank_from(df, ["x"], "id", F.lit(0)).agg(
+        F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")
+    )
+    assert tuple(got.first()) == (n, n, 1, n)
+
+
+def test_a_long_chain_settles_into_one_component(spark):
+    # record i shares key i with record i + 1; ids are scattered along the chain
+    n = 1500
+    place = lambda i: (i * 7919) % 10007
+    rows = [(place(i), k) for i in range(n) for k in (i, i + 1)] + [(20000, -1)]
+    got = dict(min_label_components(spark.createDataFrame(rows, "record long, key long")).collect())
+    assert len(got) == n + 1 and got.pop(20000) == 20000
+    assert set(got.values()) == {min(place(i) for i in range(n))}
