@@ -201,14 +201,11 @@ def mix(
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: rows of ``documents`` as often as the mix takes them."""
-    size, copy = spare(docs, "words", "copy")
-    plain = [c for c in docs.columns if c.lower() not in ("copies", "source_size", "target")]
-    mixed = mix(docs.withColumn(size, word_count(F.col("text"))), size, ["doc_id", "text"])
-    return (
-        mixed.where("copies > 0")
-        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*plain)
-    )
+    # a generated column is computed once, a plain expression again wherever the plan uses it
+    size = F.explode(F.array(word_count(F.col("text"))))
+    rows = docs.select(F.struct("*").alias("row"), "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("id"))
+    mixed = mix(rows, "size", ["id"]).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

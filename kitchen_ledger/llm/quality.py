@@ -10,7 +10,6 @@ distance is that of Jensen and Shannon, from 0 (equal) to 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -45,8 +44,8 @@ LEAST_JUDGED_WORDS = 50
 LEAST_SHARE = 0.001
 
 _MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " classes array<long>, common array<long>"
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "classes array<long>, common array<long>"
 )
 _SPACES = " \t\n\r\v\f"
 
@@ -113,11 +112,8 @@ def _repeated(windows: np.ndarray) -> int:
     return int(words.sum())
 
 
-def _measured(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "classes", "common"]
-    for frame in frames:
-        found = pd.DataFrame([measures(t) for t in frame.pop("text")], columns=names, index=frame.index)
-        yield pd.concat([frame, found], axis=1)
+def _measured(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([measures(t) for t in texts], columns=[part.split()[0] for part in _MEASURES.split(", ")])
 
 
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -175,7 +171,7 @@ def _distances(known: list[Reference]):
 def typical_references(measured: DataFrame) -> list[Reference]:
     """References from the half of each language's documents nearest to the sum of all,
     so that junk doesn't shift what it is compared with."""
-    far = measured.where("n_words > 0").withColumn("far", _distances(references(measured))["of_classes"])
+    far = measured.where("n_words > 0").select("lang", "n_words", "classes", "common").withColumn("far", _distances(references(measured))["of_classes"])
     far = written(far, "quality")
     middle = far.groupBy("lang").agg(F.percentile_approx("far", 0.5).alias("middle"))
     return references(far.join(middle, "lang").where(F.col("far") <= F.col("middle")))
@@ -189,9 +185,10 @@ def judged(docs: DataFrame, keys: list[str], lang: str = "lang") -> DataFrame:
     words.  Distances are null where the corpus has no language to compare with,
     and such documents are kept on the plain rules alone.
     """
-    rows = docs.select(*keys, F.col(lang).cast("string").alias("lang"), "text")
-    kept = ", ".join(f"`{c}` {kind}" for c, kind in rows.drop("text").dtypes)
-    measured = written(rows.mapInPandas(_measured, f"{kept}, {_MEASURES}"), "quality")
+    found = F.pandas_udf(_measured, _MEASURES)("text").alias("found")
+    measured = written(
+        docs.select(*keys, F.col(lang).cast("string").alias("lang"), found).select(*keys, "lang", "found.*"), "quality"
+    )
     far = _distances(typical_references(measured))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     unlike = (F.col("n_words") >= LEAST_JUDGED_WORDS) & (
@@ -207,6 +204,12 @@ def judged(docs: DataFrame, keys: list[str], lang: str = "lang") -> DataFrame:
     )
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text passes, with their columns unchanged."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("lang"), F.col("text"))
+    return judged(rows, ["row"]).where("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return judged(table(spark, folder, "documents"), ["doc_id"])
