@@ -79,31 +79,26 @@ def parse_duration(text: Column) -> Column:
     return _assemble(n, unit)
 
 
-def parse_texts(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """``df`` with ``out`` holding the parsed struct of ``text_col``.
-
-    The clean-up, the split into number and unit, and the assembly are
-    separate projections, so each regular expression runs once per row.
-    """
-    norm, num, unit = f"__{out}_norm", f"__{out}_n", f"__{out}_unit"
-    df = df.withColumn(norm, normalized_duration_text(F.col(text_col)))
-    n, u = _parts(F.col(norm))
-    df = df.withColumn(num, n).withColumn(unit, u)
-    return df.withColumn(out, _assemble(F.col(num), F.col(unit))).drop(norm, num, unit)
+def _once(value: Column) -> Column:
+    """``value`` as a generated column: computed once per row, where a plain
+    expression would be copied into every filter and column that uses it."""
+    return F.explode(F.array(value))
 
 
 def with_duration(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """``df`` with ``out`` holding the parsed struct of ``text_col``.
 
-    Duration texts repeat heavily, so each distinct text is parsed once and
-    the result is joined back on the text; the lookup table is as small as
-    the variety of texts and is broadcast when its size allows.  A null text
-    gives a null struct.
+    A null text gives a null struct.
     """
-    key = f"__{out}_text"
-    texts = df.select(F.col(text_col).alias(key)).where(F.col(key).isNotNull()).distinct()
-    parsed = parse_texts(texts, key, out)
-    return df.join(parsed, df[text_col] == parsed[key], "left").drop(key)
+    norm, parts = f"__{out}_norm", f"__{out}_parts"
+    n, unit = _parts(F.col(norm))
+    parsed = _assemble(F.col(f"{parts}.n"), F.col(f"{parts}.unit"))
+    return (
+        df.withColumn(norm, _once(normalized_duration_text(F.col(text_col))))
+        .withColumn(parts, _once(F.struct(n.alias("n"), unit.alias("unit"))))
+        .withColumn(out, _once(F.when(F.col(norm).isNotNull(), parsed)))
+        .drop(norm, parts)
+    )
 
 
 def epoch_seconds(d: Column) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from kitchen_ledger.functions.durations import (
     compare_seconds,
     epoch_seconds,
-    parse_texts,
     with_duration,
 )
 from kitchen_ledger.functions.text import email_key, name_key, phone_key, strip_outer_space
@@ -58,7 +57,7 @@ def duration_values(ds: Dataset) -> DataFrame:
     d = F.col("d")
     distinct = texts.where(F.col("duration_text").isNotNull()).distinct()
     return (
-        parse_texts(distinct, "duration_text", "d")
+        with_duration(distinct, "duration_text", "d")
         .select(
             "duration_text",
             d["parsed"].alias("parsed"),
@@ -476,27 +475,33 @@ def instructor_double_booking(ds: Dataset) -> DataFrame:
     whose duration does not parse are left out and touching ends do not
     overlap.
     """
-    lessons = _lesson_intervals(ds["lessons"], "personnel_id")
-    pairs = overlapping_pairs(lessons, "personnel_id", "class_id", "s", "e", base=3_600_000_000)
-    overlap = F.least("a_end", "b_end") - F.col("b_start")
-    return pairs.select(
-        "personnel_id",
-        F.least("a_class_id", "b_class_id").alias("class_id_a"),
-        F.greatest("a_class_id", "b_class_id").alias("class_id_b"),
-        F.floor(overlap / 1_000_000).cast("bigint").alias("overlap_seconds"),
-    )
+    return _overlaps(ds["lessons"], "personnel_id")
+
 
+#: No lesson starts this many seconds (139,000 years) after another, so a longer one
+#: ends there when overlaps are looked up.
+_LONGEST_SEARCHED = 1 << 42
 
-def _lesson_intervals(lessons: DataFrame, *extra: str) -> DataFrame:
+
+def _overlaps(lessons: DataFrame, key: str) -> DataFrame:
+    """Overlapping lessons of one ``key`` with the length of their intersection."""
     secs = epoch_seconds(F.col("dur"))
-    # Capped at about 2,000 years so microsecond ends cannot overflow.
-    capped = F.when(secs.isNotNull(), F.least(secs, F.lit(1 << 36)))
-    return with_duration(lessons, "class_duration", "dur").select(
-        *extra,
-        "class_id",
-        _micros(F.col("start_date_time")).alias("s"),
-        (_micros(F.col("start_date_time")) + capped * 1_000_000).alias("e"),
-    ).where(F.col("e").isNotNull())
+    spans = (
+        with_duration(lessons, "class_duration", "dur")
+        .select(key, F.struct("class_id", secs.alias("secs")).alias("lesson"), _micros(F.col("start_date_time")).alias("s"))
+        .where(F.col("lesson.secs").isNotNull() & F.col("s").isNotNull())
+        .withColumn("e", F.col("s") + F.least("lesson.secs", F.lit(_LONGEST_SEARCHED)) * 1_000_000)
+    )
+    pairs = overlapping_pairs(spans, key, "lesson", "s", "e", base=3_600_000_000)
+    # whole seconds from the later start to either end
+    earlier_by = F.col("a_start") - F.col("b_start")
+    first_end = F.floor(earlier_by / 1_000_000).cast("bigint") + F.col("a_lesson.secs")
+    return pairs.select(
+        key,
+        F.least("a_lesson.class_id", "b_lesson.class_id").alias("class_id_a"),
+        F.greatest("a_lesson.class_id", "b_lesson.class_id").alias("class_id_b"),
+        F.least(first_end, "b_lesson.secs").alias("overlap_seconds"),
+    )
 
 
 def studio_lesson_clashes(ds: Dataset) -> DataFrame:
@@ -511,16 +516,7 @@ def studio_lesson_clashes(ds: Dataset) -> DataFrame:
         .join(ds["courses"].select("course_id", "place_id"), "course_id")
         .join(ds["studios"].select("place_id"), "place_id")
     )
-    pairs = overlapping_pairs(
-        _lesson_intervals(placed, "place_id"), "place_id", "class_id", "s", "e", base=3_600_000_000
-    )
-    overlap = F.least("a_end", "b_end") - F.col("b_start")
-    return pairs.select(
-        "place_id",
-        F.least("a_class_id", "b_class_id").alias("class_id_a"),
-        F.greatest("a_class_id", "b_class_id").alias("class_id_b"),
-        F.floor(overlap / 1_000_000).cast("bigint").alias("overlap_seconds"),
-    )
+    return _overlaps(placed, "place_id")
 
 
 # Estimates ---------------------------------------------------------------------

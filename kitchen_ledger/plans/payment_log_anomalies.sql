@@ -19,11 +19,11 @@ with ev as (
   select *,
          coalesce(sum(delta) over (partition by reg order by seq
                                    rows between unbounded preceding and 1 preceding), 0)
-           - case when live_before then 1 else 0 end as others
+           as live
   from d
 )
 select seq, 'replay' as anomaly, copies as count from r where copies > 1
 union all select seq, 'late', copies from r where logged_at < earlier_max
 union all select seq, 'unknown_delete', copies from r where op = 'DELETE' and not live_before
-union all select seq, 'second_document', copies from r where op = 'INSERT' and others > 0
+union all select seq, 'second_document', copies from r where op = 'INSERT' and live > 0
 union all select seq, 'duplicate_insert', copies from r where op = 'INSERT' and live_before

@@ -112,9 +112,9 @@ def duplicate_keys(ds: Dataset) -> DataFrame:
         frames.append(
             ds[table]
             .where(present)
-            .groupBy(key.alias("key_value"))
+            .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key_value", "n")
+            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key.alias("key_value"), "n")
         )
     return _union_all(frames).where(F.col("n") > 1)
 
@@ -150,14 +150,21 @@ def bad_row_reasons(ds: Dataset) -> DataFrame:
         .where(F.col("rule") == "primary")
         .select("table_name", F.col("key_value").alias("row_key"), F.lit("primary").alias("reason"))
     )
-    orphans = orphan_rows(ds).select(
+    return rules.unionByName(dup).unionByName(_orphan_reasons(ds)).groupBy("table_name", "row_key").agg(
+        F.array_sort(F.collect_set("reason")).alias("reasons")
+    )
+
+
+def _orphan_reasons(ds: Dataset) -> DataFrame:
+    return orphan_rows(ds).select(
         "table_name", "row_key", F.concat(F.lit("orphan:"), F.col("column_name")).alias("reason")
     )
-    return (
-        rules.unionByName(dup)
-        .unionByName(orphans)
-        .groupBy("table_name", "row_key")
-        .agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
+
+
+def orphan_row_reasons(ds: Dataset) -> DataFrame:
+    """``(table_name, row_key, reasons)`` for every row with a reference to no parent."""
+    return _orphan_reasons(ds).groupBy("table_name", "row_key").agg(
+        F.array_sort(F.collect_set("reason")).alias("reasons")
     )
 
 

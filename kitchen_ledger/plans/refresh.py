@@ -3,7 +3,8 @@
 Steps, each a plan over the output of the one before:
 
 1. quarantine rows that break a rule, repeat a primary key or reference a
-   missing parent, and continue with the clean rows;
+   missing parent, then those that reference a quarantined row, and continue
+   with the clean rows;
 2. apply the payment log: the current payment table and refreshed member
    counts;
 3. merge equipment receipts into stock, then fulfil pending orders against
@@ -21,6 +22,7 @@ in place.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,13 @@ def nightly_refresh(spark: SparkSession, ds: Dataset, stage: Stage) -> dict[str,
     """All tables and reports of one night, ready to publish together."""
     reasons = stage("quarantine", {"quarantine": quality.bad_row_reasons(ds)})["quarantine"]
     clean = stage("clean", quality.split_clean(ds, reasons))
+    # a quarantined parent leaves new orphans behind, which have to go too
+    for step in count(1):
+        orphans = stage(f"orphans_{step}", {"quarantine": quality.orphan_row_reasons(clean)})["quarantine"]
+        if orphans.isEmpty():
+            break
+        reasons = reasons.unionByName(orphans)
+        clean = stage(f"clean_{step}", quality.split_clean(clean, orphans))
 
     current = payments.current_payments(clean)
     member_outcomes, courses = payments.refresh_member_counts(clean)

@@ -154,13 +154,6 @@ def course_profit(ds: Dataset) -> DataFrame:
     return course_profit_from_costs(ds, course_costs_of(lesson_costs(ds)))
 
 
-def timetable_pairs(instructors: DataFrame) -> DataFrame:
-    """``(personnel_id, type_id)`` per element of ``assigned_type_ids``."""
-    return instructors.select(
-        "personnel_id", F.explode("assigned_type_ids").alias("type_id")
-    )
-
-
 def instructor_schedule(ds: Dataset) -> DataFrame:
     """Instructors' lessons under each of their timetabled course types.
 

@@ -84,7 +84,10 @@ def stream_ingredient_spend_hourly(
     orders = read_stream(spark, path, "ingredient_orders", max_files).where(
         F.col("order_time").isNotNull()
     )
-    hourly = orders.groupBy(F.date_trunc("hour", F.col("order_time")).alias("window_start")).agg(
+    hourly = orders.groupBy(F.expr(
+        # zone-free, unlike date_trunc
+        "make_timestamp_ntz(year(order_time), month(order_time), day(order_time), hour(order_time), 0, 0)"
+    ).alias("window_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(
             F.col("product_quantity") * F.col("average_purchase_price") + F.col("cost_of_delivery")

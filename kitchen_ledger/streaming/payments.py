@@ -100,9 +100,11 @@ def _run(histories: DataFrame, handler, checkpoint: str) -> None:
     run_to_end(q)
 
 
-def _state_of(spark: SparkSession, root: str, keys: list[str], schema: T.StructType, touched: DataFrame) -> DataFrame:
-    """Latest state rows of the touched keys."""
-    return read_latest(spark, root, keys, schema).join(touched, keys, "left_semi")
+def _state_of(
+    spark: SparkSession, root: str, keys: list[str], schema: T.StructType, touched: DataFrame, batch_id: int
+) -> DataFrame:
+    """State rows of the touched keys as they were before the batch."""
+    return read_latest(spark, root, keys, schema, batch_id).join(touched, keys, "left_semi")
 
 
 # Current payments --------------------------------------------------------------
@@ -164,7 +166,7 @@ def _member_changes(root: str, ds: dict[str, DataFrame]):
         spark = batch.sparkSession
         events = document_events(batch).join(regs, "doc_registration").join(courses, "course_id")
         touched = events.select("course_id").distinct()
-        state = _state_of(spark, root, ["course_id"], COUNT_SCHEMA, touched)
+        state = _state_of(spark, root, ["course_id"], COUNT_SCHEMA, touched, batch_id)
         fresh = (
             events.join(state, "course_id", "left")
             .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
@@ -246,26 +248,25 @@ _CLOCK_SCHEMA = T.StructType(
 def _anomaly_changes(root: str, reg_root: str, clock_root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clock = read_latest(spark, clock_root, ["clock"], _CLOCK_SCHEMA).first()
+        clock = read_latest(spark, clock_root, ["clock"], _CLOCK_SCHEMA, batch_id).first()
         carried, clock_seq = (clock.latest, clock.last_seq) if clock else (None, None)
         events = document_events(batch)
         if clock_seq is not None:
             events = events.where(F.col("seq") > F.lit(clock_seq))
         touched = events.select("doc_registration").distinct()
-        state = _state_of(spark, reg_root, ["doc_registration"], _REG_SCHEMA, touched)
+        state = _state_of(spark, reg_root, ["doc_registration"], _REG_SCHEMA, touched, batch_id)
         ev = events.join(state.withColumnRenamed("last_seq", "reg_seq"), "doc_registration", "left")
         bucket = seq_bucket(F.col("seq"))
         ev = running(ev, ["doc_registration"], ["seq"], bucket, {"before": ("sum", "delta")}, inclusive=False)
         ev = running(ev, [], ["seq"], bucket, {"earlier": ("max", "logged_at")}, inclusive=False)
         live = F.coalesce(F.col("live_docs"), F.lit(0)) + F.coalesce(F.col("before"), F.lit(0))
-        others = live - F.when(F.col("live_before"), 1).otherwise(0)
         earlier = F.col("earlier")
         if carried is not None:
             earlier = F.greatest(earlier, F.lit(carried).cast("timestamp_ntz"))
         checks = [
             ("late", F.coalesce(F.col("logged_at") < earlier, F.lit(False))),
             ("unknown_delete", (F.col("op") == "DELETE") & ~F.col("live_before")),
-            ("second_document", (F.col("op") == "INSERT") & (others > 0)),
+            ("second_document", (F.col("op") == "INSERT") & (live > 0)),
             ("duplicate_insert", (F.col("op") == "INSERT") & F.col("live_before")),
         ]
         names = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))

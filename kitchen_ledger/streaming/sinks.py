@@ -43,7 +43,7 @@ def write_changes(
         "overwrite"
     ).parquet(f"{root}/_commits/c{batch_id}")
     if keys is not None and schema is not None and batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        snapshot = read_latest(df.sparkSession, root, keys, schema)
+        snapshot = read_latest(df.sparkSession, root, keys, schema, batch_id + 1)
         snapshot.write.mode("overwrite").parquet(f"{root}/_snapshots/s{batch_id}/rows")
         df.sparkSession.createDataFrame([(batch_id,)], "committed bigint").write.mode(
             "overwrite"
@@ -74,17 +74,26 @@ def _committed(spark: SparkSession, root: str, markers: str = "_commits") -> lis
 
 
 def read_latest(
-    spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    before: int | None = None,
 ) -> DataFrame:
     """The current rows: per key, the rows of the latest batch touching it.
 
     Keys whose latest rows carry ``_deleted`` are left out.  ``schema``
-    lists the value columns (keys included) returned.
+    lists the value columns (keys included) returned.  With ``before`` only
+    batches under that id count: a batch that carries state forward passes its
+    own id, so that running it again after a crash starts from the same rows.
     """
-    done = _committed(spark, root)
+    done = [b for b in _committed(spark, root) if before is None or b < before]
     if not done:
         return spark.createDataFrame([], schema)
-    snapshots = [s for s in _committed(spark, root, "_snapshots") if s in done]
+    # the newest batch's own snapshot may be the one that is being written again
+    snapshots = [
+        s for s in _committed(spark, root, "_snapshots") if s in done and (before is None or s < before - 1)
+    ]
     start = max(snapshots) if snapshots else None
     stored = T.StructType(
         [*schema.fields, T.StructField(DELETED, T.BooleanType()), T.StructField("batch_id", T.LongType())]

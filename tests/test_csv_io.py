@@ -66,3 +66,17 @@ def test_untypable_rows_are_rejected(spark):
 def test_round_trip_of_every_table(spark, sf001):
     for r in jobs.csv_round_trip(spark, sf001).collect():
         assert r.rows_back == r.rows_in and r.rows_rejected == 0 and r.mismatched == 0, r
+
+
+def test_times_that_a_zone_skips_survive(spark):
+    skipped = dt.datetime(2023, 3, 26, 2, 30, 0, 5)
+    df = spark.createDataFrame([(1, "stock", 2, 3, None, 4, None, skipped)], SCHEMAS["equipment_moves"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        path = os.path.join(_scratch(), "moves")
+        csv_io.export_csv(df, path, "equipment_moves")
+        back, rejects = csv_io.ingest_csv(spark, path, "equipment_moves")
+        assert back.collect() == df.collect() and rejects.count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
