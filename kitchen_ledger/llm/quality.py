@@ -132,8 +132,9 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 Reference = tuple[np.ndarray, np.ndarray]
 
 
-def references(measured: DataFrame) -> list[Reference]:
-    """Character-class and common-word counts of each ``lang`` with enough words."""
+def references(measured: DataFrame) -> dict[str, Reference]:
+    """Character-class and common-word counts of each ``lang`` with enough words,
+    ``1 / LEAST_SHARE`` languages at most."""
 
     def sums(name: str, n: int):
         return F.array(*(F.sum(F.col(name)[k]) for k in range(n))).alias(name)
@@ -145,12 +146,13 @@ def references(measured: DataFrame) -> list[Reference]:
         "quality",
     )
     least = LEAST_SHARE * (by_lang.agg(F.sum("words")).first()[0] or 0)
-    rows = by_lang.where((F.col("words") >= least) & (F.col("words") > 0)).collect()  # 1 / LEAST_SHARE rows at most
-    return [(np.array(r["classes"]), np.array(r["common"])) for r in rows]
+    rows = by_lang.where((F.col("words") >= least) & (F.col("words") > 0)).collect()
+    return {r["lang"]: (np.array(r["classes"]), np.array(r["common"])) for r in rows}
 
 
-def _distances(known: list[Reference]):
+def _distances(references: dict[str, Reference]):
     """Column with the distances to the nearest reference; null without references."""
+    known = list(references.values())
     kind = "of_classes double, of_words double"
 
     def nearest(classes: pd.Series, common: pd.Series) -> pd.DataFrame:
@@ -168,12 +170,14 @@ def _distances(known: list[Reference]):
     return F.pandas_udf(nearest, kind)("classes", "common")
 
 
-def typical_references(measured: DataFrame) -> list[Reference]:
+def typical_references(measured: DataFrame) -> dict[str, Reference]:
     """References from the half of each language's documents nearest to the sum of all,
     so that junk doesn't shift what it is compared with."""
-    far = measured.where("n_words > 0").select("lang", "n_words", "classes", "common").withColumn("far", _distances(references(measured))["of_classes"])
-    far = written(far, "quality")
-    middle = far.groupBy("lang").agg(F.percentile_approx("far", 0.5).alias("middle"))
+    first = references(measured)
+    far = measured.where((F.col("n_words") > 0) & F.col("lang").isin(list(first)))
+    far = written(far.select("lang", "n_words", "classes", "common", _distances(first)["of_classes"].alias("far")), "quality")
+    # a row per reference language, so the hint's side stays within their bound
+    middle = F.broadcast(far.groupBy("lang").agg(F.percentile_approx("far", 0.5).alias("middle")))
     return references(far.join(middle, "lang").where(F.col("far") <= F.col("middle")))
 
 
