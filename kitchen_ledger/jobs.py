@@ -517,3 +517,53 @@ def member_count_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def studio_lesson_clashes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.studio_lesson_clashes(load_dataset(spark, folder, ["lessons", "courses", "studios"]))
+
+
+# Requests on stored tables -----------------------------------------------------
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every column; publish the place of each missing required value."""
+    ds = load_dataset(spark, folder)
+    out = publish_tables(
+        spark, "column_profile", {"profile": quality.column_profile(ds), "missing_values": quality.missing_values(ds)}
+    )
+    return read_published(spark, out, "profile")
+
+
+def deletion_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.deletion_blockers(load_dataset(spark, folder))
+
+
+def merge_duplicate_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the learner records of each person; publish all changed tables together."""
+    persons, tables = changes.merge_duplicate_learners(
+        load_dataset(spark, folder, ["learners", "enrolments", "certificates"])
+    )
+    out = publish_tables(spark, "merge_duplicate_learners", {"persons": persons, **tables})
+    return read_published(spark, out, "persons")
+
+
+def monthly_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_cash_flow(
+        load_dataset(spark, folder, ["payment_log", "enrolments", "courses", "lessons", "ingredient_orders"])
+    )
+
+
+def apply_new_payments(spark: SparkSession, folder: str, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Apply ``new`` log rows to the ``stored`` payments; publish payments and courses."""
+    ds = load_dataset(spark, folder, ["enrolments", "courses", "studios"])
+    outcomes, table, courses = payments.apply_changes(ds, stored, new)
+    out = publish_tables(
+        spark, "apply_new_payments", {"outcomes": outcomes, "payments": table, "courses": courses}
+    )
+    return read_published(spark, out, "outcomes")
+
+
+def place_courses(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
+    """Place the courses of ``requests(position, course_id)``; publish courses and studios."""
+    outcomes, courses, studios = allocation.place_courses(
+        spark, load_dataset(spark, folder, _ALLOCATION_TABLES), requests
+    )
+    out = publish_tables(spark, "place_courses", {"outcomes": outcomes, "courses": courses, "studios": studios})
+    return read_published(spark, out, "outcomes")

@@ -24,6 +24,7 @@ from kitchen_ledger.operators.components import min_label_components
 from kitchen_ledger.operators.intervals import overlapping_pairs
 from kitchen_ledger.operators.scan import previous_row
 from kitchen_ledger.plans.allocation import skill_pairs
+from kitchen_ledger.plans.payments import fee_flows
 
 Dataset = dict[str, DataFrame]
 
@@ -118,6 +119,33 @@ def instructor_payroll_monthly(ds: Dataset) -> DataFrame:
     )
 
 
+def monthly_cash_flow(ds: Dataset) -> DataFrame:
+    """Fees and refunds against pay and ingredient spend per calendar month.
+
+    Lessons whose duration does not parse bring no pay.  Ingredient orders
+    without an order time form a row of their own with a null month.
+    """
+    def month(time: str):
+        return F.trunc(F.to_date(time), "month").alias("month")
+
+    secs = epoch_seconds(F.col("dur")).cast("decimal(20,0)")
+    flows = [
+        fee_flows(ds).select(month("logged_at"), "fees", "refunds"),
+        with_duration(ds["lessons"], "class_duration", "dur").select(
+            month("start_date_time"), (F.col("salary_rate") * secs).alias("pay_scaled")
+        ),
+        ds["ingredient_orders"].select(month("order_time"), line_cost(ds["ingredient_orders"]).alias("ingredients")),
+    ]
+    sums = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), flows).groupBy("month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c) for c in ("fees", "refunds", "pay_scaled", "ingredients")]
+    )
+    pay = (F.col("pay_scaled") / F.lit(3600).cast("decimal(4,0)")).cast("decimal(38,2)")
+    return sums.withColumn("pay", pay).select(
+        "month", "fees", "refunds", "pay", "ingredients",
+        (F.col("fees") - F.col("refunds") - F.col("pay") - F.col("ingredients")).cast("decimal(38,2)").alias("net"),
+    )
+
+
 # Skills, studios, stock --------------------------------------------------------
 
 

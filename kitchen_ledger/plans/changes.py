@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitchen_ledger.operators.ids import dense_rank_from
+from kitchen_ledger.plans.allocation import timetable_pairs
+from kitchen_ledger.plans.analytics import learner_identity_clusters
 from kitchen_ledger.schema import FOREIGN_KEYS, FREE, SCHEMAS, primary_key
+from kitchen_ledger.session import written
 
 Dataset = dict[str, DataFrame]
 
@@ -293,3 +296,82 @@ def rekey(ds: Dataset, table: str, mapping: DataFrame) -> tuple[DataFrame, Datas
             )
         )
     return reduce(lambda a, b: a.unionByName(b), counts), after
+
+
+def deletion_blockers(ds: Dataset) -> DataFrame:
+    """What would block the deletion of each row that other rows can reference.
+
+    ``blockers`` names the tables that hold a reference to the row, or
+    ``skills`` where an instructor has skills or a course type is one.
+    Timetable entries never block; ``unassigned`` counts those that would lose
+    their instructor or course type with the row.
+    """
+    def named(df: DataFrame, parent: str, key: Column, value: Column) -> DataFrame:
+        return df.select(F.lit(parent).alias("table_name"), key.alias("row_key"), value)
+
+    plain = [fk for fk in FOREIGN_KEYS if not isinstance(SCHEMAS[fk[0]][fk[1]].dataType, T.ArrayType)]
+    skilled = ds["instructors"].where(F.size("skill_type_ids") > 0)
+    skill = F.lit("skills").alias("blocker")
+    references = [named(ds[child], parent, F.col(col), F.lit(child).alias("blocker")) for child, col, parent, _ in plain]
+    references += [
+        named(skilled, "instructors", F.col("personnel_id"), skill),
+        named(skilled, "course_types", F.explode("skill_type_ids"), skill),
+    ]
+    blockers = reduce(DataFrame.unionByName, references).groupBy("table_name", "row_key").agg(
+        F.array_sort(F.collect_set("blocker")).alias("blockers")
+    )
+    entries = timetable_pairs(ds["instructors"])
+    one = F.lit(1).alias("entry")
+    unassigned = (
+        named(entries, "instructors", F.col("personnel_id"), one)
+        .unionByName(named(entries, "course_types", F.col("type_id"), one))
+        .groupBy("table_name", "row_key")
+        .agg(F.count("entry").alias("unassigned"))
+    )
+    parents = sorted({parent for _, _, parent, _ in FOREIGN_KEYS})
+    rows = reduce(
+        DataFrame.unionByName,
+        [ds[p].select(F.lit(p).alias("table_name"), F.col(primary_key(p)).alias("row_key")) for p in parents],
+    )
+    return (
+        rows.join(blockers, ["table_name", "row_key"], "left")
+        .join(unassigned, ["table_name", "row_key"], "left")
+        .select(
+            "table_name",
+            "row_key",
+            F.coalesce("blockers", F.array().cast("array<string>")).alias("blockers"),
+            F.col("blockers").isNull().alias("deletable"),
+            F.coalesce("unassigned", F.lit(0)).cast("bigint").alias("unassigned"),
+        )
+    )
+
+
+def merge_duplicate_learners(ds: Dataset) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One learner record per person, with the person's enrolments and certificates.
+
+    Records that share a phone or an e-mail, also through others, are one
+    person, whose lowest ``client_id`` survives.  Returns ``(persons, tables)``:
+    a row for each person that had several records, and the three tables after
+    the merge with ``merged_learners``, from removed to surviving ``client_id``.
+    """
+    people = written(learner_identity_clusters(ds), "merged-learners")
+    merged = people.where(F.col("client_id") != F.col("cluster_id")).select(
+        "client_id", F.col("cluster_id").alias("survivor")
+    )
+    tables = {"learners": ds["learners"].join(merged, "client_id", "left_anti").select(*ds["learners"].columns)}
+    counts = merged.groupBy("survivor").agg(F.count(F.lit(1)).alias("records_removed"))
+    for name in ("enrolments", "certificates"):
+        moved = ds[name].join(merged, "client_id", "left")
+        tables[name] = moved.withColumn("client_id", F.coalesce("survivor", "client_id")).select(*ds[name].columns)
+        counts = counts.join(
+            moved.groupBy("survivor").agg(F.count(F.lit(1)).alias(f"{name}_moved")), "survivor", "left"
+        )
+    repeated = (
+        tables["enrolments"].groupBy(F.col("client_id").alias("survivor"), "course_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where((F.col("n") > 1) & F.col("course_id").isNotNull())
+        .groupBy("survivor")
+        .agg(F.count(F.lit(1)).alias("repeated_courses"))
+    )
+    persons = counts.join(repeated, "survivor", "left").na.fill(0).withColumnRenamed("survivor", "client_id")
+    return persons, tables | {"merged_learners": merged}

@@ -21,6 +21,8 @@ from kitchen_ledger.schema import (
     ENUM_RULES,
     FOREIGN_KEYS,
     LENGTH_RULES,
+    OPTIONAL,
+    ORDER_COLUMNS,
     RANGE_RULES,
     SCHEMAS,
     TABLE_NAMES,
@@ -87,6 +89,52 @@ def rule_violations(ds: Dataset) -> DataFrame:
     return _union_all(frames).distinct()
 
 
+def _missing(table: str, column: str) -> Column:
+    """Whether a row lacks a value that ``column`` must hold."""
+    if (table, column) in OPTIONAL:
+        return F.lit(False)
+    if table == "equipment_moves" and column in ORDER_COLUMNS:
+        return F.col(column).isNull() & F.coalesce(F.col("move_kind") == "order", F.lit(False))
+    return F.col(column).isNull()
+
+
+def missing_values(ds: Dataset) -> DataFrame:
+    """``(table_name, row_key, column_name)`` for every required value that is missing."""
+    frames = []
+    for table, df in ds.items():
+        missing = F.array_compact(F.array(*[F.when(_missing(table, c), F.lit(c)) for c in df.columns]))
+        frames.append(
+            df.select(
+                F.lit(table).alias("table_name"), row_key(table).alias("row_key"), F.explode(missing).alias("column_name")
+            )
+        )
+    return _union_all(frames)
+
+
+def column_profile(ds: Dataset) -> DataFrame:
+    """Stored rows, nulls, exact distinct values and missing required values per column."""
+    frames = []
+    for table, df in ds.items():
+        counts = df.agg(
+            F.count(F.lit(1)).alias("stored_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in df.columns],
+            *[F.count_distinct(c).alias(f"distinct_{c}") for c in df.columns],
+            *[F.count_if(_missing(table, c)).alias(f"missing_{c}") for c in df.columns],
+        )
+        per_column = F.array(*[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                "stored_rows",
+                F.col(f"nulls_{c}").alias("nulls"),
+                F.col(f"distinct_{c}").alias("distinct_values"),
+                F.col(f"missing_{c}").alias("missing_required"),
+            )
+            for c in df.columns
+        ])
+        frames.append(counts.select(F.lit(table).alias("table_name"), F.inline(per_column)))
+    return _union_all(frames)
+
+
 def duplicate_keys(ds: Dataset) -> DataFrame:
     """Primary and unique key values held by two or more rows.
 

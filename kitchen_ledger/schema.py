@@ -149,38 +149,17 @@ def primary_key(table: str) -> str:
     return SCHEMAS[table].fieldNames()[0]
 
 
-# Columns that must hold a value, per table.
-REQUIRED: dict[str, tuple[str, ...]] = {
-    "course_types": ("type_id", "course_name", "course_definition", "total_course_duration"),
-    "studios": ("place_id", "latitude", "longitude", "capacity", "rent_price", "rental_end_date"),
-    "instructors": (
-        "personnel_id", "passport_series", "passport_id", "surname", "name",
-        "middle_name", "specialist_type", "assigned_type_ids",
-    ),
-    "courses": (
-        "course_id", "type_id", "course_start_date", "number_of_classes_held",
-        "course_cost", "number_of_members",
-    ),
-    "lessons": (
-        "class_id", "course_id", "personnel_id", "class_type", "class_duration",
-        "start_date_time", "transaction_id", "salary_rate",
-    ),
-    "learners": (
-        "client_id", "surname", "name", "middle_name", "phone_number", "email", "account_number",
-    ),
-    "enrolments": ("registration_id", "course_id", "client_id"),
-    "payment_log": ("seq", "op", "payment_document_id", "registration_id", "logged_at"),
-    "certificates": ("certificate_id", "client_id", "course_id", "course_end_date"),
-    "ingredient_orders": (
-        "product_id", "product_name", "product_quantity", "average_purchase_price",
-        "delivery_time", "cost_of_delivery", "class_id",
-    ),
-    "equipment_needs": (
-        "equipment_id", "equipment_type", "equipment_name", "amount_of_equipment",
-        "class_id", "average_rent_cost", "delivery_cost", "delivery_time",
-    ),
-    "equipment_moves": ("move_id", "move_kind", "equipment_type", "place_id", "amount_of_equipment"),
-}
+# Columns that may be null; every other column must hold a value.
+OPTIONAL: frozenset[tuple[str, str]] = frozenset({
+    ("studios", "status"),
+    ("courses", "place_id"),
+    ("instructors", "skill_type_ids"),
+    ("instructors", "assigned_type_ids"),
+    ("equipment_moves", "recorded_at"),
+})
+
+# Columns of equipment_moves that only order rows must fill.
+ORDER_COLUMNS: tuple[str, ...] = ("class_id", "lead_time")
 
 # Lower bounds of numeric columns: (table, column, bound).
 RANGE_RULES: tuple[tuple[str, str, int], ...] = (

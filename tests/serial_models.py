@@ -68,8 +68,8 @@ def fulfil_serial(folder: str) -> dict:
     return out
 
 
-def assign_serial(folder: str) -> dict:
-    courses = _rows(folder, "select * from courses order by course_id")
+def assign_serial(folder: str, order: str = "course_id") -> dict:
+    courses = _rows(folder, f"select * from courses order by {order}")
     studios = {r["place_id"]: dict(r) for r in _rows(folder, "select * from studios")}
     price = {}
     for r in sorted(_rows(folder, "select * from equipment_needs"), key=lambda r: r["equipment_id"]):
@@ -99,3 +99,15 @@ def assign_serial(folder: str) -> dict:
         if best is not None:
             studios[best]["status"] = RENTED
     return out
+
+
+def payment_walk(events: list[tuple], live: dict) -> list[tuple]:
+    """Apply ``(seq, op, document, registration)`` in order to ``live``; the acts that counted."""
+    acts = []
+    for _, op, doc, reg in sorted(events):
+        if op == "INSERT" and doc not in live:
+            live[doc] = reg
+            acts.append((op, reg))
+        elif op == "DELETE" and doc in live:
+            acts.append((op, live.pop(doc)))
+    return acts
