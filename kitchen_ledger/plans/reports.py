@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchen_ledger.functions.durations import epoch_seconds, with_duration
+from kitchen_ledger.session import written
 
 Dataset = dict[str, DataFrame]
 
@@ -242,8 +243,10 @@ def incremental_course_profit(ds: Dataset, stored: DataFrame, new_orders: DataFr
         .select("course_id")
         .distinct()
     )
-    lessons = ds["lessons"].join(touched, "course_id", "left_semi")
+    lessons = written(ds["lessons"].join(touched, "course_id", "left_semi"), "touched-lessons")
     narrowed = dict(ds, lessons=lessons)
+    for name in ("ingredient_orders", "equipment_needs", "equipment_moves"):
+        narrowed[name] = ds[name].join(lessons, "class_id", "left_semi")
     courses = ds["courses"].join(touched, "course_id", "left_semi")
     narrowed["courses"] = courses
     fresh = course_profit_from_costs(narrowed, course_costs_of(lesson_costs(narrowed))).where(
