@@ -4,7 +4,7 @@ Every function here reads the tables it needs from ``folder`` (one Parquet
 file or folder per table, see :mod:`kitchen_ledger.sources.tables`), runs one
 plan and returns its result as a DataFrame.  Jobs that publish tables write
 them under a fresh folder below ``spark.checkpoint.dir`` and return their
-outcome rows.
+outcome rows.  Streaming jobs keep one folder per input there and resume from it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from kitchen_ledger.plans import (
     reports,
     stock,
 )
-from kitchen_ledger.session import checkpointed, new_run_folder
+from kitchen_ledger.session import checkpointed, new_run_folder, stream_folder
 from kitchen_ledger.sources import csv_io
 from kitchen_ledger.sources.publish import publish_tables, read_published
 from kitchen_ledger.sources.tables import load_dataset, table_path
@@ -445,42 +445,47 @@ def certificate_completion_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_current_payments(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream_current_payments")
-    return stream_payments.stream_current_payments(spark, table_path(folder, "payment_log"), work)
+    source = table_path(folder, "payment_log")
+    work = stream_folder(spark, "stream_current_payments", source)
+    return stream_payments.stream_current_payments(spark, source, work)
 
 
 def stream_member_counts(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream_member_counts")
+    source = table_path(folder, "payment_log")
+    work = stream_folder(spark, "stream_member_counts", source)
     ds = load_dataset(spark, folder, ["enrolments", "courses", "studios"])
-    return stream_payments.stream_member_counts(spark, table_path(folder, "payment_log"), ds, work)
+    return stream_payments.stream_member_counts(spark, source, ds, work)
 
 
 def stream_payment_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream_payment_anomalies")
-    return stream_payments.stream_payment_anomalies(spark, table_path(folder, "payment_log"), work)
+    source = table_path(folder, "payment_log")
+    work = stream_folder(spark, "stream_payment_anomalies", source)
+    return stream_payments.stream_payment_anomalies(spark, source, work)
 
 
 def stream_daily_payments(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream_daily_payments")
-    return stream_payments.stream_daily_payments(spark, table_path(folder, "payment_log"), work)
+    source = table_path(folder, "payment_log")
+    work = stream_folder(spark, "stream_daily_payments", source)
+    return stream_payments.stream_daily_payments(spark, source, work)
 
 
 def stream_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream_stock_levels")
+    source = table_path(folder, "equipment_moves")
+    work = stream_folder(spark, "stream_stock_levels", source)
     moves = load_dataset(spark, folder, ["equipment_moves"])["equipment_moves"]
-    return stream_stock.stream_stock_levels(spark, table_path(folder, "equipment_moves"), moves, work)
+    return stream_stock.stream_stock_levels(spark, source, moves, work)
 
 
 def stream_enrolment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream_enrolment_counts")
-    return stream_counts.stream_enrolment_counts(spark, table_path(folder, "enrolments"), work)
+    source = table_path(folder, "enrolments")
+    work = stream_folder(spark, "stream_enrolment_counts", source)
+    return stream_counts.stream_enrolment_counts(spark, source, work)
 
 
 def stream_ingredient_spend_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "stream_ingredient_spend_hourly")
-    return stream_counts.stream_ingredient_spend_hourly(
-        spark, table_path(folder, "ingredient_orders"), work
-    )
+    source = table_path(folder, "ingredient_orders")
+    work = stream_folder(spark, "stream_ingredient_spend_hourly", source)
+    return stream_counts.stream_ingredient_spend_hourly(spark, source, work)
 
 
 # Nightly ---------------------------------------------------------------------

@@ -7,6 +7,7 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -30,7 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} must name a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="kitchen-ledger-")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kitchen-ledger-"))
+        root = sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -41,6 +43,21 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/kitchen_ledger/{job}-{uuid.uuid4().hex}"
 
 
+def stream_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where a streaming job keeps its state and results for the input at ``source``.
+
+    The same input always has the same folder, so the next run resumes where the
+    last one stopped.  A single file that was replaced is a new input.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    name = status.getPath().toString()
+    if status.isFile():
+        name += f"@{status.getModificationTime()}"
+    digest = hashlib.sha256(name.encode()).hexdigest()[:32]
+    return f"{checkpoint_root(spark)}/kitchen_ledger/streams/{job}-{digest}"
+
+
 def input_bytes(spark: SparkSession, folder: str) -> int:
     """Total size of the files under ``folder``, from the file system."""
     jvm = spark.sparkContext._jvm

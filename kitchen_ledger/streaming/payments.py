@@ -27,6 +27,8 @@ an ordered log does; inside a batch rows are sorted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -325,7 +327,7 @@ DAY_SCHEMA = T.StructType(
         T.StructField("deletes", T.LongType()),
     ]
 )
-LATENESS = "72 hours"
+LATE_DAYS = 3
 END_OF_INPUT_OP = "END"
 
 
@@ -352,8 +354,8 @@ def stream_daily_payments(
     when the greatest ``logged_at`` seen passes its end by 72 hours; later
     rows for it are dropped and its state is released.  When
     ``close_input`` is set the job then appends an end-of-input marker to
-    its control feed, which moves the watermark past every open day so they
-    are emitted too.
+    its control feed, which moves the watermark to the end of the newest day,
+    so that every open day is emitted too.  A later run counts the days after it.
     """
     log = read_stream(spark, log_path, "payment_log", max_files)
     control = f"{work}/control"
@@ -361,7 +363,7 @@ def stream_daily_payments(
     stream = (
         log.unionByName(spark.readStream.schema(log.schema).parquet(control))
         .withColumn("event_time", _as_instant(F.col("logged_at")))
-        .withWatermark("event_time", LATENESS)
+        .withWatermark("event_time", f"{LATE_DAYS} days")
         .dropDuplicatesWithinWatermark(["seq"])
         .groupBy(F.window("event_time", "1 day"))
         .agg(
@@ -390,11 +392,10 @@ def stream_daily_payments(
         run_to_end(q)
 
     run()
-    if close_input:
-        marker = spark.createDataFrame(
-            [(-1, END_OF_INPUT_OP, None, None, None)], log.schema
-        ).withColumn("logged_at", F.lit("9999-01-01 00:00:00").cast("timestamp_ntz"))
-        marker.write.mode("append").parquet(control)
+    newest = spark.read.schema(log.schema).parquet(log_path).agg(F.max("logged_at")).first()[0] if close_input else None
+    if newest:
+        end = dt.datetime.combine(newest.date(), dt.time()) + dt.timedelta(days=1 + LATE_DAYS)
+        spark.createDataFrame([(-1, END_OF_INPUT_OP, None, None, end)], log.schema).write.mode("append").parquet(control)
         run()
     try:
         return spark.read.schema(DAY_SCHEMA).parquet(out).where(

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitchen_ledger.schema import SCHEMAS
 
+#: Most files in a micro-batch, so that a long backlog is worked off in parts.
+FILES_PER_BATCH = 256
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None
@@ -15,9 +18,9 @@ def read_stream(
     ``path`` is normally a folder that receives files; a table stored as a
     single file is streamed from its folder, filtered to that file name.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[table]).option(
+        "maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH
+    )
     if _is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
