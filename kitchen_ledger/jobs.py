@@ -388,13 +388,13 @@ def incremental_course_profit(
 
 
 def export_school_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every table as a CSV folder under a fresh run folder."""
+    """Write every table as a CSV folder under a fresh run folder; counts the rows in the files."""
     ds = load_dataset(spark, folder)
     out = new_run_folder(spark, "export_school_csv")
     rows = []
     for name, df in ds.items():
         csv_io.export_csv(df, f"{out}/{name}", name)
-        rows.append((name, spark.read.parquet(table_path(folder, name)).count()))
+        rows.append((name, csv_io.raw_fields(spark, f"{out}/{name}", name).count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

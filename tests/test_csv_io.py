@@ -80,3 +80,11 @@ def test_times_that_a_zone_skips_survive(spark):
         assert back.collect() == df.collect() and rejects.count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exported_rows_are_counted_in_the_files(spark, sf001, monkeypatch):
+    written = {r.table_name: r.rows_written for r in jobs.export_school_csv(spark, sf001).collect()}
+    assert written == {name: spark.read.parquet(f"{sf001}/{name}.parquet").count() for name in SCHEMAS}
+    export = csv_io.export_csv
+    monkeypatch.setattr(csv_io, "export_csv", lambda df, path, table: export(df.limit(3), path, table))
+    assert {r.rows_written for r in jobs.export_school_csv(spark, sf001).collect()} == {3}

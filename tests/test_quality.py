@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
 from kitchen_ledger import jobs
 from kitchen_ledger.plans import check_sql, quality
 from kitchen_ledger.schema import SCHEMAS
+from kitchen_ledger.sources.publish import read_published
+from tests.golden import dataset, golden_rows
 from tests.oracle import assert_same_rows
 
 JOBS = ["rule_violations", "duplicate_keys", "orphan_rows"]
@@ -58,3 +61,50 @@ def test_reload_refuses_dirty_data(spark, sf001):
     assert len(rows) == 12
     assert any(r.rows_rejected > 0 for r in rows)
     assert not any(r.published for r in rows)
+
+
+def _stored(spark, rows) -> str:
+    folder = tempfile.mkdtemp(prefix="kl-school-")
+    for name, df in dataset(spark, rows).items():
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.fixture
+def published(monkeypatch):
+    """Folders of the tables that jobs publish during the test."""
+    folders, publish = [], jobs.publish_tables
+
+    def noted(*args):
+        folders.append(publish(*args))
+        return folders[-1]
+
+    monkeypatch.setattr(jobs, "publish_tables", noted)
+    return folders
+
+
+def _assert_published(spark, folder, rows):
+    for name, expected in rows.items():
+        got = [tuple(r) for r in read_published(spark, folder, name).collect()]
+        assert sorted(got, key=lambda r: r[0]) == sorted(expected, key=lambda r: r[0]), name
+
+
+def test_reload_publishes_clean_data_whole(spark, published):
+    rows = golden_rows()
+    counts = jobs.reload_school_dataset(spark, _stored(spark, rows)).collect()
+    assert {r.table_name: r.rows_read for r in counts} == {name: len(r) for name, r in rows.items()}
+    assert all(r.published and r.rows_rejected == 0 for r in counts)
+    _assert_published(spark, published[0], rows)
+
+
+def test_quarantine_takes_exactly_the_bad_rows(spark, published):
+    rows = golden_rows()
+    # made up for the test: a learner with a short phone number, an enrolment of no learner
+    rows["learners"].append((5, "Белов", "Иван", "Юрьевич", "+7123", "e@x.ru", 5))
+    rows["enrolments"].append((6, 1, 99))
+    got = jobs.quarantine_bad_rows(spark, _stored(spark, rows)).collect()
+    assert sorted((r.table_name, r.row_key, r.reasons) for r in got) == [
+        ("enrolments", "6", ["orphan:client_id"]),
+        ("learners", "5", ["phone_number:format"]),
+    ]
+    _assert_published(spark, published[0], golden_rows())
