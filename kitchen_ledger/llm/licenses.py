@@ -73,11 +73,20 @@ class Template(NamedTuple):
     name: str
     words: list[str]
     vocabulary: frozenset[str]
+    opening: list[str]
+
+
+def _opening(words: list[str]) -> list[str]:
+    """The shortest start, of two words or more, that does not come again later in the same license."""
+    n = 2
+    while any(words[k : k + n] == words[:n] for k in range(1, len(words) - n + 1)):
+        n += 1
+    return words[:n]
 
 
 def templates(texts: dict[str, str]) -> list[Template]:
     split = {name: _WORD.findall(text.lower()) for name, text in texts.items()}
-    return [Template(name, words, frozenset(words)) for name, words in split.items() if words]
+    return [Template(name, words, frozenset(words), _opening(words)) for name, words in split.items() if words]
 
 
 def _increasing(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -129,10 +138,10 @@ def _stretches(words: list[str], template: Template) -> Iterator[tuple[int, int]
     are aligned one by one.
     """
     places = [k for k, w in enumerate(words) if w in template.vocabulary]
-    opening = template.words[:2]
+    opening = template.opening
     first = 0
     for k in range(1, len(places) + 1):
-        if k == len(places) or places[k] - places[k - 1] > MOST_BETWEEN or words[places[k] : places[k] + 2] == opening:
+        if k == len(places) or places[k] - places[k - 1] > MOST_BETWEEN or words[places[k] : places[k] + len(opening)] == opening:
             yield places[first], places[k - 1] + 1
             first = k
 

@@ -67,6 +67,13 @@ def test_licenses_are_found_with_edits_and_repeats(spark):
     assert {r.doc_id: r.first_word for r in got} == {1: 2, 2: 0, 7: 5000}
 
 
+@pytest.mark.parametrize("name", licenses.TEMPLATES)
+def test_every_license_is_found_where_it_is_quoted_whole(name):
+    text, known = licenses.TEMPLATES[name], licenses.templates(licenses.TEMPLATES)
+    for quoted in (text, f"some words before {text} and after", f"{text}\n{text}"):
+        assert {r["license"]: r["coverage"] for r in licenses.find_licenses(quoted, known)}.get(name) == 1
+
+
 def plain_path(scores, penalty):
     best = None
     for path in itertools.product(range(scores.shape[1]), repeat=len(scores)):
