@@ -3,9 +3,10 @@
 Plain rules reject very short texts and texts that mostly repeat themselves.
 The others are judged by how far two histograms of the text, its character
 classes and its common words, lie from those of the languages in the corpus.
-A language's reference is the sum over its typical documents, and a document is
-held against the reference nearest to it, so it needs no language label.  The
-distance is that of Jensen and Shannon, from 0 (equal) to 1.
+A language's reference is the sum over its typical documents.  A document is
+held against the reference of its own language, and one without a language label
+against the nearest reference.  The distance is that of Jensen and Shannon, from
+0 (equal) to 1.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchen_ledger.llm.corpus import table, word_blocks
@@ -32,16 +33,15 @@ COMMON_WORDS = {
 #: Character classes by the bytes of UTF-8 that open a character: lower case, capitals,
 #: digits, white space, sentence marks, other ASCII, anything outside ASCII.
 CLASSES = 7
-#: A text is unlike every language when both distances to the nearest one are
-#: beyond these, or its character classes alone are beyond the third.
+#: A text is unlike its language when both distances are beyond these, or its
+#: character classes alone are beyond the third.
 CLASS_DISTANCE = 0.16
 WORD_DISTANCE = 0.24
 SURE_CLASS_DISTANCE = 0.27
 #: Distances of texts with fewer words say little and are not judged.
 LEAST_JUDGED_WORDS = 50
-#: A language needs this share of the corpus's words to serve as a reference,
-#: which also bounds the number of references.
-LEAST_SHARE = 0.001
+#: A language needs so many words to serve as a reference, however large the corpus is.
+LEAST_REFERENCE_WORDS = 2_000
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -117,9 +117,9 @@ def _measured(texts: pd.Series) -> pd.DataFrame:
 
 
 def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance of each row of counts to one distribution."""
+    """Jensen-Shannon distance of each row of counts to one distribution, or to that in the same row."""
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    q = reference / max(reference.sum(), 1)
+    q = reference / np.maximum(reference.sum(axis=-1, keepdims=True), 1)
     middle = (p + q) / 2
 
     def part(x: np.ndarray) -> np.ndarray:
@@ -129,82 +129,88 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((part(p) + part(q)) / 2, 0, 1))
 
 
-Reference = tuple[np.ndarray, np.ndarray]
-
-
-def references(measured: DataFrame) -> dict[str, Reference]:
-    """Character-class and common-word counts of each ``lang`` with enough words,
-    ``1 / LEAST_SHARE`` languages at most."""
+def references(measured: DataFrame, least: int = 1) -> DataFrame:
+    """``(lang, ref_classes, ref_common)``: summed counts of each language with ``least`` words or more."""
 
     def sums(name: str, n: int):
-        return F.array(*(F.sum(F.col(name)[k]) for k in range(n))).alias(name)
+        return F.array(*(F.sum(F.col(name)[k]) for k in range(n))).alias(f"ref_{name}")
 
-    by_lang = written(
-        measured.where("lang is not null").groupBy("lang").agg(
-            F.sum("n_words").alias("words"), sums("classes", CLASSES), sums("common", len(_COMMON) + 1)
-        ),
-        "quality",
+    by_lang = measured.where("lang is not null").groupBy("lang").agg(
+        F.sum("n_words").alias("words"), sums("classes", CLASSES), sums("common", len(_COMMON) + 1)
     )
-    least = LEAST_SHARE * (by_lang.agg(F.sum("words")).first()[0] or 0)
-    rows = by_lang.where((F.col("words") >= least) & (F.col("words") > 0)).collect()
-    return {r["lang"]: (np.array(r["classes"]), np.array(r["common"])) for r in rows}
+    # written, so that Spark knows its size and need not shuffle documents by language to join it
+    return written(by_lang.where(F.col("words") >= least).drop("words"), "quality")
 
 
-def _distances(references: dict[str, Reference]):
-    """Column with the distances to the nearest reference; null without references."""
-    known = list(references.values())
-    kind = "of_classes double, of_words double"
+def _pairwise(classes: pd.Series, common: pd.Series, ref_classes: pd.Series, ref_common: pd.Series) -> pd.DataFrame:
+    pairs = {"of_classes": (classes, ref_classes), "of_words": (common, ref_common)}
+    return pd.DataFrame({k: distance(*(np.stack(x.to_list()) for x in pair)) if len(classes) else [] for k, pair in pairs.items()})
 
-    def nearest(classes: pd.Series, common: pd.Series) -> pd.DataFrame:
-        found = []
-        for k, counts in enumerate((classes, common)):
-            rows = np.stack(counts.to_list())
-            found.append(np.stack([distance(rows, reference[k]) for reference in known]))
-        best = np.argmin(found[0] + found[1], axis=0)[None]
-        columns = (np.take_along_axis(d, best, 0)[0] for d in found)
-        return pd.DataFrame(dict(zip(("of_classes", "of_words"), columns)))
 
-    nearest.__annotations__ = {"classes": pd.Series, "common": pd.Series, "return": pd.DataFrame}
-    if not known:
-        return F.lit(None).cast("struct<of_classes: double, of_words: double>")
-    return F.pandas_udf(nearest, kind)("classes", "common")
+def _distances() -> Column:
+    """Both distances of a row to the reference beside it; null without one."""
+    # without a reference the counts stand in for it, since the function runs on every row
+    beside = [F.coalesce(f"ref_{name}", name) for name in ("classes", "common")]
+    found = F.pandas_udf(_pairwise, "of_classes double, of_words double")("classes", "common", *beside)
+    return F.when(F.col("ref_classes").isNotNull(), found)
 
 
-def typical_references(measured: DataFrame) -> dict[str, Reference]:
+def typical_references(measured: DataFrame) -> DataFrame:
     """References from the half of each language's documents nearest to the sum of all,
     so that junk doesn't shift what it is compared with."""
-    first = references(measured)
-    far = measured.where((F.col("n_words") > 0) & F.col("lang").isin(list(first)))
-    far = written(far.select("lang", "n_words", "classes", "common", _distances(first)["of_classes"].alias("far")), "quality")
-    # a row per reference language, so the hint's side stays within their bound
-    middle = F.broadcast(far.groupBy("lang").agg(F.percentile_approx("far", 0.5).alias("middle")))
+    first = references(measured, LEAST_REFERENCE_WORDS)
+    far = measured.where("n_words > 0").select("lang", "n_words", "classes", "common").join(first, "lang")
+    far = written(far.select("lang", "n_words", "classes", "common", _distances()["of_classes"].alias("far")), "quality")
+    middle = written(far.groupBy("lang").agg(F.percentile_approx("far", 0.5).alias("middle")), "quality")
     return references(far.join(middle, "lang").where(F.col("far") <= F.col("middle")))
 
 
+def _mostly_outside_ascii(classes: str) -> Column:
+    return 2 * F.col(classes)[CLASSES - 1] > F.aggregate(classes, F.lit(0).cast("long"), lambda a, b: a + b)
+
+
+def _compared(measured: DataFrame) -> DataFrame:
+    """``measured`` with ``far``, the distances to the language of each row.
+
+    Rows without a label take the nearest reference among those that are, like
+    them, mostly inside or mostly outside ASCII: a text in a script that no
+    reference uses has nothing to be compared with.
+    """
+    known = typical_references(measured)
+    labelled = measured.where("lang is not null").join(known, "lang", "left").withColumn("far", _distances())
+    others = measured.where("lang is null")
+    alike = _mostly_outside_ascii("classes") == _mostly_outside_ascii("ref_classes")
+    nearest = (
+        others.select("place", "classes", "common").join(known.drop("lang"), alike)
+        .select("place", _distances().alias("far"))
+        .groupBy("place").agg(F.min_by("far", F.col("far.of_classes") + F.col("far.of_words")).alias("far"))
+    )
+    columns = [*measured.columns, "far"]
+    return labelled.select(columns).union(others.join(nearest, "place", "left").select(columns))
+
+
 def judged(docs: DataFrame, keys: list[str], lang: str = "lang") -> DataFrame:
     """Counts and verdict for every row of ``docs``: its ``keys``, the counts,
     ``class_distance``, ``word_distance``, ``base_failed`` and ``kept``.
 
     A null text counts as empty and fails like every text under ``LEAST_WORDS``
-    words.  Distances are null where the corpus has no language to compare with,
-    and such documents are kept on the plain rules alone.
+    words.  Distances are null where the corpus has too few words of the document's
+    language to compare with, and such documents are kept on the plain rules alone.
     """
     found = F.pandas_udf(_measured, _MEASURES)("text").alias("found")
-    measured = written(
-        docs.select(*keys, F.col(lang).cast("string").alias("lang"), found).select(*keys, "lang", "found.*"), "quality"
-    )
-    far = _distances(typical_references(measured))
+    measured = docs.select(*keys, F.col(lang).cast("string").alias("lang"), found).select(*keys, "lang", "found.*")
+    measured = written(measured.withColumn("place", F.monotonically_increasing_id()), "quality")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     unlike = (F.col("n_words") >= LEAST_JUDGED_WORDS) & (
         ((F.col("class_distance") > CLASS_DISTANCE) & (F.col("word_distance") > WORD_DISTANCE))
         | (F.col("class_distance") > SURE_CLASS_DISTANCE)
     )
     return (
-        measured.withColumn("far", far)
+        _compared(measured)
         .withColumns({"class_distance": F.col("far.of_classes"), "word_distance": F.col("far.of_words")})
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~F.coalesce(unlike, F.lit(False)))
-        .drop("lang", "classes", "common", "far")
+        .drop("lang", "classes", "common", "place", "far")
     )
 
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from kitchen_ledger.llm import mixing, quality, sharding, simhash
-from tests.llm.conftest import corpus
+from tests.llm.conftest import corpus, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -181,6 +181,22 @@ def test_junk_goes_and_ordinary_documents_stay(spark, docs, no_docs):
     assert quality.good_documents(no_docs).count() == 0
 
 
+def test_clean_text_in_a_rare_language_stays(spark, docs):
+    rng = random.Random(12)
+    # made-up words in Cyrillic letters
+    text = lambda: " ".join("".join(rng.choice("абвгдежзиклмнопрст") for _ in range(rng.randint(2, 9))) for _ in range(80))
+    rare = [(2000, text(), "ru"), (2001, text(), None)] + [(2100 + k, text(), "bg") for k in range(40)]
+    # made-up junk: symbols behind every word
+    rare += [(3000, text().replace(" ", "### "), "bg"), (3001, sentence(rng, "en", 80).replace(" ", "### "), None)]
+    big = spark.range(10).select((F.col("id") + 5000).alias("doc_id"), F.lit(sentence(rng, "en", 60_000)).alias("text"), F.lit("en").alias("lang"))
+    rows = docs.select("doc_id", "text", "lang").union(big).union(spark.createDataFrame(rare[:2], "doc_id long, text string, lang string"))
+    judged = lambda df: {r.doc_id: r for r in quality.judged(df, ["doc_id"]).where("doc_id between 2000 and 4000").collect()}
+    got = judged(rows)
+    assert all(got[k].kept and got[k].class_distance is None for k in (2000, 2001))
+    got = judged(rows.union(spark.createDataFrame(rare[2:], "doc_id long, text string, lang string")))
+    assert {k for k, r in got.items() if not r.kept} == {3000, 3001} and got[2100].class_distance < 0.1
+
+
 def test_distance_is_zero_for_equal_and_one_for_disjoint_counts():
     d = quality.distance(np.array([[2, 4, 0], [0, 0, 3]]), np.array([1, 2, 0]))
     assert d == pytest.approx([0, 1])
