@@ -22,22 +22,23 @@ from pyspark.sql import functions as F
 from kitchen_ledger.llm.corpus import table
 
 #: Usual short notices and the full texts of short licenses, by license and form.
+#: Words in braces decide which license it is: a text has to quote them all, with nothing between.
 TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
-    "apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
-    "cc-by-nc-4.0-notice": "Licensed under CC BY-NC 4.0.",
-    "gpl-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "mit-notice": "Released under the MIT License.",
+    "apache-2.0-notice": "Licensed under the {Apache License, Version 2.0}.",
+    "cc-by-nc-4.0-notice": "Licensed under {CC BY-NC 4.0}.",
+    "gpl-3.0-notice": "This work is licensed under the {GNU General Public License, version 3}.",
+    "mit-notice": "Released under the {MIT License}.",
     "apache-2.0-header": """
-        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
         CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
         permissions and limitations under the License.""",
     "gpl-3.0-header": """
-        This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        This program is free software: you can redistribute it and/or modify it under the terms of the {GNU
+        General Public License} as published by the Free Software Foundation, either {version 3} of the License, or
         (at your option) any later version. This program is distributed in the hope that it will be useful, but
         WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
         PURPOSE. See the GNU General Public License for more details.""",
@@ -67,6 +68,7 @@ LEAST_COVERAGE = 0.85
 MOST_BETWEEN = 6
 
 _WORD = re.compile(r"\w+")
+_WORD_OR_BRACE = re.compile(r"\w+|[{}]")
 
 
 class Template(NamedTuple):
@@ -74,6 +76,8 @@ class Template(NamedTuple):
     words: list[str]
     vocabulary: frozenset[str]
     opening: list[str]
+    deciding: list[int]
+    follows: list[int]
 
 
 def _opening(words: list[str]) -> list[str]:
@@ -84,9 +88,23 @@ def _opening(words: list[str]) -> list[str]:
     return words[:n]
 
 
+def _template(name: str, text: str) -> Template:
+    words, deciding, follows, inside = [], [], [], False
+    for word in _WORD_OR_BRACE.findall(text.lower()):
+        if word in "{}":
+            inside, first = word == "{", True
+            continue
+        if inside:
+            deciding.append(len(words))
+            if not first:
+                follows.append(len(words))
+            first = False
+        words.append(word)
+    return Template(name, words, frozenset(words), _opening(words), deciding, follows)
+
+
 def templates(texts: dict[str, str]) -> list[Template]:
-    split = {name: _WORD.findall(text.lower()) for name, text in texts.items()}
-    return [Template(name, words, frozenset(words), _opening(words)) for name, words in split.items() if words]
+    return [t for t in (_template(*item) for item in texts.items()) if t.words]
 
 
 def _increasing(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -131,6 +149,12 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]
     return sorted(out)
 
 
+def _decided(found: list[tuple[int, int]], template: Template) -> bool:
+    """Whether all deciding words are aligned, those of one phrase without other words between."""
+    place = {there: here for here, there in found}
+    return all(k in place for k in template.deciding) and all(place[k] == place[k - 1] + 1 for k in template.follows)
+
+
 def _stretches(words: list[str], template: Template) -> Iterator[tuple[int, int]]:
     """Parts of the text where the license's words lie close together.
 
@@ -160,7 +184,7 @@ def find_licenses(text: str, known: list[Template], least: float = LEAST_COVERAG
             if end - start < least * n:
                 continue
             found = align(words[start:end], template.words)
-            if len(found) >= least * n and (best is None or len(found) > best[0]):
+            if len(found) >= least * n and (best is None or len(found) > best[0]) and _decided(found, template):
                 best = len(found), start + found[0][0], found[-1][0] - found[0][0] + 1
         if best:
             out.append({"license": template.name, "coverage": best[0] / n, "first_word": best[1], "words": best[2]})

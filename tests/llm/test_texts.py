@@ -74,6 +74,17 @@ def test_every_license_is_found_where_it_is_quoted_whole(name):
         assert {r["license"]: r["coverage"] for r in licenses.find_licenses(quoted, known)}.get(name) == 1
 
 
+@pytest.mark.parametrize("text, wrong", [
+    ("Licensed under CC BY 4.0.", "cc-by-nc-4.0-notice"), ("Licensed under CC BY-SA 4.0.", "cc-by-nc-4.0-notice"),
+    ("This work is licensed under the GNU General Public License, version 2.", "gpl-3.0-notice"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "gpl-3.0-notice"),
+    ("Licensed under the Apache License, Version 1.0.", "apache-2.0-notice"),
+    (licenses.TEMPLATES["gpl-3.0-header"].replace("version 3", "version 2"), "gpl-3.0-header"),
+])
+def test_another_variant_or_version_is_another_license(text, wrong):
+    assert wrong not in {r["license"] for r in licenses.find_licenses(text, licenses.templates(licenses.TEMPLATES))}
+
+
 def plain_path(scores, penalty):
     best = None
     for path in itertools.product(range(scores.shape[1]), repeat=len(scores)):
