@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchen_ledger.llm.corpus import table
+from kitchen_ledger.llm.license_forms import usual_forms
 
 #: Usual short notices and the full texts of short licenses, by license and form.
 #: Words in braces decide which license it is: a text has to quote them all, with nothing between.
@@ -103,8 +104,24 @@ def _template(name: str, text: str) -> Template:
     return Template(name, words, frozenset(words), _opening(words), deciding, follows)
 
 
-def templates(texts: dict[str, str]) -> list[Template]:
-    return [t for t in (_template(*item) for item in texts.items()) if t.words]
+#: Templates by the deciding words that a text must have for any of them.
+Known = dict[frozenset[str], list[Template]]
+
+
+def templates(texts: dict[str, str | list[str]]) -> Known:
+    """Templates of all texts; a license may have several."""
+    known: Known = {}
+    for name, forms in texts.items():
+        for text in [forms] if isinstance(forms, str) else forms:
+            if (t := _template(name, text)).words:
+                known.setdefault(frozenset(t.words[k] for k in t.deciding), []).append(t)
+    return known
+
+
+def all_texts() -> dict[str, list[str]]:
+    """``TEMPLATES`` and the usual forms of the common license families."""
+    forms = usual_forms()
+    return forms | {name: [text, *forms.get(name, [])] for name, text in TEMPLATES.items()}
 
 
 def _increasing(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -170,28 +187,25 @@ def _stretches(words: list[str], template: Template) -> Iterator[tuple[int, int]
             first = k
 
 
-def find_licenses(text: str, known: list[Template], least: float = LEAST_COVERAGE) -> list[dict]:
+def find_licenses(text: str, known: Known, least: float = LEAST_COVERAGE) -> list[dict]:
     """The best match of each license in a text, if it covers enough."""
     words = _WORD.findall(text.lower())
-    present, out = set(words), []
-    for template in known:
+    present, best = set(words), {}
+    for template in (t for needed, group in known.items() if needed <= present for t in group):
         n = len(template.words)
         # every missing word leaves at least one word of the license uncovered
         if len(template.vocabulary - present) > (1 - least) * n:
             continue
-        best = None
         for start, end in _stretches(words, template):
             if end - start < least * n:
                 continue
             found = align(words[start:end], template.words)
-            if len(found) >= least * n and (best is None or len(found) > best[0]) and _decided(found, template):
-                best = len(found), start + found[0][0], found[-1][0] - found[0][0] + 1
-        if best:
-            out.append({"license": template.name, "coverage": best[0] / n, "first_word": best[1], "words": best[2]})
-    return out
+            if len(found) >= least * n and len(found) > best.get(template.name, (0,))[0] and _decided(found, template):
+                best[template.name] = len(found), len(found) / n, start + found[0][0], found[-1][0] - found[0][0] + 1
+    return [{"license": k, "coverage": b[1], "first_word": b[2], "words": b[3]} for k, b in best.items()]
 
 
-def scan(docs: DataFrame, keys: list[str], texts: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
+def scan(docs: DataFrame, keys: list[str], texts: dict[str, str | list[str]] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
     """``keys`` of ``docs`` with each license found: ``license``, ``coverage``, ``first_word``, ``words``.
 
     One row per document and license, for the best match in its whole text;
@@ -199,7 +213,7 @@ def scan(docs: DataFrame, keys: list[str], texts: dict[str, str] | None = None,
     punctuation and line breaks don't matter.  ``words`` is the length of the
     matched stretch.
     """
-    known = templates(texts or TEMPLATES)
+    known = templates(texts or all_texts())
 
     def run(values: pd.Series) -> pd.Series:
         return pd.Series([find_licenses(t or "", known, least) for t in values])

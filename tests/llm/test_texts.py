@@ -85,6 +85,21 @@ def test_another_variant_or_version_is_another_license(text, wrong):
     assert wrong not in {r["license"] for r in licenses.find_licenses(text, licenses.templates(licenses.TEMPLATES))}
 
 
+def test_common_license_families_are_known():
+    forms = licenses.all_texts()
+    known = licenses.templates(forms)
+    found = lambda text: {r["license"] for r in licenses.find_licenses(text, known)}
+    assert [name for name, texts in forms.items() if name not in found(f"before {texts[0]} after")] == []
+    for text, want in {
+        "This project is licensed under the MIT License.": "mit-notice", "Distributed under the BSD 3-Clause license": "bsd-3-clause-notice",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0-notice",
+        "Licensed under CC BY 4.0.": "cc-by-4.0-notice", "SPDX-License-Identifier: MPL-2.0": "mpl-2.0-notice", "released under the GPLv3": "gpl-3.0-notice",
+        "under the terms of the GNU Lesser General Public License, version 2.1": "lgpl-2.1-notice", "Released under the Unlicense": "unlicense-notice",
+    }.items():
+        assert found(text) == {want}
+    assert found(forms["bsd-2-clause"][0]) == {"bsd-2-clause"} and found(forms["bsd-3-clause"][0]) == {"bsd-3-clause"}
+
+
 def plain_path(scores, penalty):
     best = None
     for path in itertools.product(range(scores.shape[1]), repeat=len(scores)):
