@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from kitchen_ledger.llm.corpus import table
 from kitchen_ledger.session import written
 
-#: About so many labelled documents, spread over the whole corpus, train the model.
-TRAINING_DOCUMENTS = 20_000
-#: A language needs this share of the training documents, which bounds the model's size.
-LEAST_SHARE = 0.01
+#: About so many labelled documents of each language, spread over the whole corpus, train the model.
+TRAINING_DOCUMENTS = 5_000
 BINS = 1 << 16
+#: With many languages each has fewer bins, down to LEAST_BINS, so that the model has about so many scores.
+MOST_SCORES = 1 << 23
+LEAST_BINS = 1 << 12
 SWITCH_PENALTY = 12.0
 #: A language can use a script that makes up this share of its training words.
 LEAST_SCRIPT_SHARE = 0.001
 UNKNOWN = "und"
-#: Characters of text that are scored at a time.
+#: Characters of text that are counted or scored at a time.
 _AT_ONCE = 1 << 20
+#: Characters times languages whose best paths are found at a time.
+_PATHS_AT_ONCE = 1 << 26
 
 #: First byte in UTF-8 from which each script range starts: Latin, Greek, Cyrillic,
 #: Armenian and Hebrew, Arabic and Syriac, South Asian and other, kana and CJK
@@ -56,13 +59,13 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return bins, start, end, np.searchsorted(begins, start, side="right") - 1, script
 
 
-def _some(texts: pd.Series) -> Iterator[tuple[int, list[str]]]:
+def _some(texts: pd.Series, at_once: int = _AT_ONCE) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts of bounded size together, with the number of the first."""
     first, held, size = 0, [], 0
     for k, text in enumerate(texts):
         held.append(text or "")
         size += len(held[-1])
-        if size > _AT_ONCE:
+        if size > at_once:
             yield first, held
             first, held, size = k + 1, [], 0
     if held:
@@ -86,14 +89,24 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "bin": used, "n": total[used]})
 
 
+def bins_shift(langs: int) -> int:
+    """By how many bits bin numbers are shortened for so many languages."""
+    shift = 0
+    while langs * (BINS >> shift) > MOST_SCORES and BINS >> shift > LEAST_BINS:
+        shift += 1
+    return shift
+
+
 class Model:
     """Log-probabilities of trigrams by language, and which scripts each language uses."""
 
     def __init__(self, langs: list[str], counts: np.ndarray):
-        trigrams = counts[:, :BINS] + 0.1
+        n = counts.shape[1] - len(SCRIPT_STARTS)
+        self.shift = np.uint32((BINS // n).bit_length() - 1)
+        trigrams = counts[:, :n] + np.float32(0.1)
         self.langs = langs
         self.scores = np.log(trigrams / trigrams.sum(axis=1, keepdims=True)).T.astype(np.float32)
-        scripts = counts[:, BINS:].T
+        scripts = counts[:, n:].T
         self.uses = scripts >= LEAST_SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
         self.uses[~self.uses.any(axis=1)] = True  # a script that no language uses rules none out
 
@@ -103,6 +116,7 @@ class Model:
         for first, held in _some(texts):
             bins, start, end, owner, script = words_of(held)
             if len(start):
+                bins >>= self.shift
                 of_word = np.stack([np.add.reduceat(lang[bins], np.stack([start, end], 1).ravel())[::2] for lang in self.scores.T], 1)
                 scores.append(np.where(self.uses[script], of_word, of_word.min() * 2).astype(np.float32))
                 owners.append(owner + first)
@@ -140,7 +154,7 @@ def best_paths(scores: np.ndarray, owner: np.ndarray, texts: int, penalty: float
 
 
 def _labels(model: Model, penalty: float):
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def some(texts: pd.Series) -> pd.DataFrame:
         scores, owner, letters = model.word_scores(texts)
         path = best_paths(scores, owner, len(texts), penalty)
         weight = np.zeros((len(texts), len(model.langs)))
@@ -155,6 +169,10 @@ def _labels(model: Model, penalty: float):
             "lang": np.where(total > 0, langs, UNKNOWN), "score": weight.max(axis=1) / np.maximum(total, 1), "spans": spans,
         })
 
+    def run(texts: pd.Series) -> pd.DataFrame:
+        parts = [some(pd.Series(held)) for _, held in _some(texts, _PATHS_AT_ONCE // len(model.langs))]
+        return pd.concat(parts or [some(texts)], ignore_index=True)
+
     run.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
     return run
 
@@ -162,25 +180,25 @@ def _labels(model: Model, penalty: float):
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model | None:
     """Model from ``labelled(doc_id, lang, text)``; None without a labelled text.
 
-    Uses the whole texts of about ``documents`` rows, chosen by a hash of their id.
+    Uses the whole texts of about ``documents`` rows of each language, chosen by a hash of their id.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    share = documents / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = written(labelled.groupBy("lang").agg(F.count("*").alias("size")), "language")
+    shift = bins_shift(sizes.count())
+    place = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30))
+    labelled = labelled.join(sizes, "lang").where(place * F.col("size") < F.lit(documents << 30))
+    # script counts follow the trigram bins
+    bin_ = F.when(F.col("bin") < BINS, F.shiftright("bin", shift)).otherwise(F.col("bin") - BINS + (BINS >> shift))
     counts = written(
         labelled.select("lang", "text").mapInPandas(_counted, "lang string, bin int, n long")
-        .groupBy("lang", "bin").agg(F.sum("n").alias("n")),
+        .groupBy("lang", bin_.alias("bin")).agg(F.sum("n").alias("n")),
         "language",
     )
-    sizes = counts.where(F.col("bin") < BINS).groupBy("lang").agg(F.sum("n").alias("size"))
-    least = LEAST_SHARE * (sizes.agg(F.sum("size")).first()[0] or 0)
-    # at most 1 / LEAST_SHARE languages with BINS counts each
-    rows = counts.join(sizes.where(F.col("size") >= least), "lang").select("lang", "bin", "n").toPandas()
+    rows = counts.toArrow().to_pandas()
     langs = sorted(set(rows["lang"]))
     if not langs:
         return None
-    table_of = np.zeros((len(langs), BINS + len(SCRIPT_STARTS)))
+    table_of = np.zeros((len(langs), (BINS >> shift) + len(SCRIPT_STARTS)), dtype=np.float32)
     table_of[np.searchsorted(langs, rows["lang"].to_numpy(dtype=str)), rows["bin"]] = rows["n"]
     return Model(langs, table_of)
 

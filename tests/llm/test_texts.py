@@ -131,6 +131,19 @@ def test_languages_and_spans(spark, docs, no_docs):
     assert {r.lang_pred for r in language.with_language(rows, None, ["doc_id"]).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    rng = random.Random(13)
+    # made-up words over other letters
+    other = lambda n: " ".join("".join(rng.choice("kuaiow") for _ in range(rng.randint(3, 8))) for _ in range(n))
+    rows = [(k, "en", sentence(rng, "en", 400)) for k in range(600)] + [(1000 + k, "xx", other(200)) for k in range(4)]
+    labelled = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    new = spark.createDataFrame([(1, other(50)), (2, sentence(rng, "en", 50))], "doc_id long, text string")
+    for most in (language.MOST_SCORES, 1 << 14):  # the second leaves fewer bins to each language
+        monkeypatch.setattr(language, "MOST_SCORES", most)
+        model = language.train(labelled, documents=100)
+        assert {r.doc_id: r.lang_pred for r in language.with_language(new, model, ["doc_id"]).collect()} == {1: "xx", 2: "en"}
+
+
 def test_held_out_accuracy(spark, sf01):
     got = language.document_languages(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet"), "doc_id")
     assert got.where("held_out and text is not null").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
