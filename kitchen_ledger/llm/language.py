@@ -214,7 +214,9 @@ def with_language(docs: DataFrame, model: Model | None, keys: list[str], penalty
     if model is None:
         empty = F.lit(None).cast("array<struct<lang: string, words: int>>")
         return docs.select(*keys, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), empty.alias("spans"))
-    found = docs.select(*keys, F.pandas_udf(_labels(model, penalty), kind)("text").alias("found"))
+    # to the model every byte outside ASCII is part of a letter, also those of dashes and emoji
+    letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    found = docs.select(*keys, F.pandas_udf(_labels(model, penalty), kind)(letters).alias("found"))
     return found.select(*keys, F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
 
 

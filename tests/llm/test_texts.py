@@ -122,11 +122,12 @@ def test_languages_and_spans(spark, docs, no_docs):
     model = language.train(docs.select("doc_id", "lang", "text").where("lang in ('en', 'de')"))
     rng = random.Random(8)
     mixed = sentence(rng, "en", 30) + " " + sentence(rng, "de", 20)
-    rows = spark.createDataFrame([(1, mixed), (2, None), (3, "12 34 !"), (4, ""), (5, sentence(rng, "de", 40))], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, mixed), (2, None), (3, "12 34 !"), (4, ""), (5, sentence(rng, "de", 40)),
+                                  (6, "😀 – “12” €\u00a0。")], "doc_id long, text string")
     got = {r.doc_id: r for r in language.with_language(rows, model, ["doc_id"]).collect()}
     assert [s.lang for s in got[1].spans] == ["en", "de"] and abs(got[1].spans[0].words - 30) <= 2
     assert got[5].lang_pred == "de" and got[5].score == 1
-    assert all((got[k].lang_pred, got[k].score, got[k].spans) == ("und", 0, []) for k in (2, 3, 4))
+    assert all((got[k].lang_pred, got[k].score, got[k].spans) == ("und", 0, []) for k in (2, 3, 4, 6))
     assert language.train(no_docs) is None
     assert {r.lang_pred for r in language.with_language(rows, None, ["doc_id"]).collect()} == {"und"}
 
