@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from kitchen_ledger.llm.corpus import spare, table
 from kitchen_ledger.session import written
 
-#: Seeds: words at "1" must agree, words at "0" may differ.
-SEEDS = ("1110110111", "110101100111", "101100111011")
+#: Seeds: words at "1" must agree, words at "0" may differ.  Together they fit into every
+#: passage of LEAST_WORDS words or more in which AGREEMENT of the words agree, wherever the
+#: others are: into all of 13, 15, 20 and 25 words, and a longer one holds one of these.
+SEEDS = ("11110111", "110011111", "1010111011", "11101010011", "110100101011", "111010001011")
 SPAN = max(map(len, SEEDS))
 #: Shortest contaminated stretch in words, and the share of them that must agree.
 LEAST_WORDS = 13

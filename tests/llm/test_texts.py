@@ -184,6 +184,16 @@ def test_benchmark_passages_are_found_with_substitutions(spark, docs):
     assert decontamination.without_leaks(rows, items.limit(0)).count() == rows.count()
 
 
+@pytest.mark.parametrize("words", range(decontamination.LEAST_WORDS, 26))
+def test_a_seed_fits_wherever_words_are_replaced(words):
+    replaced = words - -(-words * round(100 * decontamination.AGREEMENT) // 100)
+    passages = np.array([sum(1 << k for k in places) for places in itertools.combinations(range(words), replaced)])
+    for seed in decontamination.SEEDS:
+        for start in range(words - len(seed) + 1):
+            passages = passages[passages & (int(seed[::-1], 2) << start) != 0]
+    assert len(passages) == 0
+
+
 def test_agreeing_stretch_is_the_longest():
     rng = np.random.default_rng(5)
     for _ in range(60):
