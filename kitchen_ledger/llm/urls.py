@@ -2,7 +2,9 @@
 
 Two Markov models of variable order learn from the URLs that rules accept and
 reject.  A character's probability mixes its counts after longer and longer
-contexts.  A URL that no rule decides is judged by the mean log-likelihood
+contexts.  They see all of a URL but its
+scheme, which says how a page is fetched and not what it holds.  A URL that
+no rule decides is judged by the mean log-likelihood
 difference of its characters between the models, against a limit that best
 separates rule-decided URLs which the models haven't seen.
 """
@@ -56,9 +58,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
-def _simplified(address: Column) -> Column:
-    """The address over a small alphabet, with marks for its start and end."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(address), "[0-9]", "0"), f"[^{_KNOWN}]", "~")
+def _simplified(url: Column) -> Column:
+    """The URL over a small alphabet, with marks for its start and end."""
+    address = F.regexp_replace(F.lower(url), "^[a-z][a-z0-9+.-]*://", "")
+    plain = F.regexp_replace(F.regexp_replace(address, "[0-9]", "0"), f"[^{_KNOWN}]", "~")
     return F.concat(F.lit("^" * (LONGEST - 1)), plain, F.lit("$"))
 
 
@@ -127,7 +130,7 @@ def best_limit(scored: DataFrame) -> float:
 def judged(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``score`` from ``url``.
 
-    ``score`` is null where a rule decides.  A URL without host and path gives
+    ``score`` is null where a rule decides.  A null or empty URL gives
     the models nothing to object to and is allowed.  Without both accepted and
     rejected examples scores are compared with 0.  Columns with the names of
     results are replaced.
@@ -136,7 +139,7 @@ def judged(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> D
     found, chars = spare(pages, "found", "chars")
     host, path = host_and_path(F.col("url"))
     rows = pages.withColumns({"host": host, "path": path}).withColumn(found, matching_rule(F.col("host"), F.col("path"), rules))
-    rows = rows.withColumn(chars, _simplified(F.concat("host", "path")))
+    rows = rows.withColumn(chars, _simplified(F.coalesce("url", F.lit(""))))
     distinct = written(
         rows.select(F.col(chars).alias("chars"), (F.col(f"{found}.verdict") == ALLOW).alias("accepted")).distinct(), "urls"
     )
@@ -145,7 +148,7 @@ def judged(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> D
     models = character_models(labelled.where(~held_out))
     scores = written(likelihood_difference(distinct.where(F.col("accepted").isNull() | held_out), models), "urls")
     limit = best_limit(scores.join(labelled.where(held_out), "chars"))
-    empty = F.concat("host", "path") == ""
+    empty = F.coalesce("url", F.lit("")) == ""
     by_model = F.when(empty | (F.col("score") >= limit), F.lit(ALLOW)).otherwise(F.lit(BLOCK))
     return (
         rows.join(scores.withColumnRenamed("chars", chars), chars, "left")

@@ -219,6 +219,17 @@ def test_url_rules_and_models(spark):
     assert got[1007].verdict == "allow" and got[1000].verdict == "allow"
 
 
+def test_url_models_see_queries_and_urls_without_a_scheme(spark):
+    rng = random.Random(14)
+    name = lambda: "".join(rng.choice("abcdef") for _ in range(5))
+    # made-up addresses: what tells the two kinds apart stands in the query
+    rows = [(k, f"http://{name()}.{'ok' if k % 2 else 'no'}/?{'article=read' if k % 2 else 'casino=spin'}") for k in range(300)]
+    rows += [(1000, "http://abc.xy/?casino=spin"), (1001, "http://abc.xy/?article=read"), (1002, "abc.xy/?casino=spin")]
+    rules = [("ok", "/", "allow"), ("no", "/", "block")]
+    got = {r.page_id: r for r in urls.judged(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert got[1000].verdict == got[1002].verdict == "block" and got[1000].score == got[1002].score < got[1001].score
+
+
 def test_the_pipeline_keeps_columns_and_fills_shards(spark, tmp_path, docs):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, " ".join(corpus()[40][1].split()[:40]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
