@@ -16,8 +16,10 @@ from kitchen_ledger.plans import (
     allocation,
     analytics,
     changes,
+    medicine,
     models,
     payments,
+    purchases,
     quality,
     refresh,
     reports,
@@ -169,6 +171,24 @@ def fulfil_equipment_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, out, "outcomes")
 
 
+def buy_equipment(spark: SparkSession, folder: str, chosen: DataFrame | None = None) -> DataFrame:
+    """Buy ordered equipment for ``chosen(equipment_type, class_id)``, by default for every requirement.
+
+    Publishes new stock and the orders that stay pending together.
+    """
+    ds = load_dataset(spark, folder, ["equipment_moves", "equipment_needs", "lessons", "courses"])
+    outcomes, new_stock, pending = purchases.buy_equipment(ds, purchases.requirement_requests(ds, chosen))
+    out = publish_tables(spark, "buy_equipment", {"outcomes": outcomes, "stock": new_stock, "pending_orders": pending})
+    return read_published(spark, out, "outcomes")
+
+
+def buy_equipment_for_lessons(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase for each lesson requirement."""
+    return buy_equipment(spark, folder).select(
+        "equipment_id", "outcome", "stock_before", "stock_after", "bought", "orders_removed"
+    )
+
+
 # Allocation ------------------------------------------------------------------
 
 _ALLOCATION_TABLES = ["courses", "studios", "equipment_moves", "equipment_needs"]
@@ -310,6 +330,14 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.heavy_hitter_products(load_dataset(spark, folder, ["ingredient_orders"]))
 
 
+def course_medicine_conflicts(
+    spark: SparkSession, folder: str, kits: DataFrame, learner_intolerances: DataFrame, instructor_intolerances: DataFrame
+) -> DataFrame:
+    """Medicines in first-aid kits that people on the course can't tolerate."""
+    ds = load_dataset(spark, folder, ["courses", "enrolments", "learners", "lessons", "instructors"])
+    return medicine.course_medicine_conflicts(ds, kits, learner_intolerances, instructor_intolerances)
+
+
 # Changes ---------------------------------------------------------------------
 
 

@@ -178,12 +178,13 @@ def fulfil_orders(ds: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
     final = (
         seq_rows.where("eff")
         .groupBy(*KEY)
-        .agg(F.max_by("x_after", "req_order").alias("final_amount"))
+        .agg((F.max_by("x_after", "req_order") - F.min("a0")).alias("change"))
     )
+    # every stock row of a key changes by the same amount
     new_stock = stock.join(final, KEY, "left").select(
         "available_equipment_id",
         *KEY,
-        F.coalesce(F.col("final_amount"), F.col("amount_of_equipment")).alias("amount_of_equipment"),
+        (F.col("amount_of_equipment") + F.coalesce(F.col("change"), F.lit(0))).alias("amount_of_equipment"),
     )
     consumed_keys = req.where(placed & F.col("q").isNotNull()).select(
         "equipment_type", "class_id", "place_id"

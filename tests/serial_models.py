@@ -62,10 +62,46 @@ def fulfil_serial(folder: str) -> dict:
             new, why = n, "capped"
         else:
             new, why = a + q, "fits"
-        stock[(t, place)] = [new] * len(rows)
+        stock[(t, place)] = [amount + new - a for amount in rows]
         consumed |= {o["move_id"] for o in mine}
         out[(t, cls)] = (why, a, new, q)
-    return out
+    left = sorted(amount for amounts in stock.values() for amount in amounts)
+    return out, left
+
+
+def buy_serial(requests: list[tuple], places: dict, stock: dict, orders: list[tuple]) -> tuple[list, dict, list]:
+    """Requests ``(type, lesson, need)`` in order, one by one.
+
+    ``stock`` maps (type, studio) to the amounts of its rows, ``orders`` are ``(id, type, lesson, studio, units)``.
+    """
+    stock, orders, out = {k: list(v) for k, v in stock.items()}, list(orders), []
+    for kind, lesson, need in requests:
+        place = places.get(lesson)
+        if place is None:
+            out.append(("no_studio", None, None, 0, 0))
+            continue
+        mine = [o for o in orders if o[1:4] == (kind, lesson, place)]
+        if (kind, place) not in stock:
+            out.append(("no_stock", None, None, 0, len(mine)))
+            orders = [o for o in orders if o not in mine]
+            continue
+        a = stock[kind, place][0]
+        if not mine:
+            out.append(("no_orders", a, a, 0, 0))
+            continue
+        q = sum(o[4] for o in mine)
+        if need is None:
+            why, new = "no_need", a + q
+        elif need < a:
+            why, new = "surplus", need
+        elif q > need - a:
+            why, new = "capped", need
+        else:
+            why, new = "fits", a + q
+        stock[kind, place] = [x + new - a for x in stock[kind, place]]
+        orders = [o for o in orders if o not in mine]
+        out.append((why, a, new, new - a, len(mine)))
+    return out, stock, orders
 
 
 def assign_serial(folder: str, order: str = "course_id") -> dict:

@@ -9,6 +9,7 @@ import pytest
 
 from kitchen_ledger import jobs
 from kitchen_ledger.plans import allocation, check_sql
+from kitchen_ledger.plans import stock as plans_stock
 from kitchen_ledger.sources.tables import load_dataset
 from tests.oracle import assert_same_rows
 from tests.serial_models import assign_serial, fulfil_serial
@@ -37,8 +38,10 @@ def test_fulfil_equals_serial_walk(spark, where):
         (r.equipment_type, r.class_id): (r.outcome, r.stock_before, r.stock_after, r.consumed)
         for r in jobs.fulfil_equipment_orders(spark, folder).collect()
     }
-    want = fulfil_serial(folder)
+    want, amounts = fulfil_serial(folder)
     assert got == want
+    stock = plans_stock.fulfil_orders(load_dataset(spark, folder))[1]
+    assert sorted(r.amount_of_equipment for r in stock.collect()) == amounts
 
 
 @pytest.mark.parametrize("where", ["sf0.001", "sf0.01", "odd"])
