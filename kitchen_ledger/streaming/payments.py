@@ -1,204 +1,117 @@
 """Streaming jobs over the payment change log.
 
-State lives in Spark's built-in state store.  A grouped aggregation keeps,
-per payment document, the list of its log rows (a document has only a
-handful).  Each micro-batch therefore sees, for every document it touched,
-the document's whole history, and derives its events with ordinary
-DataFrame operations: which rows are replays (a repeated ``seq``), whether
-the document was live before each event, and the change each event made to
-the number of live documents (+1, 0 or -1).  The jobs then apply those
-events in ``seq`` order:
-
-* current payments: upserts and deletes of the payment table;
-* member counts: per-course paid and published members;
-* anomalies: per-registration live documents, plus the running greatest
-  ``logged_at``;
-
-keeping their own small per-key state in keyed change logs
-(:mod:`kitchen_ledger.streaming.sinks`).  Events already applied (``seq``
-not above the key's last one) are skipped, so re-deriving a document's
-older events is harmless.  Order-dependent running values use the bucketed
-scans of :mod:`kitchen_ledger.operators.scan`, so a hot course or
-registration is spread over many tasks.
+Each micro-batch is merged into small keyed tables (:mod:`kitchen_ledger.streaming.sinks`):
+the documents that are live, one row each, and the last ``seq`` that was
+taken.  A batch reads only the live documents that it names, puts them before its own
+rows as the INSERTs that opened them, and then works on that short log just as the
+batch jobs do on the whole one (:mod:`kitchen_ledger.plans.payments`).  So state grows with
+the live documents and not with the log.
 
 The log must arrive in ``seq`` order across micro-batches, as a partition of
-an ordered log does; inside a batch rows are sorted.
+an ordered log does; inside a batch rows are sorted.  A row that isn't above the last
+``seq`` is therefore a replay.  Daily counts alone take rows in any order.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kitchen_ledger.operators.scan import running, seq_bucket
-from kitchen_ledger.schema import SCHEMAS
-from kitchen_ledger.streaming.sinks import read_latest, write_changes
+from kitchen_ledger.plans.payments import event_copies, judged_events, late_events, live_documents, with_acts
+from kitchen_ledger.streaming.sinks import last_commit, read_latest, row_schema, write_changes
 from kitchen_ledger.streaming.sources import read_stream, run_to_end
 
 DOC = "payment_document_id"
 
+PAYMENT_SCHEMA = row_schema(f"{DOC} long, registration_id long, inserted_seq long")
+_CLOCK_SCHEMA = row_schema("clock int, last_seq long, latest timestamp")
 
-def _history_stream(spark: SparkSession, log_path: str, max_files: int | None) -> DataFrame:
-    """Per document, all its log rows so far (update mode)."""
+
+def _run(
+    spark: SparkSession, log_path: str, max_files: int | None, handler: Callable[[DataFrame, int], None], checkpoint: str
+) -> None:
     log = read_stream(spark, log_path, "payment_log", max_files)
-    return log.groupBy(DOC).agg(
-        F.collect_list(F.struct("seq", "op", "registration_id", "logged_at")).alias("rows")
-    )
+    query = log.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_to_end(query)
 
 
-def document_events(histories: DataFrame) -> DataFrame:
-    """Events of the given documents' histories, one per distinct ``seq``.
+def _merge(
+    batch: DataFrame, batch_id: int, root: str, use: Callable[[DataFrame, tuple | None], None], by_registration: bool = False
+) -> None:
+    """Merge a batch of log rows into the live documents under ``root``.
 
-    Columns: ``seq, op, payment_document_id, registration_id, logged_at,
-    copies, live_before, delta, doc_registration, inserted_seq`` where
-    ``inserted_seq`` is the INSERT that made the document live (null when
-    it is not live after the event).
+    ``use(events, clock)`` gets the batch's events after the live documents they name, all with
+    :func:`with_acts` applied, and the last ``seq`` and greatest ``logged_at`` before the batch.  With
+    ``by_registration`` all live documents of the registrations that are named come first too.
     """
-    rows = histories.select(DOC, F.explode("rows").alias("r")).select(DOC, "r.*")
-    events = rows.groupBy(DOC, "seq").agg(
-        F.first("op").alias("op"),
-        F.first("registration_id").alias("registration_id"),
-        F.first("logged_at").alias("logged_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    w = Window.partitionBy(DOC).orderBy("seq")
-    live_before = F.coalesce(F.lag("op").over(w) == "INSERT", F.lit(False))
-    events = events.withColumn("live_before", live_before).withColumn(
-        "prev_registration", F.lag("registration_id").over(w)
-    )
-    makes_live = (F.col("op") == "INSERT") & ~F.col("live_before")
-    delta = F.when(makes_live, 1).when((F.col("op") == "DELETE") & F.col("live_before"), -1).otherwise(0)
-    events = events.withColumn("delta", delta.cast("int")).withColumn(
-        "made_live", F.max(F.when(makes_live, F.col("seq"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    live_after = (F.col("op") == "INSERT")
-    return events.select(
-        "seq",
-        "op",
-        DOC,
-        "registration_id",
-        "logged_at",
-        "copies",
-        "live_before",
-        "delta",
-        F.when((F.col("op") == "DELETE") & F.col("live_before"), F.col("prev_registration"))
-        .otherwise(F.col("registration_id"))
-        .alias("doc_registration"),
-        F.when(live_after, F.col("made_live")).alias("inserted_seq"),
-    )
-
-
-def _run(histories: DataFrame, handler, checkpoint: str) -> None:
-    q = (
-        histories.writeStream.outputMode("update")
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-
-
-def _state_of(
-    spark: SparkSession, root: str, keys: list[str], schema: T.StructType, touched: DataFrame, batch_id: int
-) -> DataFrame:
-    """State rows of the touched keys as they were before the batch."""
-    return read_latest(spark, root, keys, schema, batch_id).join(touched, keys, "left_semi")
+    spark = batch.sparkSession
+    clock = read_latest(spark, f"{root}/clock", ["clock"], _CLOCK_SCHEMA, batch_id).first()
+    events = event_copies(batch.where(F.col("seq") > clock.last_seq) if clock else batch).withColumn("is_new", F.lit(True))
+    stored = read_latest(spark, f"{root}/documents", [DOC], PAYMENT_SCHEMA, batch_id)
+    known = stored.join(events, DOC, "left_semi")
+    if by_registration:
+        known = known.union(stored.join(events, "registration_id", "left_semi").select(*stored.columns)).distinct()
+    opened = known.select(F.col("inserted_seq").alias("seq"), F.lit("INSERT").alias("op"), DOC, "registration_id", F.lit(False).alias("is_new"))
+    events = with_acts(events.unionByName(opened, allowMissingColumns=True)).persist()
+    use(events, clock)
+    live = events.where("is_new").select(DOC).distinct().join(live_documents(events), DOC, "left")
+    write_changes(live.withColumn("_deleted", F.col("inserted_seq").isNull()), f"{root}/documents", batch_id, [DOC], PAYMENT_SCHEMA)
+    now = events.where("is_new").agg(F.lit(0).alias("clock"), F.max("seq").alias("last_seq"), F.max("logged_at").alias("latest"))
+    if clock:
+        now = now.select("clock", F.greatest("last_seq", F.lit(clock.last_seq)).alias("last_seq"), F.greatest("latest", F.lit(clock.latest)).alias("latest"))
+    write_changes(now.where("last_seq is not null"), f"{root}/clock", batch_id, ["clock"], _CLOCK_SCHEMA)
+    events.unpersist()
 
 
 # Current payments --------------------------------------------------------------
 
-PAYMENT_SCHEMA = T.StructType(
-    [
-        T.StructField(DOC, T.LongType()),
-        T.StructField("registration_id", T.LongType()),
-        T.StructField("inserted_seq", T.LongType()),
-    ]
-)
-
-
-def _payment_changes(root: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = (
-            document_events(batch)
-            .groupBy(DOC)
-            .agg(F.max_by(F.struct("doc_registration", "inserted_seq"), "seq").alias("s"))
-            .select(
-                DOC,
-                F.col("s.doc_registration").alias("registration_id"),
-                F.col("s.inserted_seq").alias("inserted_seq"),
-                F.col("s.inserted_seq").isNull().alias("_deleted"),
-            )
-        )
-        write_changes(last, root, batch_id, [DOC], PAYMENT_SCHEMA)
-
-    return apply
-
 
 def stream_current_payments(
     spark: SparkSession, log_path: str, work: str, max_files: int | None = None
 ) -> DataFrame:
     """The live payment table maintained from the streamed log."""
-    root = f"{work}/payments"
-    _run(_history_stream(spark, log_path, max_files), _payment_changes(root), f"{work}/checkpoints/payments")
-    return read_latest(spark, root, [DOC], PAYMENT_SCHEMA)
+    root = f"{work}/current_payments"
+    _run(
+        spark, log_path, max_files,
+        lambda batch, batch_id: _merge(batch, batch_id, root, lambda events, clock: None),
+        f"{work}/checkpoints/current_payments",
+    )
+    return read_latest(spark, f"{root}/documents", [DOC], PAYMENT_SCHEMA)
 
 
 # Member counts -----------------------------------------------------------------
 
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("course_id", T.LongType()),
-        T.StructField("paid_count", T.LongType()),
-        T.StructField("members", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
+COUNT_SCHEMA = row_schema("course_id long, paid_count long, members long, last_seq long")
 
 
-def _member_changes(root: str, ds: dict[str, DataFrame]):
-    regs = ds["enrolments"].select(F.col("registration_id").alias("doc_registration"), "course_id")
-    courses = ds["courses"].select("course_id", "place_id", "number_of_members")
+def _member_changes(root: str, ds: dict[str, DataFrame]) -> Callable[[DataFrame, int], None]:
+    regs = ds["enrolments"].select(F.col("registration_id").alias("of_registration"), "course_id")
     studios = ds["studios"].select("place_id", "capacity", F.lit(True).alias("studio_exists"))
+    courses = ds["courses"].select("course_id", "place_id", "number_of_members").join(studios, "place_id", "left")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = document_events(batch).join(regs, "doc_registration").join(courses, "course_id")
-        touched = events.select("course_id").distinct()
-        state = _state_of(spark, root, ["course_id"], COUNT_SCHEMA, touched, batch_id)
-        fresh = (
-            events.join(state, "course_id", "left")
-            .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-            .join(studios, "place_id", "left")
-            .withColumn("paid0", F.coalesce(F.col("paid_count"), F.lit(0)))
-            .withColumn("published0", F.coalesce(F.col("members"), F.col("number_of_members").cast("bigint")))
-        )
-        fresh = running(fresh, ["course_id"], ["seq"], seq_bucket(F.col("seq")), {"run": ("sum", "delta")})
-        paid_now = F.col("paid0") + F.col("run")
-        fits = F.col("place_id").isNull() | (
-            F.col("studio_exists").isNotNull() & (paid_now <= F.col("capacity"))
-        )
-        out = (
-            fresh.withColumn("paid_now", paid_now)
-            .withColumn("counts", (F.col("delta") != 0) & fits)
-            .groupBy("course_id")
-            .agg(
-                F.max_by("paid_now", "seq").alias("paid_count"),
-                F.max_by(F.when(F.col("counts"), F.col("paid_now")), F.when(F.col("counts"), F.col("seq"))).alias("last_fit"),
-                F.first("published0").alias("published0"),
+        def count(events: DataFrame, clock: tuple | None) -> None:
+            counts = f"{root}/courses"
+            moves = events.where("is_new").join(regs, "of_registration").join(courses, "course_id")
+            before = read_latest(batch.sparkSession, counts, ["course_id"], COUNT_SCHEMA, batch_id).drop("last_seq")
+            moves = running(moves.join(before, "course_id", "left"), ["course_id"], ["seq"], seq_bucket(F.col("seq")), {"run": ("sum", "delta")})
+            paid = F.coalesce("paid_count", F.lit(0)) + F.col("run")
+            fits = F.col("place_id").isNull() | (F.col("studio_exists") & (paid <= F.col("capacity")))
+            follows = (F.col("delta") != 0) & F.coalesce(fits, F.lit(False))
+            out = moves.groupBy("course_id").agg(
+                F.max_by(paid, "seq").alias("paid_count"),
+                F.coalesce(
+                    F.max_by(F.when(follows, paid), F.when(follows, F.col("seq"))),
+                    F.first(F.coalesce(F.col("members"), F.col("number_of_members").cast("long"))),
+                ).alias("members"),
                 F.max("seq").alias("last_seq"),
             )
-            .select(
-                "course_id",
-                F.col("paid_count").cast("bigint").alias("paid_count"),
-                F.coalesce(F.col("last_fit"), F.col("published0")).cast("bigint").alias("members"),
-                "last_seq",
-            )
-        )
-        write_changes(out, root, batch_id, ["course_id"], COUNT_SCHEMA)
+            write_changes(out, counts, batch_id, ["course_id"], COUNT_SCHEMA)
+
+        _merge(batch, batch_id, root, count)
 
     return apply
 
@@ -217,82 +130,35 @@ def stream_member_counts(
     published count stays.  ``ds`` supplies the static enrolments, courses
     and studios.
     """
-    root = f"{work}/member_counts"
-    _run(
-        _history_stream(spark, log_path, max_files),
-        _member_changes(root, ds),
-        f"{work}/checkpoints/member_counts",
-    )
-    return read_latest(spark, root, ["course_id"], COUNT_SCHEMA)
+    root = f"{work}/course_members"
+    _run(spark, log_path, max_files, _member_changes(root, ds), f"{work}/checkpoints/course_members")
+    return read_latest(spark, f"{root}/courses", ["course_id"], COUNT_SCHEMA)
 
 
 # Anomalies -----------------------------------------------------------------------
 
-ANOMALY_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("anomaly", T.StringType())]
-)
-_REG_SCHEMA = T.StructType(
-    [
-        T.StructField("doc_registration", T.LongType()),
-        T.StructField("live_docs", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-_CLOCK_SCHEMA = T.StructType(
-    [
-        T.StructField("clock", T.IntegerType()),
-        T.StructField("latest", T.TimestampNTZType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-
-
-def _anomaly_changes(root: str, reg_root: str, clock_root: str):
+ANOMALY_SCHEMA = row_schema("seq long, anomaly string")
+_COPIES_SCHEMA = row_schema("seq long, count long")
+
+
+def _anomaly_changes(root: str) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clock = read_latest(spark, clock_root, ["clock"], _CLOCK_SCHEMA, batch_id).first()
-        carried, clock_seq = (clock.latest, clock.last_seq) if clock else (None, None)
-        events = document_events(batch)
-        if clock_seq is not None:
-            events = events.where(F.col("seq") > F.lit(clock_seq))
-        touched = events.select("doc_registration").distinct()
-        state = _state_of(spark, reg_root, ["doc_registration"], _REG_SCHEMA, touched, batch_id)
-        ev = events.join(state.withColumnRenamed("last_seq", "reg_seq"), "doc_registration", "left")
-        bucket = seq_bucket(F.col("seq"))
-        ev = running(ev, ["doc_registration"], ["seq"], bucket, {"before": ("sum", "delta")}, inclusive=False)
-        ev = running(ev, [], ["seq"], bucket, {"earlier": ("max", "logged_at")}, inclusive=False)
-        live = F.coalesce(F.col("live_docs"), F.lit(0)) + F.coalesce(F.col("before"), F.lit(0))
-        earlier = F.col("earlier")
-        if carried is not None:
-            earlier = F.greatest(earlier, F.lit(carried).cast("timestamp_ntz"))
-        checks = [
-            ("late", F.coalesce(F.col("logged_at") < earlier, F.lit(False))),
-            ("unknown_delete", (F.col("op") == "DELETE") & ~F.col("live_before")),
-            ("second_document", (F.col("op") == "INSERT") & (live > 0)),
-            ("duplicate_insert", (F.col("op") == "INSERT") & F.col("live_before")),
-        ]
-        names = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
-        ev = ev.persist()
-        write_changes(
-            ev.select("seq", F.explode(names).alias("anomaly")), root, batch_id, ["seq", "anomaly"], ANOMALY_SCHEMA
-        )
-        regs = ev.groupBy("doc_registration").agg(
-            (F.coalesce(F.first("live_docs"), F.lit(0)) + F.sum("delta")).cast("bigint").alias("live_docs"),
-            F.max("seq").alias("last_seq"),
-        )
-        write_changes(regs, reg_root, batch_id, ["doc_registration"], _REG_SCHEMA)
-        newest = ev.agg(F.max("logged_at").alias("latest"), F.max("seq").alias("last_seq"))
-        row = newest.first()
-        if row.last_seq is not None:
-            latest = max(x for x in (row.latest, carried) if x is not None)
-            write_changes(
-                spark.createDataFrame([(0, latest, row.last_seq)], _CLOCK_SCHEMA),
-                clock_root,
-                batch_id,
-                ["clock"],
-                _CLOCK_SCHEMA,
-            )
-        ev.unpersist()
+        def flag(events: DataFrame, clock: tuple | None) -> None:
+            spark = batch.sparkSession
+            copies = batch.groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
+            logged = events.where("is_new").select("seq", "logged_at")
+            if clock:
+                stored = read_latest(spark, f"{root}/copies", ["seq"], _COPIES_SCHEMA, batch_id)
+                # a row that was taken in an earlier batch has been stored once, or as often as noted
+                earlier = F.when(F.col("seq") <= clock.last_seq, F.coalesce("count", F.lit(1))).otherwise(F.lit(0))
+                copies = copies.join(stored, "seq", "left").select("seq", (F.col("n") + earlier).alias("n"))
+                logged = logged.unionByName(spark.createDataFrame([(clock.last_seq, clock.latest)], "seq long, logged_at timestamp_ntz"))
+            found = judged_events(events).unionByName(late_events(logged))
+            new = found.where(F.col("seq") > clock.last_seq) if clock else found
+            write_changes(new, f"{root}/anomalies", batch_id, ["seq", "anomaly"], ANOMALY_SCHEMA)
+            write_changes(copies.where("n > 1").withColumnRenamed("n", "count"), f"{root}/copies", batch_id, ["seq"], _COPIES_SCHEMA)
+
+        _merge(batch, batch_id, root, flag, by_registration=True)
 
     return apply
 
@@ -301,44 +167,58 @@ def stream_payment_anomalies(
     spark: SparkSession, log_path: str, work: str, max_files: int | None = None
 ) -> DataFrame:
     """Anomalies flagged as the log streams in, with the copies of each seq."""
-    root, reg_root, clock_root = f"{work}/anomalies", f"{work}/registrations", f"{work}/clock"
-    _run(
-        _history_stream(spark, log_path, max_files),
-        _anomaly_changes(root, reg_root, clock_root),
-        f"{work}/checkpoints/anomalies",
-    )
-    copies = (
-        spark.read.schema(SCHEMAS["payment_log"])
-        .parquet(log_path)
-        .groupBy("seq")
-        .agg(F.count(F.lit(1)).alias("count"))
+    root = f"{work}/log_anomalies"
+    _run(spark, log_path, max_files, _anomaly_changes(root), f"{work}/checkpoints/log_anomalies")
+    copies = read_latest(spark, f"{root}/copies", ["seq"], _COPIES_SCHEMA)
+    flagged = read_latest(spark, f"{root}/anomalies", ["seq", "anomaly"], ANOMALY_SCHEMA)
+    replays = copies.select("seq", F.lit("replay").alias("anomaly"))
+    return flagged.unionByName(replays).join(copies, "seq", "left").select(
+        "seq", "anomaly", F.coalesce("count", F.lit(1)).alias("count")
     )
-    flagged = read_latest(spark, root, ["seq", "anomaly"], ANOMALY_SCHEMA)
-    replays = copies.where(F.col("count") > 1).select("seq", F.lit("replay").alias("anomaly"))
-    return flagged.unionByName(replays).join(copies, "seq").select("seq", "anomaly", "count")
 
 
 # Daily counts ---------------------------------------------------------------------
 
-DAY_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("inserts", T.LongType()),
-        T.StructField("deletes", T.LongType()),
-    ]
-)
+DAY_SCHEMA = row_schema("day date, inserts long, deletes long, final boolean")
+_SEEN_SCHEMA = row_schema("block long, seen long")
+_NEWEST_SCHEMA = row_schema("clock int, latest timestamp")
 LATE_DAYS = 3
-END_OF_INPUT_OP = "END"
 
 
-def _as_instant(ts):
-    """The wall-clock time read as UTC, as an event-time column.
+def _daily_changes(root: str) -> Callable[[DataFrame, int], None]:
+    days_root, seen_root, newest_root = f"{root}/days", f"{root}/seen", f"{root}/newest"
 
-    Independent of the session time zone, so day windows follow the
-    logged calendar days.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark, step = batch.sparkSession, 2 * batch_id + 1
+        seen = read_latest(spark, seen_root, ["block"], _SEEN_SCHEMA, step)
+        bit = F.pmod("seq", F.lit(64)).cast("int")
+        rows = (
+            batch.select("seq", "op", "logged_at").dropDuplicates(["seq"])
+            .withColumn("block", F.floor(F.col("seq") / 64)).join(seen, "block", "left")
+            .withColumn("seen", F.coalesce("seen", F.lit(0)))
+            .where(F.getbit("seen", bit) == 0)
+            .persist()
+        )
+        taken = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        blocks = rows.groupBy("block").agg(taken.bitwiseOR(F.first("seen")).alias("seen"))
+        write_changes(blocks, seen_root, step, ["block"], _SEEN_SCHEMA)
+        newest = read_latest(spark, newest_root, ["clock"], _NEWEST_SCHEMA, step).unionByName(rows.select(F.lit(0).alias("clock"), F.col("logged_at").alias("latest")))
+        latest = newest.agg(F.max("latest")).first()[0]
+        if latest is not None:
+            write_changes(spark.createDataFrame([(0, latest)], _NEWEST_SCHEMA), newest_root, step, ["clock"], _NEWEST_SCHEMA)
+        counted = rows.select(
+            F.to_date("logged_at").alias("day"), *[(F.col("op") == op).cast("long").alias(c) for op, c in (("INSERT", "inserts"), ("DELETE", "deletes"))],
+            F.lit(False).alias("final"),
+        )
+        stored = read_latest(spark, days_root, ["day"], DAY_SCHEMA, step)
+        days = stored.unionByName(counted).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("inserts", "deletes")], F.max("final").alias("final"))
+        over = F.date_add("day", 1 + LATE_DAYS).cast("timestamp_ntz") <= F.lit(latest)
+        # one row per day that has changed, be it only by becoming final
+        days = days.withColumn("final", F.col("final") | over).exceptAll(stored.select(*days.columns))
+        write_changes(days, days_root, step, ["day"], DAY_SCHEMA)
+        rows.unpersist()
+
+    return apply
 
 
 def stream_daily_payments(
@@ -348,60 +228,20 @@ def stream_daily_payments(
     max_files: int | None = None,
     close_input: bool = True,
 ) -> DataFrame:
-    """Inserts and deletes per calendar day of logging, emitted once final.
-
-    Replays are dropped by ``seq`` within the watermark.  A day is final
-    when the greatest ``logged_at`` seen passes its end by 72 hours; later
-    rows for it are dropped and its state is released.  When
-    ``close_input`` is set the job then appends an end-of-input marker to
-    its control feed, which moves the watermark to the end of the newest day,
-    so that every open day is emitted too.  A later run counts the days after it.
+    """Inserts and deletes per calendar day of logging, for the days that are final.
+
+    A day is final when the greatest ``logged_at`` seen has passed its end by 72 hours, or
+    when the feed is complete (``close_input``).  Rows may arrive in any order.  A row for a day that
+    is already final corrects it, in this run or a later one.  Which rows were counted is remembered as
+    one bit each, so replays never count again.
     """
-    log = read_stream(spark, log_path, "payment_log", max_files)
-    control = f"{work}/control"
-    spark.createDataFrame([], log.schema).write.mode("append").parquet(control)
-    stream = (
-        log.unionByName(spark.readStream.schema(log.schema).parquet(control))
-        .withColumn("event_time", _as_instant(F.col("logged_at")))
-        .withWatermark("event_time", f"{LATE_DAYS} days")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .groupBy(F.window("event_time", "1 day"))
-        .agg(
-            F.count(F.when(F.col("op") == "INSERT", 1)).alias("inserts"),
-            F.count(F.when(F.col("op") == "DELETE", 1)).alias("deletes"),
-        )
-        .select(
-            F.date_from_unix_date(
-                F.floor(F.unix_micros(F.col("window.start")) / 86_400_000_000).cast("int")
-            ).alias("day"),
-            "inserts",
-            "deletes",
-        )
-    )
-    out = f"{work}/daily_payments"
-
-    def run() -> None:
-        q = (
-            stream.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", f"{work}/checkpoints/daily_payments")
-            .trigger(availableNow=True)
-            .start()
-        )
-        run_to_end(q)
-
-    run()
-    newest = spark.read.schema(log.schema).parquet(log_path).agg(F.max("logged_at")).first()[0] if close_input else None
-    if newest:
-        end = dt.datetime.combine(newest.date(), dt.time()) + dt.timedelta(days=1 + LATE_DAYS)
-        spark.createDataFrame([(-1, END_OF_INPUT_OP, None, None, end)], log.schema).write.mode("append").parquet(control)
-        run()
-    try:
-        return spark.read.schema(DAY_SCHEMA).parquet(out).where(
-            F.col("inserts") + F.col("deletes") > 0
-        )
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], DAY_SCHEMA)
-        raise
+    root = f"{work}/payments_by_day"
+    _run(spark, log_path, max_files, _daily_changes(root), f"{work}/checkpoints/payments_by_day")
+    days_root = f"{root}/days"
+    days = read_latest(spark, days_root, ["day"], DAY_SCHEMA)
+    last = last_commit(spark, days_root)
+    # batches have odd numbers; the one that follows closes the days that are still open
+    if close_input and last is not None and last % 2:
+        write_changes(days.where("not final").withColumn("final", F.lit(True)), days_root, last + 1)
+        days = read_latest(spark, days_root, ["day"], DAY_SCHEMA)
+    return days.where("final and inserts + deletes > 0").drop("final")

@@ -21,6 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DELETED = "_deleted"
+_TYPES = {
+    "int": T.IntegerType(), "long": T.LongType(), "string": T.StringType(), "boolean": T.BooleanType(),
+    "date": T.DateType(), "timestamp": T.TimestampNTZType(),
+}
+
+
+def row_schema(columns: str) -> T.StructType:
+    """The schema for ``"<name> <type>, ..."``, which needs no session."""
+    fields = [column.split() for column in columns.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in fields])
+
+
 COMPACT_EVERY = 50
 
 
@@ -73,6 +85,11 @@ def _committed(spark: SparkSession, root: str, markers: str = "_commits") -> lis
         raise
 
 
+def last_commit(spark: SparkSession, root: str) -> int | None:
+    """The latest batch committed under ``root``."""
+    return max(_committed(spark, root), default=None)
+
+
 def read_latest(
     spark: SparkSession,
     root: str,
