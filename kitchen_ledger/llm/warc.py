@@ -38,13 +38,13 @@ _SEEKABLE = 0x8F92EAB1
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _name(page_id) -> str:
-    return f"<urn:page:{'' if pd.isna(page_id) else int(page_id)}>"
+def _name(page_id: str | None) -> str:
+    return f"<urn:page:{page_id or ''}>"
 
 
-def warc_record(page_id, url: str | None, payload: bytes, digest: str, refers_to, date: str) -> bytes:
+def warc_record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One WARC record with its HTTP header; a revisit leaves the payload out."""
-    revisit = not pd.isna(refers_to)
+    revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     lines = [
@@ -110,19 +110,20 @@ class _Bundle:
 
 def _writer(folder: str, date: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bundle, number, task = None, 0, TaskContext.get().partitionId()
+        bundle, number, task = None, 0, TaskContext.get()
+        # another attempt may get its rows in another order, so it writes bundles of its own
+        name = f"{task.partitionId():06d}-{task.taskAttemptId()}"
         for frame in frames:
             rows = []
             for page_id, url, html, digest, refers_to in frame.itertuples(index=False):
                 if bundle is None:
-                    bundle = _Bundle(folder, f"{task:06d}-{number:04d}.warc.zst")
+                    bundle = _Bundle(folder, f"{name}-{number:04d}.warc.zst")
                 record = warc_record(page_id, url, (html or "").encode(), digest, refers_to, date)
                 rows.append((page_id, *bundle.add(record)))
                 if bundle.size > BUNDLE_BYTES:
                     bundle.close()
                     bundle, number = None, number + 1
-            out = pd.DataFrame(rows, columns=["page_id", "bundle", "frame", "offset", "bytes"])
-            yield out.astype({"page_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["page_id", "bundle", "frame", "offset", "bytes"])
         if bundle is not None:
             bundle.close()
 
@@ -146,10 +147,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         .where("n > 1").drop("n")
     )
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    rows = pages.join(stored, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    # as text, large ids stay exact in Python also where others are null
+    rows = pages.join(stored, "digest", "left").select(
+        F.col("page_id").cast("string"), "url", "html", "digest", refers_to.cast("string").alias("refers_to")
+    )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    index = rows.mapInPandas(_writer(folder, date), "page_id long, bundle string, frame int, offset long, bytes long")
-    return written(index, "warc-index")
+    index = rows.mapInPandas(_writer(folder, date), "page_id string, bundle string, frame int, offset long, bytes long")
+    return written(index.withColumn("page_id", F.col("page_id").cast("long")), "warc-index")
 
 
 def seek_table(files: FileSystem, path: str) -> list[tuple[int, int]]:
@@ -167,9 +171,8 @@ def seek_table(files: FileSystem, path: str) -> list[tuple[int, int]]:
     return starts
 
 
-def _page(name: str | None) -> int | None:
-    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+def _page(name: str | None) -> str | None:
+    return (name or "").removeprefix("<urn:page:").removesuffix(">") or None
 
 
 def _reader(folder: str):
@@ -196,7 +199,7 @@ def _reader(folder: str):
                     _page(headers.get("WARC-Refers-To")), payload if kind == "response" else None,
                 ))
             names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-            yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
 
     return run
 
@@ -204,14 +207,15 @@ def _reader(folder: str):
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` (whole or filtered) points at, with payloads checked against their digests."""
     places = index.select("bundle", "frame", "offset", "bytes")
-    return (
+    records = (
         places.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
         .mapInPandas(
             _reader(folder),
-            "page_id long, url string, payload_bytes long, payload_digest string, record_type string,"
-            " refers_to long, payload binary",
+            "page_id string, url string, payload_bytes long, payload_digest string, record_type string,"
+            " refers_to string, payload binary",
         )
     )
+    return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

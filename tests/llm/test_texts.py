@@ -42,6 +42,20 @@ def test_archives_give_every_page_back(spark, tmp_path):
     assert data.count(b"WARC-Record-ID") == len(rows)
 
 
+def test_archives_of_several_frames_keep_large_ids(spark, tmp_path):
+    rng = random.Random(14)
+    texts = [rng.randbytes(150_000).hex() for _ in range(12)]
+    # ids that floating point can't tell apart, beside null ones; each text is on two pages
+    rows = [((1 << 60) + 2 * k + 1, None, texts[k % 12]) for k in range(24)] + [(None, "http://a", "short"), (None, None, texts[0])]
+    folder = f"file://{tmp_path}/b"
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    assert index.agg(F.max("frame")).first()[0] >= 1
+    got = {(r.page_id, r.refers_to, r.payload and bytes(r.payload).decode()) for r in warc.read_archives(index, folder).collect()}
+    first = lambda k: rows[k % 12][0]
+    want = {(i, None if i == first(k) else first(k), text if i == first(k) else None) for k, (i, _, text) in enumerate(rows[:24])}
+    assert got == want | {(None, None, "short"), (None, first(0), None)}
+
+
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/b"), f"file://{tmp_path}/b").count() == 0
@@ -145,6 +159,14 @@ def test_rare_languages_are_learned(spark, monkeypatch):
         assert {r.doc_id: r.lang_pred for r in language.with_language(new, model, ["doc_id"]).collect()} == {1: "xx", 2: "en"}
 
 
+def test_a_language_may_have_billions_of_documents(spark, monkeypatch):
+    # the sampling rule on its own: a made-up size for which whole numbers would overflow
+    sizes = spark.createDataFrame([("en", 10**10)], "lang string, size long")
+    monkeypatch.setattr(language, "written", lambda df, job: sizes if df.columns == ["lang", "size"] else df)
+    labelled = spark.createDataFrame([(1, "en", "a text")], "doc_id long, lang string, text string")
+    assert language.train(labelled, documents=10**10).langs == ["en"]
+
+
 def test_held_out_accuracy(spark, sf01):
     got = language.document_languages(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet"), "doc_id")
     assert got.where("held_out and text is not null").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
@@ -164,7 +186,12 @@ def test_lines_of_many_sites_are_cut(spark):
         (k, None if t is None else "\n".join(x for x in t.split("\n") if not x.strip() or len(sites[x]) < 5)) for k, t, _, _ in rows
     )
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lines_removed string")
-    assert Counter((r.doc_id, r.text) for r in lines.without_boilerplate(df).collect()) == want
+    got = lines.without_boilerplate(df).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == want
+    before = {k: t for k, t, _, _ in rows}
+    lines_in = lambda text: 0 if text is None else text.count("\n") + 1 if text else 0
+    assert all(r.lines_removed == lines_in(before[r.doc_id]) - lines_in(r.text) for r in got if r.text)
+    assert any(r.lines_removed for r in got)
     assert lines.without_boilerplate(df.limit(0)).count() == 0
 
 
