@@ -186,7 +186,7 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model | N
     sizes = written(labelled.groupBy("lang").agg(F.count("*").alias("size")), "language")
     shift = bins_shift(sizes.count())
     place = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30))
-    labelled = labelled.join(sizes, "lang").where(place * F.col("size") < F.lit(documents << 30))
+    labelled = labelled.join(sizes, "lang").where(place * F.col("size").cast("double") < float(documents << 30))
     # script counts follow the trigram bins
     bin_ = F.when(F.col("bin") < BINS, F.shiftright("bin", shift)).otherwise(F.col("bin") - BINS + (BINS >> shift))
     counts = written(
