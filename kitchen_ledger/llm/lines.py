@@ -63,7 +63,8 @@ def without_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITE
     )
     stays = F.filter(split, lambda line: ~F.array_contains(cut, F.xxhash64(line)))
     return (
-        docs.withColumn(text, F.xxhash64("text")).join(cuts, text, "left")
+        # the same join whatever the size of the cuts, so that the work grows in proportion to the texts
+        docs.withColumn(text, F.xxhash64("text")).join(cuts.hint("merge"), text, "left")
         .withColumn(kept, F.when(F.col(cut).isNotNull(), stays))
         .withColumn("lines_removed", F.coalesce(F.size(split) - F.size(kept), F.lit(0)))
         .withColumn("text", F.coalesce(F.array_join(kept, "\n"), "text"))
