@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from kitchen_ledger.operators.ids import dense_rank_from
 from kitchen_ledger.plans.allocation import timetable_pairs
 from kitchen_ledger.plans.analytics import learner_identity_clusters
-from kitchen_ledger.schema import FOREIGN_KEYS, FREE, SCHEMAS, primary_key
+from kitchen_ledger.schema import ALL_SCHEMAS, FOREIGN_KEYS, FREE, MEDICINE_FOREIGN_KEYS, SCHEMAS, key_columns, primary_key
 from kitchen_ledger.session import written
 
 Dataset = dict[str, DataFrame]
@@ -168,45 +168,56 @@ def rekey_courses(ds: Dataset, mapping: DataFrame) -> tuple[DataFrame, dict[str,
     return reduce(lambda a, b: a.unionByName(b), counts), tables
 
 
-# References that become null when their parent row goes; every other
-# reference blocks the delete.  Skill lists are part of the instructor-skill
-# key, so they block too.
+# References that become null when their parent row goes.  Every other reference
+# blocks the delete, also skills and intolerances: they are keyed on both of their
+# parents, and a key can't become null.
 SET_NULL_REFERENCES = {("instructors", "assigned_type_ids")}
 
 
+def _is_list(table: str, column: str) -> bool:
+    return isinstance(ALL_SCHEMAS[table][column].dataType, T.ArrayType)
+
+
+def _references(ds: Dataset, parent: str, column: str) -> list[tuple[str, str]]:
+    """``(table, column)`` of every reference to ``column`` of ``parent`` in the given tables."""
+    every = FOREIGN_KEYS + MEDICINE_FOREIGN_KEYS
+    return [(child, col) for child, col, table, key in every if (table, key) == (parent, column) and child in ds]
+
+
 def delete_rows(ds: Dataset, table: str, requested: DataFrame) -> tuple[DataFrame, Dataset]:
     """Delete ``requested`` keys of ``table`` as one statement.
 
-    Every declared reference to ``table`` either blocks (the default) or is
-    set to null (timetable assignments).  Lists stored inside the deleted
-    row itself (an instructor's skills and timetable) go with it; use
-    :func:`delete_instructors` for the rule that skills block.  One blocked key rejects the whole
-    request; nothing changes then.  Returns ``(outcomes, dataset_after)``
-    with ``outcomes(key, blockers, outcome)``.
+    ``requested`` has the columns of the table's key.  Every declared reference to
+    ``table`` blocks, or loses its parent where it may (timetable assignments).  An
+    instructor's skills block too; the timetable assignments of a deleted instructor go on
+    without one, as ``unassigned_types(type_id)`` of the result.  One blocked key rejects the
+    whole request; nothing changes then.  Returns ``(outcomes, dataset_after)`` with the key,
+    ``blockers`` and ``outcome``.
     """
-    key = primary_key(table)
-    req = requested.select(key).distinct()
+    key, columns = primary_key(table), key_columns(table)
+    req = requested.select(*columns).distinct()
     restrict: dict[str, DataFrame] = {}
     nulling = []
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        if parent != table or child not in ds:
-            continue
-        is_list = isinstance(SCHEMAS[child][col].dataType, T.ArrayType)
+    for child, col in _references(ds, table, key):
         if (child, col) in SET_NULL_REFERENCES:
             nulling.append((child, col))
             continue
-        refs = ds[child].select((F.explode(col) if is_list else F.col(col)).alias(key))
-        name = child if child not in restrict else f"{child}.{col}"
-        restrict[name] = refs if name not in restrict else restrict[name].unionByName(refs)
+        refs = ds[child].select((F.explode(col) if _is_list(child, col) else F.col(col)).alias(key))
+        name = "skills" if _is_list(child, col) else child
+        restrict[name] = restrict[name].unionByName(refs) if name in restrict else refs
+    if table == "instructors":
+        restrict["skills"] = ds[table].where(F.size("skill_type_ids") > 0).select(key)
     if restrict:
         outcomes, parent_after = delete_with_restrict(ds[table], key, req, restrict)
     else:
-        outcomes = req.select(key, F.array().cast("array<string>").alias("blockers"), F.lit("deleted").alias("outcome"))
-        parent_after = ds[table].join(req, key, "left_anti")
-    gone = outcomes.where(F.col("outcome") == "deleted").select(key)
+        outcomes = req.select(*columns, F.array().cast("array<string>").alias("blockers"), F.lit("deleted").alias("outcome"))
+        parent_after = ds[table].join(req, columns, "left_anti").select(*ds[table].columns)
+    gone = outcomes.where(F.col("outcome") == "deleted").select(*columns)
     after = dict(ds, **{table: parent_after})
     for child, col in nulling:
         after[child] = _null_list_elements(ds[child], col, gone.select(F.col(key).alias("__v")))
+    if table == "instructors":
+        after["unassigned_types"] = ds[table].join(gone, key, "left_semi").select(F.explode("assigned_type_ids").alias("type_id"))
     return outcomes, after
 
 
@@ -262,40 +273,43 @@ def _map_list_elements(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame
 
 
 def rekey(ds: Dataset, table: str, mapping: DataFrame) -> tuple[DataFrame, Dataset]:
-    """Change keys of ``table`` by ``mapping(old, new)``, cascading to every reference.
+    """Change keys of ``table`` by ``mapping(old, new)``, following references as far as they go.
 
-    Only keys present in ``table`` change.  Returns ``(counts, dataset_after)``
+    A column that follows its parent may be referenced itself, as a kit is by its
+    items; its references then follow it in turn.  Only keys that are present change, so
+    references to missing parents stay.  Returns ``(counts, dataset_after)``
     with ``rows_changed`` per (table, column), lists counting rows with a
     changed element.
     """
-    key = primary_key(table)
-    valid = mapping.join(ds[table].select(F.col(key).alias("old")), "old", "left_semi").select("old", "new")
-    targets = [(table, key)] + [
-        (child, col) for child, col, parent, _ in FOREIGN_KEYS if parent == table and child in ds
-    ]
-    after = dict(ds)
-    counts = []
-    for child, col in targets:
-        df = after[child]
-        if isinstance(SCHEMAS[child][col].dataType, T.ArrayType):
-            new_df = _map_list_elements(df, col, valid)
-            changed = (
-                df.select(df.columns[0], F.explode(col).alias("old"))
-                .join(valid, "old", "left_semi")
-                .select(df.columns[0])
-                .distinct()
-            )
-        else:
-            joined = df.join(valid, df[col] == valid["old"], "left")
-            new_df = joined.withColumn(col, F.coalesce(F.col("new"), F.col(col))).select(*df.columns)
-            changed = joined.where(F.col("new").isNotNull())
-        after[child] = new_df
-        counts.append(
-            changed.agg(F.count(F.lit(1)).alias("rows_changed")).select(
-                F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "rows_changed"
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), counts), after
+    after, counts = dict(ds), []
+    waiting = [(table, primary_key(table), mapping)]
+    while waiting:
+        parent, key, changes = waiting.pop(0)
+        present = changes.join(ds[parent].select(F.col(key).alias("old")), "old", "left_semi").select("old", "new")
+        if parent == table:
+            after[parent], changed = _followed(after[parent], parent, key, present)
+            counts.append(_count_of(changed, parent, key))
+        for child, col in _references(ds, parent, key):
+            after[child], changed = _followed(after[child], child, col, present)
+            counts.append(_count_of(changed, child, col))
+            if _references(ds, child, col):
+                waiting.append((child, col, present))
+    return reduce(DataFrame.unionByName, counts), after
+
+
+def _followed(df: DataFrame, table: str, column: str, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``column`` changed by ``mapping(old, new)``, and its rows that change."""
+    if _is_list(table, column):
+        changed = df.select(df.columns[0], F.explode(column).alias("old")).join(mapping, "old", "left_semi").select(df.columns[0]).distinct()
+        return _map_list_elements(df, column, mapping), changed
+    joined = df.join(mapping, df[column] == mapping["old"], "left")
+    return joined.withColumn(column, F.coalesce(F.col("new"), F.col(column))).select(*df.columns), joined.where("new is not null")
+
+
+def _count_of(changed: DataFrame, table: str, column: str) -> DataFrame:
+    return changed.agg(F.count(F.lit(1)).alias("rows_changed")).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows_changed"
+    )
 
 
 def deletion_blockers(ds: Dataset) -> DataFrame:

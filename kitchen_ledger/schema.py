@@ -144,9 +144,27 @@ SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 
+# Medicines, first-aid kits and what people can't tolerate.  A school may have these
+# tables or not; jobs that follow references take them into account where they are given.
+MEDICINE_SCHEMAS: dict[str, T.StructType] = {
+    "medicines": _struct(("medicine_id", _L), ("medicine_name", _S)),
+    "medicine_kits": _struct(("course_id", _L)),
+    "kit_items": _struct(("course_id", _L), ("medicine_id", _L)),
+    "learner_intolerances": _struct(("client_id", _L), ("medicine_id", _L)),
+    "instructor_intolerances": _struct(("personnel_id", _L), ("medicine_id", _L)),
+}
+ALL_SCHEMAS = SCHEMAS | MEDICINE_SCHEMAS
+
+
 def primary_key(table: str) -> str:
-    """The first declared column, which is the table's primary key."""
-    return SCHEMAS[table].fieldNames()[0]
+    """The first declared column, which is the primary key or its first part."""
+    return ALL_SCHEMAS[table].fieldNames()[0]
+
+
+def key_columns(table: str) -> list[str]:
+    """All columns of the primary key; tables of pairs are keyed on both columns."""
+    pairs = ("kit_items", "learner_intolerances", "instructor_intolerances")
+    return ALL_SCHEMAS[table].fieldNames()[: 2 if table in pairs else 1]
 
 
 # Columns that may be null; every other column must hold a value.
@@ -234,6 +252,17 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("payment_log", "registration_id", "enrolments", "registration_id"),
 )
 
+# The same for the medicine tables.  Items belong to a kit, and the kit to a course.
+MEDICINE_FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
+    ("medicine_kits", "course_id", "courses", "course_id"),
+    ("kit_items", "course_id", "medicine_kits", "course_id"),
+    ("kit_items", "medicine_id", "medicines", "medicine_id"),
+    ("learner_intolerances", "client_id", "learners", "client_id"),
+    ("learner_intolerances", "medicine_id", "medicines", "medicine_id"),
+    ("instructor_intolerances", "personnel_id", "instructors", "personnel_id"),
+    ("instructor_intolerances", "medicine_id", "medicines", "medicine_id"),
+)
+
 # Unique keys besides the primary keys: (table, rule name, columns).
 UNIQUE_KEYS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("course_types", "unique:course_name", ("course_name",)),

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchen_ledger.schema import SCHEMAS, TABLE_NAMES
+from kitchen_ledger.schema import ALL_SCHEMAS, TABLE_NAMES
 
 TABLES = TABLE_NAMES
 
@@ -23,7 +23,7 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    return spark.read.schema(ALL_SCHEMAS[table]).parquet(table_path(folder, table))
 
 
 def load_dataset(

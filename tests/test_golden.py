@@ -6,9 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kitchen_ledger.plans import allocation, changes, payments, reports, stock
 from kitchen_ledger.plans.allocation import skill_pairs
+from kitchen_ledger.schema import MEDICINE_SCHEMAS
 from tests.golden import T0, dataset, golden_rows, order
 
 
@@ -213,9 +215,14 @@ def test_generic_delete_rules(spark):
     out, after = changes.delete_rows(ds, "studios", req("place_id", 4))
     assert _set(out, "place_id", "outcome") == [(4, "deleted")] and after["studios"].count() == 4
     out, _ = changes.delete_rows(ds, "instructors", req("personnel_id", 1))
-    assert [(tuple(r.blockers), r.outcome) for r in out.collect()] == [(("lessons",), "blocked")]
+    assert [(tuple(r.blockers), r.outcome) for r in out.collect()] == [(("lessons", "skills"), "blocked")]
+    # skills alone block too; without them the instructor goes and the timetable entries stay
     out, after = changes.delete_rows(ds, "instructors", req("personnel_id", 3))
+    assert [(tuple(r.blockers), r.outcome) for r in out.collect()] == [(("skills",), "blocked")] and after["instructors"].count() == 3
+    unskilled = ds["instructors"].withColumn("skill_type_ids", F.array().cast("array<long>")).withColumn("assigned_type_ids", F.array(F.lit(2).cast("long")))
+    out, after = changes.delete_rows(dict(ds, instructors=unskilled), "instructors", req("personnel_id", 3))
     assert _set(out, "personnel_id", "outcome") == [(3, "deleted")] and after["instructors"].count() == 2
+    assert [r.type_id for r in after["unassigned_types"].collect()] == [2]
 
 
 def test_deleting_a_course_type_empties_its_timetable_slots(spark):
@@ -251,3 +258,33 @@ def test_generic_rekey_of_courses_matches_the_course_job(spark):
     counts, _ = changes.rekey(ds, "courses", mapping)
     got = {r.table_name: r.rows_changed for r in counts.collect()}
     assert got == {"courses": 1, "lessons": 2, "enrolments": 4, "certificates": 4}
+
+
+def _with_medicine(spark):
+    rows = {
+        "medicines": [(1, "a"), (2, "b")], "medicine_kits": [(1,), (2,)], "kit_items": [(1, 1), (1, 2), (2, 1), (7, 1)],
+        "learner_intolerances": [(1, 2)], "instructor_intolerances": [(3, 1)],
+    }
+    return dataset(spark) | {name: spark.createDataFrame(r, MEDICINE_SCHEMAS[name]) for name, r in rows.items()}
+
+
+def test_rekeying_a_course_reaches_its_kit_items(spark):
+    # 7 is no kit, so its item stays
+    mapping = spark.createDataFrame([(1, 10), (7, 70)], "old long, new long")
+    counts, after = changes.rekey(_with_medicine(spark), "courses", mapping)
+    got = {r.table_name: r.rows_changed for r in counts.collect()}
+    assert got == {"courses": 1, "lessons": 2, "enrolments": 4, "certificates": 4, "medicine_kits": 1, "kit_items": 2}
+    assert _set(after["kit_items"], "course_id", "medicine_id") == [(2, 1), (7, 1), (10, 1), (10, 2)]
+    assert _set(after["medicine_kits"], "course_id") == [(2,), (10,)]
+
+
+def test_deletes_look_at_kits_and_intolerances(spark):
+    ds = _with_medicine(spark)
+    table = lambda rows, columns: spark.createDataFrame(rows, columns)
+    blocked = lambda name, key, value: changes.delete_rows(ds, name, table([(value,)], f"{key} long"))[0].first().blockers
+    assert blocked("medicines", "medicine_id", 2) == ["kit_items", "learner_intolerances"]
+    assert blocked("medicine_kits", "course_id", 1) == ["kit_items"]
+    assert blocked("instructors", "personnel_id", 3) == ["instructor_intolerances", "skills"]
+    out, after = changes.delete_rows(ds, "kit_items", table([(1, 2), (1, 3)], "course_id long, medicine_id long"))
+    assert {r.outcome for r in out.collect()} == {"deleted"}
+    assert _set(after["kit_items"], "course_id", "medicine_id") == [(1, 1), (2, 1), (7, 1)]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kitchen_ledger.operators import below
 from kitchen_ledger.operators.components import min_label_components
 from kitchen_ledger.operators.ids import dense_rank_from
 from kitchen_ledger.operators.intervals import overlapping_pairs
@@ -87,3 +89,17 @@ def test_a_long_chain_settles_into_one_component(spark):
     got = dict(min_label_components(spark.createDataFrame(rows, "record long, key long")).collect())
     assert len(got) == n + 1 and got.pop(20000) == 20000
     assert set(got.values()) == {min(place(i) for i in range(n))}
+
+
+@pytest.mark.parametrize("limits", [(9, 100), (1, 1), (0, 64)])
+def test_points_below_equal_all_comparisons(spark, limits):
+    rng = random.Random(sum(limits))
+    draw = lambda n: [(k, *(rng.randint(0, limit) for limit in limits)) for k in range(n)]
+    points, queries = draw(60), draw(40)
+    p = spark.createDataFrame(points, "p long, x long, y int")
+    q = spark.createDataFrame(queries, "q long, a int, b long")
+    want = {(i, j) for i, x, y in points for j, a, b in queries if x < a and y < b}
+    got = [(r.p, r.q) for r in below.points_below(p, ["x", "y"], q, ["a", "b"], limits).collect()]
+    assert len(got) == len(want) and set(got) == want
+    best = {r.q: r.p for r in below.best_below(p, ["x", "y"], "p", q, "q", ["a", "b"], limits).collect()}
+    assert best == {j: min(i for i, k in want if k == j) for _, j in want}
