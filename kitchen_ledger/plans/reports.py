@@ -155,14 +155,15 @@ def course_profit(ds: Dataset) -> DataFrame:
     return course_profit_from_costs(ds, course_costs_of(lesson_costs(ds)))
 
 
-def instructor_schedule(ds: Dataset) -> DataFrame:
+def instructor_schedule(ds: Dataset, collation: str | None = None) -> DataFrame:
     """Instructors' lessons under each of their timetabled course types.
 
     Lessons meet the timetable on the instructor alone, so each lesson is
     listed under every type the instructor is timetabled for, whichever
     course it belongs to.  Only instructors with a learner of exactly the
     same full name appear, once per such namesake.  Duplicate rows stay.
-    Sorted by course name in binary order.  The other columns break ties
+    Sorted by course name in binary order, or in that of ``collation``, such as
+    ``ru`` for Russian names.  The other columns break ties
     so the range-partitioned sort can split one busy course name over
     several tasks.
     """
@@ -176,11 +177,12 @@ def instructor_schedule(ds: Dataset) -> DataFrame:
         .join(ds["course_types"].select("type_id", "course_name"), "type_id")
     )
     lessons = ds["lessons"].select("personnel_id", "class_type", "start_date_time")
+    name = F.collate("course_name", collation) if collation else F.col("course_name")
     return (
         pairs.join(lessons, "personnel_id")
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("namesakes").cast("int"))))
         .select(*names, "course_name", "class_type", "start_date_time")
-        .orderBy("course_name", "start_date_time", *names, "class_type")
+        .orderBy(name, "start_date_time", *names, "class_type")
     )
 
 

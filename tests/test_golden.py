@@ -237,6 +237,19 @@ def test_deleting_a_course_type_empties_its_timetable_slots(spark):
     assert {r.personnel_id: r.assigned_type_ids for r in after["instructors"].collect()} == {1: [1], 2: [None], 3: []}
 
 
+def test_russian_course_names_sort_by_the_alphabet(spark):
+    ds = dataset(spark)
+    # made-up names; in binary order ё comes after all other letters
+    named = F.when(F.col("type_id") == 1, "Ёлочные пряники").otherwise("Жаркое")
+    ds["course_types"] = ds["course_types"].withColumn("course_name", named)
+    order = lambda *how: list(dict.fromkeys(r.course_name[0] for r in reports.instructor_schedule(ds, *how).collect()))
+    ds["instructors"] = ds["instructors"].withColumn("assigned_type_ids", F.array(F.lit(2), F.lit(1)).cast("array<long>"))
+    lower = dict(ds, course_types=ds["course_types"].withColumn("course_name", F.lower("course_name")))
+    assert order("ru") == ["Ё", "Ж"]
+    ds = lower
+    assert order() == ["ж", "ё"] and order("ru") == ["ё", "ж"]
+
+
 def test_generic_rekey_of_course_types_reaches_lists(spark):
     ds = dataset(spark)
     mapping = spark.createDataFrame([(1, 100), (9, 900)], "old long, new long")

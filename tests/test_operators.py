@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kitchen_ledger.operators import below
 from kitchen_ledger.operators.components import min_label_components
+from kitchen_ledger.operators.first_rows import first_rows
 from kitchen_ledger.operators.ids import dense_rank_from
 from kitchen_ledger.operators.intervals import overlapping_pairs
 from kitchen_ledger.operators.scan import previous_row, running, seq_bucket
@@ -103,3 +104,15 @@ def test_points_below_equal_all_comparisons(spark, limits):
     assert len(got) == len(want) and set(got) == want
     best = {r.q: r.p for r in below.best_below(p, ["x", "y"], "p", q, "q", ["a", "b"], limits).collect()}
     assert best == {j: min(i for i, k in want if k == j) for _, j in want}
+
+
+@pytest.mark.parametrize("block", [7, 1 << 16])
+def test_first_rows_of_each_key(spark, block):
+    rng = random.Random(block)
+    # one key holds most rows; some take none, some more than they have
+    take = {0: 150, 1: 3, 2: 0, 3: 10_000, 4: -2}
+    rows = [(rng.choice([0, 0, 0, 0, 1, 2, 3, 4]), rng.randrange(20), i) for i in range(500)] + [(None, 1, 900)]
+    df = spark.createDataFrame([(k, take.get(k), v, i) for k, v, i in rows], "k long, n long, v long, i long")
+    want = {r for k, n in take.items() for r in sorted((r for r in rows if r[0] == k), key=lambda r: r[1:])[: max(n, 0)]}
+    got = [(r.k, r.v, r.i) for r in first_rows(df, "k", "n", ["v", "i"], block).collect()]
+    assert len(got) == len(want) and set(got) == want

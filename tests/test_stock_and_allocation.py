@@ -61,6 +61,21 @@ def test_assign_single_takes_best_running_score(spark, sf01):
     assert (row.place_id, row.outcome) == (best.place_id, "assigned")
 
 
+def test_any_chosen_course_is_placed_unless_it_has_a_studio(spark, sf001):
+    ds = load_dataset(spark, sf001, ["courses", "studios", "equipment_moves", "equipment_needs"])
+    last = max(r.course_id for r in allocation.unplaced_courses(ds).collect())
+    outcome, courses, _ = allocation.assign_studio_single(ds, last)
+    scored = [r for r in allocation.score_studios(ds).collect() if r.course_id == last and r.running_score is not None]
+    best = max(scored, key=lambda r: (r.running_score, -r.place_id), default=None)
+    row = outcome.first()
+    assert (row.course_id, row.place_id) == (last, best and best.place_id)
+    assert courses.where(f"course_id = {last}").first().place_id == row.place_id
+    placed = ds["courses"].where("place_id is not null").first().course_id
+    with pytest.raises(ValueError):
+        allocation.assign_studio_single(ds, placed)
+    assert allocation.assign_studio_single(ds, -1)[0].count() == 0
+
+
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_distribute_instructors_invariants(spark, where):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], where)
