@@ -20,10 +20,8 @@ from kitchen_ledger.session import written
 
 #: About so many labelled documents of each language, spread over the whole corpus, train the model.
 TRAINING_DOCUMENTS = 5_000
-BINS = 1 << 16
-#: With many languages each has fewer bins, down to LEAST_BINS, so that the model has about so many scores.
-MOST_SCORES = 1 << 23
-LEAST_BINS = 1 << 12
+#: Trigram bins of each language, however many languages there are: 64 KB of scores for each.
+BINS = 1 << 14
 SWITCH_PENALTY = 12.0
 #: A language can use a script that makes up this share of its training words.
 LEAST_SCRIPT_SHARE = 0.001
@@ -53,7 +51,7 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     code = np.where(letter, raw, 32).astype(np.uint32)
     bins = np.zeros(len(raw), dtype=np.uint32)
     mixed = (code[:-2] * np.uint32(0x9E3779B1)) ^ (code[1:-1] * np.uint32(0x85EBCA6B)) ^ (code[2:] * np.uint32(0xC2B2AE35))
-    bins[1:-1] = mixed >> np.uint32(16)
+    bins[1:-1] = mixed >> np.uint32(32 - BINS.bit_length() + 1)
     begins = np.cumsum([2] + [len(p) + 2 for p in parts])
     script = np.maximum.reduceat(_SCRIPT[raw], start) if len(start) else np.array([], dtype=np.int8)
     return bins, start, end, np.searchsorted(begins, start, side="right") - 1, script
@@ -89,24 +87,14 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "bin": used, "n": total[used]})
 
 
-def bins_shift(langs: int) -> int:
-    """By how many bits bin numbers are shortened for so many languages."""
-    shift = 0
-    while langs * (BINS >> shift) > MOST_SCORES and BINS >> shift > LEAST_BINS:
-        shift += 1
-    return shift
-
-
 class Model:
     """Log-probabilities of trigrams by language, and which scripts each language uses."""
 
     def __init__(self, langs: list[str], counts: np.ndarray):
-        n = counts.shape[1] - len(SCRIPT_STARTS)
-        self.shift = np.uint32((BINS // n).bit_length() - 1)
-        trigrams = counts[:, :n] + np.float32(0.1)
+        trigrams = counts[:, :BINS] + np.float32(0.1)
         self.langs = langs
         self.scores = np.log(trigrams / trigrams.sum(axis=1, keepdims=True)).T.astype(np.float32)
-        scripts = counts[:, n:].T
+        scripts = counts[:, BINS:].T
         self.uses = scripts >= LEAST_SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
         self.uses[~self.uses.any(axis=1)] = True  # a script that no language uses rules none out
 
@@ -116,7 +104,6 @@ class Model:
         for first, held in _some(texts):
             bins, start, end, owner, script = words_of(held)
             if len(start):
-                bins >>= self.shift
                 of_word = np.stack([np.add.reduceat(lang[bins], np.stack([start, end], 1).ravel())[::2] for lang in self.scores.T], 1)
                 scores.append(np.where(self.uses[script], of_word, of_word.min() * 2).astype(np.float32))
                 owners.append(owner + first)
@@ -184,21 +171,18 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model | N
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = written(labelled.groupBy("lang").agg(F.count("*").alias("size")), "language")
-    shift = bins_shift(sizes.count())
     place = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30))
     labelled = labelled.join(sizes, "lang").where(place * F.col("size").cast("double") < float(documents << 30))
-    # script counts follow the trigram bins
-    bin_ = F.when(F.col("bin") < BINS, F.shiftright("bin", shift)).otherwise(F.col("bin") - BINS + (BINS >> shift))
     counts = written(
         labelled.select("lang", "text").mapInPandas(_counted, "lang string, bin int, n long")
-        .groupBy("lang", bin_.alias("bin")).agg(F.sum("n").alias("n")),
+        .groupBy("lang", "bin").agg(F.sum("n").alias("n")),
         "language",
     )
     rows = counts.toArrow().to_pandas()
     langs = sorted(set(rows["lang"]))
     if not langs:
         return None
-    table_of = np.zeros((len(langs), (BINS >> shift) + len(SCRIPT_STARTS)), dtype=np.float32)
+    table_of = np.zeros((len(langs), BINS + len(SCRIPT_STARTS)), dtype=np.float32)
     table_of[np.searchsorted(langs, rows["lang"].to_numpy(dtype=str)), rows["bin"]] = rows["n"]
     return Model(langs, table_of)
 

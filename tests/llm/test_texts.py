@@ -146,17 +146,21 @@ def test_languages_and_spans(spark, docs, no_docs):
     assert {r.lang_pred for r in language.with_language(rows, None, ["doc_id"]).collect()} == {"und"}
 
 
-def test_rare_languages_are_learned(spark, monkeypatch):
+def test_rare_languages_are_learned(spark):
     rng = random.Random(13)
     # made-up words over other letters
     other = lambda n: " ".join("".join(rng.choice("kuaiow") for _ in range(rng.randint(3, 8))) for _ in range(n))
     rows = [(k, "en", sentence(rng, "en", 400)) for k in range(600)] + [(1000 + k, "xx", other(200)) for k in range(4)]
     labelled = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     new = spark.createDataFrame([(1, other(50)), (2, sentence(rng, "en", 50))], "doc_id long, text string")
-    for most in (language.MOST_SCORES, 1 << 14):  # the second leaves fewer bins to each language
-        monkeypatch.setattr(language, "MOST_SCORES", most)
-        model = language.train(labelled, documents=100)
-        assert {r.doc_id: r.lang_pred for r in language.with_language(new, model, ["doc_id"]).collect()} == {1: "xx", 2: "en"}
+    model = language.train(labelled, documents=100)
+    predicted = lambda model: {r.doc_id: r.lang_pred for r in language.with_language(new, model, ["doc_id"]).collect()}
+    assert predicted(model) == {1: "xx", 2: "en"}
+    # two hundred more languages in another script leave the scores of these as they were
+    more = [(5000 + k, f"l{k:03d}", "".join(rng.choice("бвгджз ") for _ in range(300))) for k in range(200)]
+    wide = language.train(labelled.union(spark.createDataFrame(more, labelled.schema)), documents=100)
+    old = [wide.langs.index(lang) for lang in model.langs]
+    assert (wide.scores[:, old] == model.scores).all() and predicted(wide) == {1: "xx", 2: "en"}
 
 
 def test_a_language_may_have_billions_of_documents(spark, monkeypatch):
