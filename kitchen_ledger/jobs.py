@@ -9,12 +9,15 @@ outcome rows.  Streaming jobs keep one folder per input there and resume from it
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchen_ledger.plans import (
     allocation,
     analytics,
+    archive,
     changes,
     medicine,
     models,
@@ -330,6 +333,27 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.heavy_hitter_products(load_dataset(spark, folder, ["ingredient_orders"]))
 
 
+def archive_finished_courses(
+    spark: SparkSession, folder: str, before: dt.date = dt.date(2024, 1, 1), earlier: str | None = None
+) -> DataFrame:
+    """Move courses that finished before a date to an archive; rows per table that stayed, moved and were copied.
+
+    Publishes the live tables and, in the subfolder ``archive``, the archive together.  The new archive
+    takes in that in the folder ``earlier``.
+    """
+    ds = load_dataset(spark, folder)
+    old = load_dataset(spark, earlier) if earlier else None
+    live, moved, copied = archive.split_archive(ds, before, old)
+    added = moved | copied
+    whole = {name: old[name].unionByName(df) if old else df for name, df in added.items()}
+    out = publish_tables(spark, "archive_finished_courses", live | {f"archive/{name}": df for name, df in whole.items()})
+    rows = []
+    for name in live:
+        n = read_published(spark, out, f"archive/{name}").count() - (old[name].count() if old else 0)
+        rows.append((name, read_published(spark, out, name).count(), n if name in moved else 0, n if name in copied else 0))
+    return spark.createDataFrame(rows, "table_name string, live_rows bigint, moved_rows bigint, copied_rows bigint")
+
+
 def course_medicine_conflicts(
     spark: SparkSession, folder: str, kits: DataFrame, learner_intolerances: DataFrame, instructor_intolerances: DataFrame
 ) -> DataFrame:
