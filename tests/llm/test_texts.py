@@ -215,11 +215,30 @@ def test_benchmark_passages_are_found_with_substitutions(spark, docs):
     assert decontamination.without_leaks(rows, items.limit(0)).count() == rows.count()
 
 
-@pytest.mark.parametrize("words", range(decontamination.LEAST_WORDS, 26))
+def test_passages_in_scripts_without_spaces_short_items_and_large_ids(spark, no_docs):
+    rng = random.Random(21)
+    # made-up runs of Chinese and Thai characters
+    run = lambda first, last, n: "".join(chr(rng.randint(ord(first), ord(last))) for _ in range(n))
+    chinese, thai, short = run("\u4e00", "\u9000", 60), run("\u0e01", "\u0e2e", 40), "nine small red boats left the old stone harbour"
+    far = 2**60 + 1
+    texts = [
+        (far, run("\u4e00", "\u9000", 200) + chinese[:30] + "，" + chinese[30:] + run("\u4e00", "\u9000", 90)),
+        (far + 2, f"x{thai}x"), (far + 4, run("\u4e00", "\u9000", 400)), (None, chinese),
+        (5, f"Then “{short}” again"), (6, short.replace("red", "blue")), (7, short.replace("red", "blue").replace("old", "new")), (8, short[:30]),
+        (9, run("\u4e00", "\u9000", (1 << 20) - 30) + chinese + run("\u4e00", "\u9000", 70)),
+    ]
+    items = spark.createDataFrame([(1, chinese), (2, thai), (3, short), (4, "then again the")], "item_id long, text string")
+    rows = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    got = {(r.doc_id, r.item_id): r.words for r in decontamination.overlaps(rows, items).collect()}
+    assert got == {(far, 1): 60, (far + 2, 2): 40, (None, 1): 60, (5, 3): 9, (6, 3): 9, (9, 1): 60}
+    assert decontamination.overlaps(no_docs, items).count() == 0
+
+
+@pytest.mark.parametrize("words", range(decontamination.SHORTEST_ITEM, 26))
 def test_a_seed_fits_wherever_words_are_replaced(words):
     replaced = words - -(-words * round(100 * decontamination.AGREEMENT) // 100)
     passages = np.array([sum(1 << k for k in places) for places in itertools.combinations(range(words), replaced)])
-    for seed in decontamination.SEEDS:
+    for seed in decontamination.SEEDS if words >= decontamination.LEAST_WORDS else decontamination.SHORT_SEEDS:
         for start in range(words - len(seed) + 1):
             passages = passages[passages & (int(seed[::-1], 2) << start) != 0]
     assert len(passages) == 0
