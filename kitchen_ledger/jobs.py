@@ -19,6 +19,7 @@ from kitchen_ledger.plans import (
     analytics,
     archive,
     changes,
+    loading,
     medicine,
     models,
     payments,
@@ -152,6 +153,16 @@ def reload_school_dataset(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every row that keeps all rules, keys and references; publish the others with their reasons.
+
+    Rows turned away stand under ``rejected/`` in the same publication.
+    """
+    loaded, away, counts = loading.split_valid(load_dataset(spark, folder))
+    tables = loaded | {f"rejected/{table}": df for table, df in away.items()} | {"load_counts": counts}
+    return read_published(spark, publish_tables(spark, "load_valid_rows", tables), "load_counts")
+
+
 # Stock -----------------------------------------------------------------------
 
 

@@ -67,22 +67,31 @@ def _rule_checks(table: str) -> list[tuple[str, Column]]:
     return checks
 
 
-def table_violations(df: DataFrame, table: str) -> DataFrame:
-    """``(table_name, row_key, rule)`` for every rule a row of ``df`` breaks."""
+def _with_broken_rules(df: DataFrame, table: str, name: str) -> DataFrame:
+    """``df`` with the array ``name`` of the rules that each row breaks."""
+    columns = df.columns
     for t, col, _ in DURATION_RULES:
         if t == table:
             df = with_duration(df, col, f"__dur_{col}")
-    checks = _rule_checks(table)
-    if not checks:
-        return df.sparkSession.createDataFrame([], "table_name string, row_key string, rule string")
     failed = F.array_compact(
-        F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(rule)) for rule, broken in checks])
+        F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(rule)) for rule, broken in _rule_checks(table)])
     )
-    return df.select(
-        F.lit(table).alias("table_name"), row_key(table).alias("row_key"), F.explode(failed).alias("rule")
+    return df.select(*columns, failed.cast("array<string>").alias(name))
+
+
+def table_violations(df: DataFrame, table: str) -> DataFrame:
+    """``(table_name, row_key, rule)`` for every rule a row of ``df`` breaks."""
+    return _with_broken_rules(df, table, "__rules").select(
+        F.lit(table).alias("table_name"), row_key(table).alias("row_key"), F.explode("__rules").alias("rule")
     )
 
 
+def with_validity(df: DataFrame, table: str, name: str) -> DataFrame:
+    """``df`` with ``name``: whether a row keeps all column rules and lacks no required value."""
+    missing = reduce(lambda a, b: a | b, [_missing(table, c) for c in df.columns])
+    return _with_broken_rules(df, table, name).withColumn(name, (F.size(name) == 0) & ~missing)
+
+
 def rule_violations(ds: Dataset) -> DataFrame:
     """Every distinct ``(table_name, row_key, rule)`` broken in the dataset."""
     frames = [table_violations(ds[t], t) for t in TABLE_NAMES if t in ds and _rule_checks(t)]
