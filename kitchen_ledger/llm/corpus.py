@@ -23,7 +23,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
-    return F.coalesce(F.size(F.split(text, WORD)) - 1, F.lit(0)).cast("long")
+    # unlike size(), array_size() is null for null under every setting
+    return F.coalesce(F.array_size(F.split(text, WORD)) - 1, F.lit(0)).cast("long")
 
 
 def spare(df: DataFrame, *names: str) -> list[str]:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from kitchen_ledger.llm import mixing, quality, sharding, simhash
+from kitchen_ledger.llm.corpus import word_count
 from tests.llm.conftest import corpus, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -21,6 +22,17 @@ def words(text):
     return WORD.findall(text or "")
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_word_count_under_both_sql_dialects(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([(None,), ("",), (" \n",), (" two\twords ",)], "text string")
+        assert [r[0] for r in df.select(word_count(F.col("text"))).collect()] == [0, 0, 0, 2]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_sources_come_near_their_targets_and_reruns_agree(spark):
     rng = random.Random(5)
     rows = [(k, f"s{rng.randrange(5)}" if k % 9 else None, rng.randrange(2000)) for k in range(3000)]
