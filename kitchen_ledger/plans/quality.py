@@ -33,6 +33,8 @@ from kitchen_ledger.schema import (
 Dataset = dict[str, DataFrame]
 
 PHONE_PATTERN = r"\A\+7[0-9]{10}\z"
+#: Rows whose keys one task groups, about.
+KEYS_AT_ONCE = 1 << 19
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -144,36 +146,31 @@ def column_profile(ds: Dataset) -> DataFrame:
     return _union_all(frames)
 
 
+def _repeated_keys(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``keys`` and ``n`` for each key without a null that two or more of the ``rows`` rows hold."""
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
+    # nearly all keys are different, so each task's memory grows with its rows: more rows take more tasks
+    dealt = df.where(present).select(*keys).repartition(rows // KEYS_AT_ONCE + 1, *keys)
+    return dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
 def duplicate_keys(ds: Dataset) -> DataFrame:
     """Primary and unique key values held by two or more rows.
 
     Comparison is exact; nulls are never keys.
     """
+    rules = [(table, "primary", [primary_key(table)]) for table in TABLE_NAMES] + list(UNIQUE_KEYS)
+    rows = {table: ds[table].count() for table in TABLE_NAMES if table in ds}
     frames = []
-    for table in TABLE_NAMES:
-        if table not in ds:
-            continue
-        pk = primary_key(table)
-        frames.append(
-            ds[table]
-            .where(F.col(pk).isNotNull())
-            .groupBy(F.col(pk).cast("string").alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(table).alias("table_name"), F.lit("primary").alias("rule"), "key_value", "n")
-        )
-    for table, rule, cols in UNIQUE_KEYS:
+    for table, rule, cols in rules:
         if table not in ds:
             continue
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         key = F.concat_ws(" ", *[F.col(c).cast("string") for c in cols])
         frames.append(
-            ds[table]
-            .where(present)
-            .groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("n"))
+            _repeated_keys(ds[table], list(cols), rows[table])
             .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key.alias("key_value"), "n")
         )
-    return _union_all(frames).where(F.col("n") > 1)
+    return _union_all(frames)
 
 
 def orphan_rows(ds: Dataset) -> DataFrame:

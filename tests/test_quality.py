@@ -108,3 +108,11 @@ def test_quarantine_takes_exactly_the_bad_rows(spark, published):
         ("learners", "5", ["phone_number:format"]),
     ]
     _assert_published(spark, published[0], golden_rows())
+
+
+def test_more_rows_group_keys_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_AT_ONCE", 10)
+    studios = spark.range(99).union(spark.range(1)).withColumnRenamed("id", "place_id")
+    found = quality.duplicate_keys({"studios": studios})
+    assert found.rdd.getNumPartitions() == 11
+    assert [tuple(r) for r in found.collect()] == [("studios", "primary", "0", 2)]
