@@ -88,3 +88,13 @@ def test_exported_rows_are_counted_in_the_files(spark, sf001, monkeypatch):
     export = csv_io.export_csv
     monkeypatch.setattr(csv_io, "export_csv", lambda df, path, table: export(df.limit(3), path, table))
     assert {r.rows_written for r in jobs.export_school_csv(spark, sf001).collect()} == {3}
+
+
+def test_difference_counts_copies_and_moves_each_table_once(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (1, None), (2, [1]), (3, [])], "x int, y array<int>")
+    b = spark.createDataFrame([(1, None), (2, [1]), (3, [None]), (3, [None])], "x int, y array<int>")
+    diff = csv_io.multiset_difference(a, b)
+    assert diff._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, diff.collect())) == sorted(
+        map(str, [*[spark.createDataFrame([(1, None)], a.schema).first()] * 2, *a.where("x = 3").collect(), *b.where("x = 3").collect()])
+    )
