@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchen_ledger.schema import FOREIGN_KEYS, SCHEMAS, primary_key
-from kitchen_ledger.session import checkpointed
+from kitchen_ledger.session import checkpointed, written
 
 Dataset = dict[str, DataFrame]
 
@@ -52,10 +52,13 @@ def split_archive(ds: Dataset, before: dt.date, archive: Dataset | None = None)
             gone = leaving[parent].withColumnRenamed(primary_key(parent), column)
         else:
             column, gone = key, leaving[table]
-        moved[table] = ds[table].join(gone, column, "left_semi").select(*ds[table].columns)
-        live[table] = ds[table].join(gone, column, "left_anti").select(*ds[table].columns)
+        # both sides, and what depends on them, come from one join of the whole table
+        gone = gone.distinct().withColumn("__leaves", F.lit(True))
+        parted = written(ds[table].join(gone, column, "left").select(*ds[table].columns, "__leaves"), "archive")
+        moved[table] = parted.where("__leaves").drop("__leaves")
+        live[table] = parted.where("__leaves is null").drop("__leaves")
         if any(parent == table for _, _, parent, _ in FOREIGN_KEYS) and table not in leaving:
-            leaving[table] = checkpointed(moved[table].select(key))
+            leaving[table] = moved[table].select(key)
     copied: Dataset = {}
     for table in SHARED:
         key = primary_key(table)

@@ -41,3 +41,9 @@ def test_archiving_in_two_steps_equals_one_and_leaves_no_new_orphans(spark, sf00
         for table in SCHEMAS:
             assert got[table].exceptAll(want[table]).isEmpty() and want[table].exceptAll(got[table]).isEmpty(), table
         assert {tuple(r) for r in quality.orphan_rows(got).collect()} <= orphans
+
+
+def test_tables_are_joined_once_for_both_sides(spark, sf001):
+    live, moved, _ = archive.split_archive(load_dataset(spark, sf001), dt.date(2024, 1, 1))
+    for df in (live["payment_log"], moved["payment_log"], moved["lessons"]):
+        assert "Join" not in df._jdf.queryExecution().executedPlan().toString()
