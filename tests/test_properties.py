@@ -86,9 +86,9 @@ def fulfil_school(draw):
 @given(fulfil_school())
 def test_fulfilment_equals_serial_walk(spark, rows):
     folder = write_school(rows)
-    outcomes, _, _ = stock.fulfil_orders(load_dataset(spark, folder))
+    outcomes, after, _ = stock.fulfil_orders(load_dataset(spark, folder))
     got = {(r.equipment_type, r.class_id): (r.outcome, r.stock_before, r.stock_after, r.consumed) for r in outcomes.collect()}
-    assert got == fulfil_serial(folder)
+    assert (got, sorted(r.amount_of_equipment for r in after.collect())) == fulfil_serial(folder)
 
 
 @st.composite
