@@ -35,6 +35,8 @@ Dataset = dict[str, DataFrame]
 PHONE_PATTERN = r"\A\+7[0-9]{10}\z"
 #: Rows whose keys one task groups, about.
 KEYS_AT_ONCE = 1 << 19
+#: Most bad rows of a table whose keys are sent to every task instead of shuffling the table.
+FEW_BAD_ROWS = 1 << 17
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -175,6 +177,7 @@ def duplicate_keys(ds: Dataset) -> DataFrame:
 
 def orphan_rows(ds: Dataset) -> DataFrame:
     """Non-null references that name no parent row, one row per distinct case."""
+    rows = {table: df.count() for table, df in ds.items()}
     frames = []
     for child, col, parent, parent_col in FOREIGN_KEYS:
         if child not in ds or parent not in ds:
@@ -183,9 +186,12 @@ def orphan_rows(ds: Dataset) -> DataFrame:
         ref = F.explode(F.col(col)) if is_list else F.col(col)
         refs = ds[child].select(row_key(child).alias("row_key"), ref.alias("missing_value"))
         parents = ds[parent].select(F.col(parent_col).alias("missing_value"))
+        # a task holds its share of the parents' keys and sorts nothing: more rows take more tasks, not more memory
+        tasks = (rows[child] + rows[parent]) // KEYS_AT_ONCE + 1
         frames.append(
             refs.where(F.col("missing_value").isNotNull())
-            .join(parents, "missing_value", "left_anti")
+            .repartition(tasks, "missing_value")
+            .join(parents.repartition(tasks, "missing_value").hint("shuffle_hash"), "missing_value", "left_anti")
             .select(
                 F.lit(child).alias("table_name"),
                 F.lit(col).alias("column_name"),
@@ -222,14 +228,29 @@ def orphan_row_reasons(ds: Dataset) -> DataFrame:
     )
 
 
+def _bad_keys(reasons: DataFrame) -> dict[str, DataFrame]:
+    """``row_key`` of the bad rows of each table that has any, to be looked up without sorting the table."""
+    counts = {r.table_name: r["count"] for r in reasons.groupBy("table_name").count().collect()}
+    return {
+        table: reasons.where(F.col("table_name") == table)
+        .select("row_key")
+        .hint("broadcast" if n <= FEW_BAD_ROWS else "shuffle_hash")
+        for table, n in counts.items()
+    }
+
+
 def split_clean(ds: Dataset, reasons: DataFrame) -> dict[str, DataFrame]:
     """Each table without its quarantined rows, otherwise unchanged."""
+    bad_keys = _bad_keys(reasons)
     clean = {}
     for table in TABLE_NAMES:
         if table not in ds:
             continue
-        bad = reasons.where(F.col("table_name") == table).select("row_key")
         df = ds[table]
+        if table not in bad_keys:
+            clean[table] = df
+            continue
+        bad = bad_keys[table]
         clean[table] = (
             df.withColumn("__key", row_key(table))
             .join(bad, F.col("__key") == F.col("row_key"), "left_anti")

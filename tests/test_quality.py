@@ -116,3 +116,20 @@ def test_more_rows_group_keys_in_more_tasks(spark, monkeypatch):
     found = quality.duplicate_keys({"studios": studios})
     assert found.rdd.getNumPartitions() == 11
     assert [tuple(r) for r in found.collect()] == [("studios", "primary", "0", 2)]
+
+
+def test_references_and_bad_rows_are_looked_up_without_sorting(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_AT_ONCE", 10)
+    monkeypatch.setattr(quality, "FEW_BAD_ROWS", 0)
+    learners = spark.range(20).withColumnRenamed("id", "client_id")
+    enrolments = spark.range(30).selectExpr("id AS registration_id", "id AS client_id", "NULL AS course_id")
+    ds = {"learners": learners, "enrolments": enrolments}
+    orphans = quality.orphan_row_reasons(ds)
+    clean = quality.split_clean(ds, orphans)["enrolments"]
+    assert sorted(r.client_id for r in clean.collect()) == list(range(20))
+    assert {r.table_name: (r.rows_read, r.rows_rejected) for r in quality.rejected_counts(ds, orphans).collect()} == {
+        "learners": (20, 0), "enrolments": (30, 10),
+    }
+    for df in (quality.orphan_rows(ds), clean):
+        assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in quality.orphan_rows(ds)._jdf.queryExecution().executedPlan().toString()
