@@ -261,21 +261,17 @@ def split_clean(ds: Dataset, reasons: DataFrame) -> dict[str, DataFrame]:
 
 def rejected_counts(ds: Dataset, reasons: DataFrame) -> DataFrame:
     """``(table_name, rows_read, rows_rejected)``, counting every stored row."""
+    bad_keys = _bad_keys(reasons)
     frames = []
     for table in TABLE_NAMES:
         if table not in ds:
             continue
-        bad = reasons.where(F.col("table_name") == table).select(
-            "row_key", F.lit(True).alias("__bad")
-        )
+        rejected = F.lit(0).cast("long")
+        if table in bad_keys:
+            rows = ds[table].select(row_key(table).alias("row_key"))
+            rejected = rows.join(bad_keys[table], "row_key", "left_semi").select(F.count(F.lit(1))).scalar()
         frames.append(
-            ds[table]
-            .select(row_key(table).alias("row_key"))
-            .join(bad, "row_key", "left")
-            .agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count("__bad").alias("rows_rejected"),
-            )
-            .select(F.lit(table).alias("table_name"), "rows_read", "rows_rejected")
+            ds[table].agg(F.count(F.lit(1)).alias("rows_read"))
+            .select(F.lit(table).alias("table_name"), "rows_read", rejected.alias("rows_rejected"))
         )
     return _union_all(frames)
