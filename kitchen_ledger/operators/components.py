@@ -5,7 +5,8 @@ its component.  A *large star* links each node's larger neighbours to its
 smallest neighbour, a *small star* links its smaller neighbours there.  Path
 lengths shrink by a constant factor per pair of steps, so a chain of a million
 records takes some tens of rounds.  The edges never outnumber the input's and
-each step is a grouped minimum and a join.
+each step is a grouped minimum and a join.  All joins are merges: ids compress so well
+that the stored tables look small enough to be sent through the driver when they are not.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # written, so that adaptive execution can split a hub's rows in the join
     least = written(both.groupBy("a").agg(F.min("b").alias("m")), "components")
     return (
-        both.join(least, "a")
+        both.join(least.hint("merge"), "a")
         .where(F.col("b") > F.col("a"))
         .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         .distinct()
@@ -31,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """``edges`` point from the larger to the smaller node."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least).distinct()
 
 
@@ -73,9 +74,9 @@ def min_label_components(links: DataFrame) -> DataFrame:
     """
     links = written(links.select("record", "key").distinct(), "components")
     leaders = written(links.groupBy("key").agg(F.min("record").alias("b")), "components")
-    edges = links.join(leaders, "key").select(F.col("record").alias("a"), "b")
+    edges = links.join(leaders.hint("merge"), "key").select(F.col("record").alias("a"), "b")
     labels = edge_components(edges).withColumnRenamed("node", "record")
     return (
-        links.select("record").distinct().join(labels, "record", "left")
+        links.select("record").distinct().join(labels.hint("merge"), "record", "left")
         .select("record", F.coalesce("label", "record").alias("label"))
     )

@@ -413,11 +413,11 @@ def learner_identity_clusters(ds: Dataset) -> DataFrame:
         )
     ).where(F.col("key").isNotNull())
     shared = links.groupBy("key").agg(F.count_distinct("record").alias("n")).where(F.col("n") >= 2)
-    linked = links.join(shared.select("key"), "key", "left_semi")
+    linked = links.join(shared.select("key").hint("merge"), "key", "left_semi")
     labels = min_label_components(linked)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
-        labels.join(sizes, "label")
+        labels.join(sizes.hint("merge"), "label")
         .where(F.col("size") >= 2)
         .select(
             F.col("record").alias("client_id"),

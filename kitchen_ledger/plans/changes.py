@@ -372,13 +372,15 @@ def merge_duplicate_learners(ds: Dataset) -> tuple[DataFrame, dict[str, DataFram
     merged = people.where(F.col("client_id") != F.col("cluster_id")).select(
         "client_id", F.col("cluster_id").alias("survivor")
     )
+    # merged records grow with the learners, so they are never sent through the driver
+    merged = merged.hint("merge")
     tables = {"learners": ds["learners"].join(merged, "client_id", "left_anti").select(*ds["learners"].columns)}
     counts = merged.groupBy("survivor").agg(F.count(F.lit(1)).alias("records_removed"))
     for name in ("enrolments", "certificates"):
         moved = ds[name].join(merged, "client_id", "left")
         tables[name] = moved.withColumn("client_id", F.coalesce("survivor", "client_id")).select(*ds[name].columns)
         counts = counts.join(
-            moved.groupBy("survivor").agg(F.count(F.lit(1)).alias(f"{name}_moved")), "survivor", "left"
+            moved.groupBy("survivor").agg(F.count(F.lit(1)).alias(f"{name}_moved")).hint("merge"), "survivor", "left"
         )
     repeated = (
         tables["enrolments"].groupBy(F.col("client_id").alias("survivor"), "course_id")
@@ -387,5 +389,5 @@ def merge_duplicate_learners(ds: Dataset) -> tuple[DataFrame, dict[str, DataFram
         .groupBy("survivor")
         .agg(F.count(F.lit(1)).alias("repeated_courses"))
     )
-    persons = counts.join(repeated, "survivor", "left").na.fill(0).withColumnRenamed("survivor", "client_id")
+    persons = counts.join(repeated.hint("merge"), "survivor", "left").na.fill(0).withColumnRenamed("survivor", "client_id")
     return persons, tables | {"merged_learners": merged}

@@ -82,6 +82,8 @@ def test_merged_learners_keep_all_rows_and_merge_once(spark):
     assert {r.client_id for r in after["learners"].collect()} == {1, 4}
     assert sorted(r.client_id for r in after["enrolments"].collect()) == [1, 1, 1, 4, 99]
     assert changes.merge_duplicate_learners(after)[0].count() == 0
+    for df in (persons, *after.values()):
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_payments_in_two_batches_equal_one_walk(spark, folder):
