@@ -96,3 +96,13 @@ def test_distribute_instructors_invariants(spark, where):
     if top > m0:
         before = {p for p, _ in timetable}
         assert any(load[t] == top and p not in before for p, t in new)
+
+
+def test_more_pairs_are_scored_in_more_tasks(spark, sf001, monkeypatch):
+    ds = load_dataset(spark, sf001)
+    monkeypatch.setattr(allocation, "PAIRS_AT_ONCE", 50)
+    scored = allocation.score_studios(ds)
+    pairs = allocation.unplaced_courses(ds).count() * ds["studios"].count()
+    assert scored.rdd.getNumPartitions() == pairs // 50 + 1
+    monkeypatch.setattr(allocation, "FEW_STUDIOS", 0)
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, allocation.score_studios(ds).collect()))
