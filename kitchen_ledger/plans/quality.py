@@ -9,6 +9,7 @@ parent's key column, so only key columns are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -175,13 +176,12 @@ def duplicate_keys(ds: Dataset) -> DataFrame:
     return _union_all(frames)
 
 
-def orphan_rows(ds: Dataset) -> DataFrame:
-    """Non-null references that name no parent row, one row per distinct case."""
-    rows = {table: df.count() for table, df in ds.items()}
+def orphan_rows(ds: Dataset, parents: Collection[str] = TABLE_NAMES) -> DataFrame:
+    """Non-null references to one of ``parents`` that name no row there, one row per distinct case."""
+    checked = [key for key in FOREIGN_KEYS if key[0] in ds and key[2] in ds and key[2] in parents]
+    rows = {table: ds[table].count() for table in {t for child, _, parent, _ in checked for t in (child, parent)}}
     frames = []
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        if child not in ds or parent not in ds:
-            continue
+    for child, col, parent, parent_col in checked:
         is_list = isinstance(SCHEMAS[child][col].dataType, T.ArrayType)
         ref = F.explode(F.col(col)) if is_list else F.col(col)
         refs = ds[child].select(row_key(child).alias("row_key"), ref.alias("missing_value"))
@@ -215,15 +215,15 @@ def bad_row_reasons(ds: Dataset) -> DataFrame:
     )
 
 
-def _orphan_reasons(ds: Dataset) -> DataFrame:
-    return orphan_rows(ds).select(
+def _orphan_reasons(ds: Dataset, parents: Collection[str] = TABLE_NAMES) -> DataFrame:
+    return orphan_rows(ds, parents).select(
         "table_name", "row_key", F.concat(F.lit("orphan:"), F.col("column_name")).alias("reason")
     )
 
 
-def orphan_row_reasons(ds: Dataset) -> DataFrame:
-    """``(table_name, row_key, reasons)`` for every row with a reference to no parent."""
-    return _orphan_reasons(ds).groupBy("table_name", "row_key").agg(
+def orphan_row_reasons(ds: Dataset, parents: Collection[str] = TABLE_NAMES) -> DataFrame:
+    """``(table_name, row_key, reasons)`` for every row with a reference to no row of one of ``parents``."""
+    return _orphan_reasons(ds, parents).groupBy("table_name", "row_key").agg(
         F.array_sort(F.collect_set("reason")).alias("reasons")
     )
 

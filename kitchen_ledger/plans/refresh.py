@@ -28,10 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchen_ledger.plans import allocation, payments, quality, reports, stock
+from kitchen_ledger.schema import FOREIGN_KEYS
 
 Dataset = dict[str, DataFrame]
 Stage = Callable[[str, Dataset], Dataset]
 
+#: Tables that others refer to.
+PARENTS = {parent for _, _, parent, _ in FOREIGN_KEYS}
+
 
 def moves_with_stock(moves: DataFrame, new_stock: DataFrame) -> DataFrame:
     """The ledger with its stock rows replaced and receipts consumed."""
@@ -49,17 +53,26 @@ def moves_with_stock(moves: DataFrame, new_stock: DataFrame) -> DataFrame:
     return others.unionByName(stock_rows)
 
 
+def _without_rows(ds: Dataset, reasons: DataFrame, step: str, stage: Stage) -> tuple[Dataset, set[str]]:
+    """``ds`` without the rows that have ``reasons``, and the tables that had any; only these are written anew."""
+    clean = quality.split_clean(ds, reasons)
+    changed = {table: df for table, df in clean.items() if df is not ds[table]}
+    return clean | stage(step, changed), set(changed)
+
+
 def nightly_refresh(spark: SparkSession, ds: Dataset, stage: Stage) -> dict[str, DataFrame]:
     """All tables and reports of one night, ready to publish together."""
     reasons = stage("quarantine", {"quarantine": quality.bad_row_reasons(ds)})["quarantine"]
-    clean = stage("clean", quality.split_clean(ds, reasons))
+    clean, changed = _without_rows(ds, reasons, "clean", stage)
     # a quarantined parent leaves new orphans behind, which have to go too
     for step in count(1):
-        orphans = stage(f"orphans_{step}", {"quarantine": quality.orphan_row_reasons(clean)})["quarantine"]
+        if not PARENTS & changed:
+            break
+        orphans = stage(f"orphans_{step}", {"quarantine": quality.orphan_row_reasons(clean, changed)})["quarantine"]
         if orphans.isEmpty():
             break
         reasons = reasons.unionByName(orphans)
-        clean = stage(f"clean_{step}", quality.split_clean(clean, orphans))
+        clean, changed = _without_rows(clean, orphans, f"clean_{step}", stage)
 
     current = payments.current_payments(clean)
     member_outcomes, courses = payments.refresh_member_counts(clean)

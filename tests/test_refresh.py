@@ -24,3 +24,18 @@ def test_published_tables_have_no_orphans(spark, sf001):
 
     out = refresh.nightly_refresh(spark, load_dataset(spark, sf001), stage)
     assert quality.orphan_rows({name: out[name] for name in TABLE_NAMES if name in out}).count() == 0
+
+
+def test_tables_without_bad_rows_are_not_written_again(spark, sf001):
+    steps = {}
+
+    def stage(step, tables):
+        steps[step] = set(tables)
+        return {name: written(df, "stage") for name, df in tables.items()}
+
+    ds = load_dataset(spark, sf001)
+    out = refresh.nightly_refresh(spark, ds, stage)
+    bad = {r.table_name for r in out["quarantine"].select("table_name").distinct().collect()}
+    cleaned = [tables for step, tables in steps.items() if step.startswith("clean")]
+    assert set().union(*cleaned) == bad
+    assert all(tables < set(TABLE_NAMES) for tables in cleaned[1:])

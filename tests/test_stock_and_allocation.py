@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from kitchen_ledger import jobs
 from kitchen_ledger.plans import allocation, check_sql
 from kitchen_ledger.plans import stock as plans_stock
+from kitchen_ledger.schema import SCHEMAS
 from kitchen_ledger.sources.tables import load_dataset
 from tests.oracle import assert_same_rows
 from tests.serial_models import assign_serial, fulfil_serial
@@ -51,6 +54,37 @@ def test_assign_studios_equals_one_by_one(spark, where):
     assert got == assign_serial(folder)
 
 
+def test_courses_that_want_the_same_studios_take_no_more_jobs(spark):
+    day, free = dt.date(2023, 1, 1), "Свободна"
+    jobs_run = {}
+    for n in (3, 30):
+        # every course fits every studio, no lease ends in time, and a lower rent is better
+        made = {
+            "studios": [(p, 0.0, 0.0, 10, Decimal(p), dt.date(2024, 1, 1), free) for p in range(1, n + 1)],
+            "courses": [(c, 1, None, day, 0, Decimal(1), 5) for c in range(1, n + 1)],
+            "equipment_needs": [],
+            "equipment_moves": [(p, "stock", 1, p, None, 1, None, None) for p in range(1, n + 1)],
+        }
+        ds = {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in made.items()}
+        spark.sparkContext.setJobGroup(f"placing-{n}", "placement")
+        got = {r.course_id: r.place_id for r in allocation.assign_studios(spark, ds)[0].collect()}
+        spark.sparkContext.setJobGroup("other", "")
+        jobs_run[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"placing-{n}"))
+        assert got == {c: c for c in range(1, n + 1)}
+    assert 0 < jobs_run[30] <= jobs_run[3] + 10
+
+
+@pytest.mark.parametrize("at_once", [1, 40])
+def test_placement_in_blocks_equals_one_by_one(spark, sf001, monkeypatch, at_once):
+    monkeypatch.setattr(allocation, "STUDIOS_AT_ONCE", at_once)
+    ds = load_dataset(spark, sf001)
+    first = ds["courses"].where("place_id is null").orderBy("course_id").limit(4)
+    ds["courses"] = ds["courses"].where("place_id is not null").union(first)
+    got = {r.course_id: r.place_id for r in allocation.assign_studios(spark, ds)[0].collect()}
+    want = assign_serial(sf001)
+    assert len(got) == 4 and got == {c: want[c] for c in got}
+
+
 def test_assign_single_takes_best_running_score(spark, sf01):
     row = jobs.assign_studio_single(spark, sf01).collect()[0]
     scored = [
