@@ -140,3 +140,32 @@ def test_more_pairs_are_scored_in_more_tasks(spark, sf001, monkeypatch):
     assert scored.rdd.getNumPartitions() == pairs // 50 + 1
     monkeypatch.setattr(allocation, "FEW_STUDIOS", 0)
     assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, allocation.score_studios(ds).collect()))
+
+
+def _made_up_school(spark, rents: list[str | None]) -> dict:
+    """One course and a studio for each of ``rents``, all with stock that costs 7.50."""
+    day = dt.date(2024, 1, 1)
+    studios = [(n, 0.0, 0.0, 9, rent and Decimal(rent), day, "Свободна") for n, rent in enumerate(rents)]
+    rows = {
+        "studios": studios,
+        "courses": [(1, 1, None, day, 0, Decimal(1), 5)],
+        "equipment_moves": [(n, "stock", 3, n, None, 1, None, None) for n in range(len(rents))],
+        "equipment_needs": [(1, 3, "projector", 1, 1, Decimal("7.50"), Decimal(0), "1 day")],
+    }
+    return {table: spark.createDataFrame(made, SCHEMAS[table]) for table, made in rows.items()}
+
+
+@pytest.mark.parametrize("rents", [["5.25", None, "9.00"], ["9999999999.99", None, "9999999999.99", "5.25"], [None], []])
+def test_running_scores_are_exact_for_small_huge_and_missing_rents(spark, rents):
+    scored = allocation.score_studios(_made_up_school(spark, rents))
+    assert [t for c, t in scored.dtypes if c.endswith("score")] == ["decimal(38,2)"] * 2
+    own = [rent and Decimal("7.50") - Decimal(rent) for rent in rents]
+    known = [[score for score in own[: n + 1] if score is not None] for n in range(len(own))]
+    want = [(n, score, sum(known[n]) if known[n] else None) for n, score in enumerate(own)]
+    assert [(r.place_id, r.own_score, r.running_score) for r in scored.orderBy("place_id").collect()] == want
+
+
+def test_pairs_are_sorted_and_added_up_with_narrow_scores(spark):
+    plan = allocation.score_studios(_made_up_school(spark, ["5.25", "9.00"]))._jdf.queryExecution().optimizedPlan()
+    window = next(line for line in plan.toString().splitlines() if "Window [" in line)
+    assert "sum(UnscaledValue(own_score" in window
