@@ -24,6 +24,8 @@ def refused_claims(df: DataFrame, turn: str, keys: Sequence[Sequence[str]]) -> D
     ``turn`` orders the rows and is different on each.  A key with a null in it claims
     nothing.  ``None`` if no two rows share a key.
     """
+    if not keys:
+        return None
     claims = []
     for number, columns in enumerate(keys):
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
@@ -31,7 +33,10 @@ def refused_claims(df: DataFrame, turn: str, keys: Sequence[Sequence[str]]) -> D
         claims.append(F.struct(F.lit(number).alias("key"), F.when(present, value).alias("value")))
     made = df.select(turn, F.inline(F.array(*claims))).where("value is not null")
     key = ["key", "value"]
-    shared = made.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # mostly none or few: once stored, they are known to be, and the rows needn't be read again or shuffled for them
+    shared = written(made.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key), "claims")
+    if shared.isEmpty():
+        return None
     undecided = written(made.join(shared, key, "left_semi"), "claims")
     refused = []
     while not undecided.isEmpty():

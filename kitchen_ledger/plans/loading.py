@@ -11,9 +11,7 @@ What is loaded keeps all rules, keys and references, and loads again in full.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kitchen_ledger.operators.claims import refused_claims
@@ -41,25 +39,36 @@ def _without_copies(df: DataFrame, table: str) -> DataFrame:
     return own.dropDuplicates([primary_key(table), "__own"]).drop("__own")
 
 
-def _judged(df: DataFrame, table: str, loaded: Dataset) -> DataFrame:
-    """``df`` with ``reason``, null on rows to load."""
+def _judged(df: DataFrame, table: str, loaded: Dataset) -> tuple[DataFrame, dict[str, int]]:
+    """``df`` with ``reason``, null on rows to load, and the number of rows by what became of them."""
     columns = df.columns
-    rows = with_validity(df, table, "__valid")
+    rows = with_validity(_without_copies(df, table) if table in FEEDS else df, table, "__valid")
     orphan = F.lit(False)
     for column, parent in _references(table, lists=False):
+        # only the different references meet the parent's keys; the rows then look up the unknown ones, mostly few
         keys = loaded[parent].select(F.col(primary_key(parent)).alias(f"__{column}"))
-        rows = rows.join(keys, F.col(column) == F.col(f"__{column}"), "left")
-        orphan = orphan | (F.col(column).isNotNull() & F.col(f"__{column}").isNull())
+        named = df.select(F.col(column).alias(f"__{column}")).where(F.col(column).isNotNull()).distinct()
+        unknown = written(named.join(keys, f"__{column}", "left_anti"), "load")
+        rows = rows.join(unknown, F.col(column) == F.col(f"__{column}"), "left")
+        orphan = orphan | F.col(f"__{column}").isNotNull()
     # equal rows differ in the last part only, so it doesn't matter which of them comes first
     turn = F.struct(primary_key(table), F.xxhash64(*columns).alias("hash"), F.monotonically_increasing_id().alias("row"))
     reason = F.when(~F.col("__valid"), "rule").when(orphan, "parent")
-    rows = written(rows.select(*columns, reason.alias("reason"), turn.alias("__turn")), "load")
-    keys = [(primary_key(table),), *(columns for t, _, columns in UNIQUE_KEYS if t == table)]
+    seen = Observation()
+    rows = rows.select(*columns, reason.alias("reason"), turn.alias("__turn")).observe(
+        seen,
+        F.count(F.lit(1)).alias("source_rows"),
+        *[F.count_if(F.col("reason") == found).alias(found) for found in ("rule", "parent")],
+    )
+    rows = written(rows, "load")
+    keys = [columns for t, _, columns in UNIQUE_KEYS if t == table]
+    if table not in FEEDS:  # no two rows of a feed have the same key once it is without copies
+        keys.append((primary_key(table),))
     refused = refused_claims(rows.where("reason is null"), "__turn", keys)
     if refused is not None:
         late = refused.withColumn("__late", F.lit("taken"))
         rows = rows.join(late, "__turn", "left").withColumn("reason", F.coalesce("reason", "__late"))
-    return rows.select(*columns, "reason")
+    return rows.select(*columns, "reason"), seen.get | {"taken": refused.count() if refused is not None else 0}
 
 
 def _only_loaded(df: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -81,16 +90,13 @@ def split_valid(ds: Dataset) -> tuple[Dataset, Dataset, DataFrame]:
     away: Dataset = {}
     counts = []
     for table in TABLE_NAMES:  # parents come before the tables that refer to them
-        rows = _judged(_without_copies(ds[table], table) if table in FEEDS else ds[table], table, loaded)
+        rows, numbers = _judged(ds[table], table, loaded)
         away[table] = rows.where("reason is not null")
         loaded[table] = rows.where("reason is null").drop("reason")
         for column, parent in _references(table, lists=True):
             loaded[table] = _only_loaded(loaded[table], table, column, loaded[parent], primary_key(parent))
-        counts.append(
-            rows.agg(
-                F.count(F.lit(1)).alias("source_rows"),
-                *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS],
-                F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
-            ).select(F.lit(table).alias("table_name"), "*")
-        )
-    return loaded, away, reduce(DataFrame.union, counts)
+        turned_away = [numbers[reason] for reason in REASONS]
+        counts.append((table, numbers["source_rows"], *turned_away, numbers["source_rows"] - sum(turned_away)))
+    columns = ["source_rows", *REASONS, "loaded_rows"]
+    schema = ", ".join(["table_name string", *[f"{column} bigint" for column in columns]])
+    return loaded, away, ds[TABLE_NAMES[0]].sparkSession.createDataFrame(counts, schema)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from kitchen_ledger import jobs
+from kitchen_ledger.operators import claims
 from kitchen_ledger.operators.claims import refused_claims
 from kitchen_ledger.plans import loading, quality
 from kitchen_ledger.schema import FOREIGN_KEYS, SCHEMAS, UNIQUE_KEYS, primary_key
+from kitchen_ledger.session import written
 from kitchen_ledger.sources.tables import load_dataset
 
 
@@ -82,3 +86,39 @@ def test_refused_rows_leave_their_other_keys_free(spark):
     got = [r.turn for r in refused_claims(df, "turn", [("a",), ("b",)]).collect()]
     assert len(got) == len(set(got)) and set(got) == want
     assert refused_claims(df.limit(0), "turn", [("a",)]) is None
+
+
+def test_rows_without_a_shared_key_are_neither_stored_nor_looked_up(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(claims, "written", lambda df, job: stored.append(df.columns) or written(df, job))
+    assert refused_claims(spark.range(9).selectExpr("id turn", "id a"), "turn", [("a",)]) is None
+    assert stored == [["key", "value"]]
+    assert refused_claims(spark.range(9).selectExpr("id turn"), "turn", []) is None
+
+
+def test_rows_stay_in_place_while_their_references_are_checked(spark, monkeypatch):
+    plans = {}
+
+    def kept(df, job):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, job)
+
+    monkeypatch.setattr(loading, "written", kept)
+    lessons = spark.range(100000).withColumnRenamed("id", "class_id")
+    made = [(n, "salt", 1, Decimal(1), "1 days", dt.datetime(2024, 1, 1), Decimal(1), ref) for n, ref in enumerate([5, 5, -1, None])]
+    orders = spark.createDataFrame(made, SCHEMAS["ingredient_orders"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        rows, numbers = loading._judged(orders, "ingredient_orders", {"lessons": lessons})
+        assert {r.product_id: r.reason for r in rows.collect()} == {0: None, 1: None, 2: "parent", 3: "rule"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert numbers == {"source_rows": 4, "rule": 1, "parent": 1, "taken": 0}
+    assert "hashpartitioning" not in plans[*orders.columns, "reason", "__turn"]
+
+
+def test_empty_table_is_counted(spark):
+    empty = spark.createDataFrame([], SCHEMAS["payment_log"])
+    rows, numbers = loading._judged(empty, "payment_log", {"enrolments": spark.range(3).withColumnRenamed("id", "registration_id")})
+    assert rows.count() == 0 and numbers == {"source_rows": 0, "rule": 0, "parent": 0, "taken": 0}
